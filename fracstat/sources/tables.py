@@ -28,6 +28,36 @@ PRODUCTION_MONTHLY_SCHEMA = T.StructType(
     ]
 )
 
+_AGES = (30, 60, 90, 180, 365, 545, 730, 1095, 1460, 1825)
+
+WELL_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("API", T.LongType()),
+        T.StructField("WellName", T.StringType()),
+        T.StructField("Operator", T.StringType()),
+        T.StructField("State", T.StringType()),
+        T.StructField("County", T.StringType()),
+        T.StructField("Formation", T.StringType()),
+        T.StructField("Latitude", T.DoubleType()),
+        T.StructField("Longitude", T.DoubleType()),
+        T.StructField("LateralLength", T.LongType()),
+        T.StructField("CompletionDate", T.DateType()),
+        T.StructField("TotalProppant", T.LongType()),
+        T.StructField("TotalCleanVol", T.LongType()),
+    ]
+    + [
+        f
+        for i in range(1, 6)
+        for f in (T.StructField(f"FluidType{i}", T.StringType()), T.StructField(f"FluidVol{i}", T.LongType()))
+    ]
+    + [T.StructField(f"Prod{a}DayOil", T.LongType()) for a in _AGES]
+    + [
+        T.StructField("Norm30DayOil", T.DoubleType()),
+        T.StructField("Norm545DayOil", T.DoubleType()),
+        T.StructField("ExportedAt", T.TimestampType()),
+    ]
+)
+
 EXPORT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -37,6 +67,13 @@ EXPORT_LINES_SCHEMA = T.StructType(
 )
 
 
+SCHEMAS = {
+    WELL_RECORDS: WELL_RECORDS_SCHEMA,
+    PRODUCTION_MONTHLY: PRODUCTION_MONTHLY_SCHEMA,
+    EXPORT_LINES: EXPORT_LINES_SCHEMA,
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -56,3 +93,22 @@ def production_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_LINES)
+
+
+def read_stream(
+    spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet", max_files: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files arriving in ``folder`` that match ``glob``.
+
+    The schema is declared, never inferred, so a stream can start before any
+    file exists. ``max_files`` bounds the files per micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the files of one named table (``<name>.parquet``) in ``data_dir``."""
+    return read_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files)
