@@ -362,3 +362,65 @@ def incremental_design_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     state = _state_dir(spark, "incremental_design_refresh", data_dir)
     return SD.refresh_design(spark, SD.records_source(spark, data_dir), state)
+
+
+# ---- approximations, models and resampling ---------------------------------
+
+def approx_median_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import approx as AP
+
+    return AP.approx_median_curve(well_records(spark, data_dir))
+
+
+def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import approx as AP
+
+    return AP.approx_cohort_quantiles(well_records(spark, data_dir))
+
+
+def approx_distinct_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import approx as AP
+
+    return AP.approx_distinct_wells(production_monthly(spark, data_dir))
+
+
+def approx_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import approx as AP
+
+    return AP.approx_win_counts(well_records(spark, data_dir))
+
+
+def fluid_design_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import models as MD
+
+    return MD.fluid_design_regression(well_records(spark, data_dir))
+
+
+def production_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import models as MD
+
+    return MD.production_forecast(well_records(spark, data_dir), production_monthly(spark, data_dir))
+
+
+def arps_decline_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import models as MD
+
+    return MD.arps_decline_fit(production_monthly(spark, data_dir))
+
+
+def well_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import models as MD
+
+    return MD.well_clusters(well_records(spark, data_dir))
+
+
+def bootstrap_median_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import resampling as RS
+
+    return RS.bootstrap_median_difference(well_records(spark, data_dir))
+
+
+def permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.plans import resampling as RS
+
+    return RS.permutation_test(well_records(spark, data_dir))

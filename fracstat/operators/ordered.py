@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
+# Distinct values a bucket should hold before a group is split further.
+VALUES_PER_BUCKET = 4096
 
 
 def null_safe_join(
@@ -32,22 +34,19 @@ def null_safe_join(
 ) -> DataFrame:
     """Equi-join on ``keys`` where null matches null; keeps one copy of keys.
 
-    Spark plans ``<=>`` as an ordinary equi-join (hash or sort-merge, or a
-    broadcast when the optimizer has measured the side as small).
+    The keys are packed into one struct column: struct equality treats null
+    fields as equal, so null groups join, and the optimizer sees a single
+    ordinary equi-join key (hash, sort-merge or size-checked broadcast).
     """
     keys = list(keys)
     if not keys:
         return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
-    renamed = right.select(
-        *[F.col(k).alias(f"__r_{k}") for k in keys],
+    lk = left.select("*", F.struct(*[F.col(k) for k in keys]).alias("__key"))
+    rk = right.select(
+        F.struct(*[F.col(k) for k in keys]).alias("__key"),
         *[c for c in right.columns if c not in keys],
     )
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
+    return lk.join(rk, "__key", how).drop("__key")
 
 
 def value_counts(
@@ -66,9 +65,10 @@ def value_counts(
 def _bucket_expr(value: str, n_buckets: int) -> Column:
     lo = F.col("__lo")
     span = F.col("__hi") - lo
-    pos = F.floor(F.try_divide(F.col(value).cast("double") - lo, span) * n_buckets)
+    nb = F.col("__nb")
+    pos = F.floor(F.try_divide(F.col(value).cast("double") - lo, span) * nb)
     ok = (span > 0) & pos.isNotNull() & ~F.isnan(pos.cast("double"))
-    clamped = F.least(F.greatest(pos, F.lit(0)), F.lit(n_buckets - 1))
+    clamped = F.least(F.greatest(pos, F.lit(0)), nb - 1)
     return F.when(ok, clamped).otherwise(F.lit(0)).cast("int")
 
 
@@ -90,20 +90,25 @@ def with_counts_below(
     rng = vc.groupBy(*keys).agg(
         F.min(F.col(value).cast("double")).alias("__lo"),
         F.max(F.col(value).cast("double")).alias("__hi"),
+        F.count(F.lit(1)).alias("__nd"),
     )
-    x = null_safe_join(vc, rng, keys).withColumn("__bucket", _bucket_expr(value, n_buckets))
-    x = x.drop("__lo", "__hi")
+    # small groups stay in one bucket; large ones split into up to n_buckets
+    rng = rng.withColumn(
+        "__nb",
+        F.least(F.lit(n_buckets), F.greatest(F.lit(1), F.ceil(F.col("__nd") / VALUES_PER_BUCKET))).cast("int"),
+    ).drop("__nd")
+    xb = null_safe_join(vc, rng, keys).withColumn("__bucket", _bucket_expr(value, n_buckets))
+    xb = xb.drop("__lo", "__hi", "__nb")
 
     inside = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    x = x.select(
+    x = xb.select(
         "*",
         *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"__in_{c}") for c in count_cols],
     )
 
-    totals = null_safe_join(vc, rng, keys).withColumn("__bucket", _bucket_expr(value, n_buckets))
-    totals = totals.groupBy(*keys, "__bucket").agg(*[F.sum(c).alias(f"__bt_{c}") for c in count_cols])
+    totals = xb.groupBy(*keys, "__bucket").agg(*[F.sum(c).alias(f"__bt_{c}") for c in count_cols])
     before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
         *keys,

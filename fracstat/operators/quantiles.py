@@ -23,9 +23,16 @@ def usable(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c.cast("double"))
 
 
-def _ranked(df: DataFrame, value: str, by: Sequence[str], n_buckets: int) -> tuple[DataFrame, DataFrame]:
-    vals = df.where(usable(F.col(value))).select(*by, F.col(value).alias("__v"))
-    vc = value_counts(vals, by, "__v")
+def _ranked(
+    df: DataFrame, value: str, by: Sequence[str], n_buckets: int, weight: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    vals = df.where(usable(F.col(value)))
+    if weight:
+        # zero weights are dropped before counting, so every count is positive
+        vals = vals.where(F.col(weight) > 0)
+    w = F.col(weight) if weight else F.lit(1)
+    vals = vals.select(*by, F.col(value).alias("__v"), w.alias("__w"))
+    vc = value_counts(vals, by, "__v", {"cnt": F.col("__w")})
     ranked = with_counts_below(vc, by, "__v", ["cnt"], n_buckets)
     sizes = vc.groupBy(*by).agg(F.sum("cnt").alias("n"))
     return ranked, sizes
@@ -37,10 +44,15 @@ def quantiles_long(
     probs: Sequence[float],
     by: Sequence[str] = (),
     n_buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Exact quantiles as rows ``(by..., p, n, value)``; groups without values are absent."""
+    """Exact quantiles as rows ``(by..., p, n, value)``; groups without values are absent.
+
+    With ``weight``, each row counts that many times (a non-negative integer
+    column), as in a bootstrap resample.
+    """
     by = list(by)
-    ranked, sizes = _ranked(df, value, by, n_buckets)
+    ranked, sizes = _ranked(df, value, by, n_buckets, weight)
     targets = sizes.select(
         *by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     )
@@ -72,12 +84,13 @@ def quantiles_wide(
     named_probs: dict[str, float],
     by: Sequence[str] = (),
     n_buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles as one row per group: ``(by..., n, <name>...)``."""
     by = list(by)
     names = list(named_probs)
     probs = sorted(set(named_probs.values()))
-    long = quantiles_long(df, value, probs, by, n_buckets)
+    long = quantiles_long(df, value, probs, by, n_buckets, weight)
     aggs = [F.max(F.when(F.col("p") == float(named_probs[name]), F.col("value"))).alias(name) for name in names]
     return long.groupBy(*by, "n").agg(*aggs)
 
