@@ -424,3 +424,7 @@ def permutation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.plans import resampling as RS
 
     return RS.permutation_test(well_records(spark, data_dir))
+
+
+def operator_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.operator_summary(well_records(spark, data_dir))

@@ -156,3 +156,51 @@ def cohort_samples(design: DataFrame, value: str = "day545", strata: Column | No
         "api",
         F.col(value).alias("value"),
     ).select("stratum", F.explode("__cohorts").alias("cohort"), "api", "value")
+
+
+# ---- reference SQL (DuckDB dialect) over a view named well_records ---------
+# Used by the tests as an independent statement of each result.
+
+_RECODE_CASE = "CASE {x} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in __import__(
+    "fracstat.functions.labels", fromlist=["FLUID_RECODE"]).FLUID_RECODE.items()) + " ELSE {x} END"
+
+
+def _slot_sum_sql(system: str) -> str:
+    return "CAST(" + " + ".join(f"CASE WHEN t{i} = '{system}' THEN v{i} ELSE 0 END" for i in SLOTS) + " AS BIGINT)"
+
+
+FLUID_ROWS_CTE = (
+    "clean AS (SELECT DISTINCT API AS api, State, TotalCleanVol, "
+    + ", ".join(
+        f"COALESCE({_RECODE_CASE.format(x=f'upper(FluidType{i})')}, '') AS t{i}, COALESCE(FluidVol{i}, 0) AS v{i}"
+        for i in SLOTS
+    )
+    + " FROM well_records WHERE State = 'COLORADO' AND FluidType1 IS NOT NULL AND TotalCleanVol IS NOT NULL), "
+    "fluid AS (SELECT CAST(api AS BIGINT) AS api, CAST(TotalCleanVol AS BIGINT) AS total_clean_vol, "
+    + ", ".join(f"{_slot_sum_sql(s)} AS {s.lower()}_collect" for s in SYSTEMS)
+    + " FROM clean)"
+)
+
+FLUID_ROWS_SQL = f"WITH {FLUID_ROWS_CTE} SELECT * FROM fluid"
+
+DESIGN_CTE = (
+    FLUID_ROWS_CTE
+    + ", prod AS (SELECT API AS api, upper(Formation) AS formation, Prod545DayOil AS day545 "
+    "FROM well_records WHERE State = 'COLORADO'), "
+    "design AS (SELECT f.api, f.slickwater_collect, f.gel_collect, f.hybrid_collect, p.formation, "
+    "CAST(p.day545 AS BIGINT) AS day545 FROM fluid f JOIN prod p ON f.api = p.api WHERE p.day545 IS NOT NULL)"
+)
+
+DESIGN_TABLE_SQL = f"WITH {DESIGN_CTE} SELECT * FROM design"
+
+SAMPLES_CTE = (
+    DESIGN_CTE
+    + ", samples AS (SELECT s.stratum, c.cohort, d.api, d.day545 AS value FROM design d "
+    "CROSS JOIN (VALUES ('ALL'), ('NIOBRARA'), ('CODELL')) s(stratum) "
+    "CROSS JOIN (VALUES ('SLICKWATER'), ('GEL'), ('HYBRID')) c(cohort) "
+    "WHERE (s.stratum = 'ALL' OR d.formation = s.stratum) AND ("
+    "(c.cohort = 'SLICKWATER' AND d.slickwater_collect > 0) OR (c.cohort = 'GEL' AND d.gel_collect > 0) "
+    "OR (c.cohort = 'HYBRID' AND d.hybrid_collect > 0)))"
+)
+
+COHORT_SAMPLES_SQL = f"WITH {SAMPLES_CTE} SELECT stratum, cohort, CAST(api AS BIGINT) AS api, CAST(value AS BIGINT) AS value FROM samples"

@@ -14,6 +14,8 @@ from fracstat.functions.labels import SYSTEMS
 from fracstat.operators.ordered import null_safe_join
 from fracstat.operators.quantiles import quantiles_wide
 from fracstat.operators.ranktest import bonferroni, kruskal_wallis, mann_whitney_pairs, win_counts as _win_counts
+from fracstat.plans.design import DESIGN_CTE as _DESIGN_CTE
+from fracstat.plans.design import SAMPLES_CTE as _SAMPLES_CTE
 from fracstat.plans.design import (
     ALPHA,
     CURVE_AGES,
@@ -146,3 +148,154 @@ def fluid_system_mix(records: DataFrame) -> DataFrame:
     med = quantiles_wide(rows, "day545", {"median_day545": 0.5}, ["stratum", "combo"])
     out = null_safe_join(counts, med.drop("n"), ["stratum", "combo"], "left")
     return out.select("stratum", "combo", "n_rows", "median_day545")
+
+
+# ---- reference SQL (DuckDB dialect) over a view named well_records ---------
+# U is computed from mid-ranks here (R_a - n_a (n_a + 1) / 2), a different
+# route from the library's counts-below sums, so the two do not share a mistake.
+
+def erfc_sql(x: str) -> str:
+    """erfc in DuckDB SQL, by the same series / continued fraction split at 2."""
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} < 2 THEN 1 - 2 / sqrt(pi()) * exp(-({x}) * ({x})) * ({x}) * "
+        f"list_reduce(range(60, 0, -1), lambda s, k: 1 + s * 2 * ({x}) * ({x}) / (2 * k + 1), 1.0) "
+        f"ELSE exp(-({x}) * ({x})) / (sqrt(pi()) * list_reduce(range(60, 0, -1), lambda f, k: ({x}) + (k / 2) / f, ({x}))) END"
+    )
+
+
+def mann_whitney_sql(pooled: str, groups: str, pairs: str, keys: str) -> str:
+    """CTEs ``pooled`` (keys, a, b, is_a, value) -> ``mw`` (keys, a, b, ord, n_a,
+    n_b, wins_a, wins_b, tie_sum, z, p_value) for every row of groups x pairs."""
+    return f"""
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY {keys}, a, b ORDER BY value)
+            + (count(*) OVER (PARTITION BY {keys}, a, b, value) - 1) / 2.0 AS mr
+  FROM {pooled}),
+tie_groups AS (SELECT {keys}, a, b, value, CAST(count(*) AS HUGEINT) AS t FROM {pooled} GROUP BY ALL),
+ties AS (SELECT {keys}, a, b, SUM(t * t * t - t) AS tie_sum FROM tie_groups GROUP BY ALL),
+agg AS (
+  SELECT {keys}, a, b, count(*) FILTER (WHERE is_a) AS n_a, count(*) FILTER (WHERE NOT is_a) AS n_b,
+         SUM(mr) FILTER (WHERE is_a) AS r_a
+  FROM ranked GROUP BY ALL),
+tests AS (
+  SELECT g.*, p.a, p.b, p.ord, COALESCE(agg.n_a, 0) AS n_a, COALESCE(agg.n_b, 0) AS n_b,
+         COALESCE(agg.r_a - agg.n_a * (agg.n_a + 1) / 2.0, 0) AS wins_a, COALESCE(ties.tie_sum, 0) AS tie_sum
+  FROM {groups} g CROSS JOIN {pairs} p
+  LEFT JOIN agg USING ({keys}, a, b) LEFT JOIN ties USING ({keys}, a, b)),
+var AS (
+  SELECT *, CASE WHEN n_a > 0 AND n_b > 0 THEN
+            n_a * n_b / 12.0 * ((n_a + n_b) + 1 - CAST(tie_sum AS DOUBLE) / ((n_a + n_b) * (n_a + n_b - 1.0))) END AS v
+  FROM tests),
+zs AS (SELECT *, CASE WHEN v > 0 THEN greatest(abs(wins_a - n_a * n_b / 2.0) - 0.5, 0) / sqrt(v) END AS z FROM var),
+mw AS (
+  SELECT * EXCLUDE (v, z, tie_sum), CAST(n_a * n_b - wins_a AS DOUBLE) AS wins_b,
+         CAST(tie_sum AS DECIMAL(38, 0)) AS tie_sum, z, {erfc_sql('z / sqrt(2)')} AS p_value
+  FROM zs)"""
+
+
+_PAIRS_SQL = "(VALUES ('SLICKWATER', 'GEL', 1), ('SLICKWATER', 'HYBRID', 2), ('GEL', 'HYBRID', 3)) p(a, b, ord)"
+_STRATA_SQL = "(VALUES ('ALL'), ('NIOBRARA'), ('CODELL')) s(stratum)"
+_POOLED_SQL = (
+    "pooled AS (SELECT x.stratum, p.a, p.b, x.cohort = p.a AS is_a, x.value FROM samples x "
+    f"JOIN {_PAIRS_SQL} ON x.cohort = p.a OR x.cohort = p.b)"
+)
+
+FLUID_COMPARISON_SQL = f"""
+WITH {_SAMPLES_CTE}, {_POOLED_SQL},
+groups AS (SELECT * FROM {_STRATA_SQL}), pairs AS (SELECT * FROM {_PAIRS_SQL}),
+{mann_whitney_sql('pooled', 'groups', 'pairs', 'stratum')}
+SELECT stratum, a, b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, CAST(wins_a AS DOUBLE) AS wins_a,
+       wins_b, tie_sum, z, p_value, 0.01 / 3 AS alpha_adj,
+       CASE WHEN p_value IS NOT NULL THEN p_value < 0.01 / 3 END AS significant
+FROM mw"""
+
+PAIRWISE_TESTS_SQL = f"""
+WITH {_DESIGN_CTE},
+samples AS (
+  SELECT s.stratum, c.cohort, d.day545 AS value FROM design d
+  CROSS JOIN (SELECT 'ALL' AS stratum UNION SELECT DISTINCT formation FROM design WHERE formation IS NOT NULL) s
+  CROSS JOIN (VALUES ('SLICKWATER'), ('GEL'), ('HYBRID')) c(cohort)
+  WHERE (s.stratum = 'ALL' OR d.formation = s.stratum) AND (
+    (c.cohort = 'SLICKWATER' AND d.slickwater_collect > 0) OR (c.cohort = 'GEL' AND d.gel_collect > 0)
+    OR (c.cohort = 'HYBRID' AND d.hybrid_collect > 0))),
+{_POOLED_SQL},
+groups AS (SELECT 'ALL' AS stratum UNION SELECT DISTINCT formation FROM design WHERE formation IS NOT NULL),
+pairs AS (SELECT * FROM {_PAIRS_SQL}),
+{mann_whitney_sql('pooled', 'groups', 'pairs', 'stratum')}
+SELECT stratum, a, b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, CAST(wins_a AS DOUBLE) AS wins_a,
+       wins_b, tie_sum, z, p_value, 0.01 / 3 AS alpha_adj,
+       CASE WHEN p_value IS NOT NULL THEN p_value < 0.01 / 3 END AS significant
+FROM mw"""
+
+WIN_COUNTS_SQL = f"""
+WITH {_SAMPLES_CTE},
+opairs AS (SELECT x.c AS a, y.c AS b FROM (VALUES ('SLICKWATER'), ('GEL'), ('HYBRID')) x(c)
+           CROSS JOIN (VALUES ('SLICKWATER'), ('GEL'), ('HYBRID')) y(c) WHERE x.c <> y.c),
+pairs AS (SELECT a, b, 0 AS ord FROM opairs),
+pooled AS (SELECT x.stratum, p.a, p.b, x.cohort = p.a AS is_a, x.value FROM samples x
+           JOIN opairs p ON x.cohort = p.a OR x.cohort = p.b),
+groups AS (SELECT DISTINCT stratum FROM samples),
+{mann_whitney_sql('pooled', 'groups', 'pairs', 'stratum')}
+SELECT stratum, a, b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, CAST(wins_a AS DOUBLE) AS wins
+FROM mw"""
+
+MANN_WHITNEY_SQL = f"""
+WITH pooled AS (
+  SELECT 'ALL' AS g, 'NIOBRARA' AS a, 'CODELL' AS b, upper(Formation) = 'NIOBRARA' AS is_a, Prod545DayOil AS value
+  FROM well_records
+  WHERE State = 'COLORADO' AND upper(Formation) IN ('NIOBRARA', 'CODELL') AND Prod545DayOil IS NOT NULL),
+groups AS (SELECT 'ALL' AS g), pairs AS (SELECT 'NIOBRARA' AS a, 'CODELL' AS b, 1 AS ord),
+{mann_whitney_sql('pooled', 'groups', 'pairs', 'g')}
+SELECT CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, CAST(wins_a AS DOUBLE) AS wins_a, wins_b,
+       tie_sum, z, p_value
+FROM mw"""
+
+COHORT_MEDIANS_SQL = f"""
+WITH {_SAMPLES_CTE}
+SELECT stratum, cohort, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.25) AS q1,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+FROM samples GROUP BY ALL"""
+
+COHORT_EFFECT_SIZES_SQL = f"""
+WITH {_SAMPLES_CTE}, {_POOLED_SQL},
+groups AS (SELECT * FROM {_STRATA_SQL}), pairs AS (SELECT * FROM {_PAIRS_SQL}),
+{mann_whitney_sql('pooled', 'groups', 'pairs', 'stratum')},
+med AS (SELECT stratum, cohort, quantile_cont(value, 0.5) AS m FROM samples GROUP BY ALL)
+SELECT mw.stratum, mw.a, mw.b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b,
+       CASE WHEN n_a > 0 AND n_b > 0 THEN wins_a / (n_a * n_b) END AS prob_superiority,
+       ma.m AS median_a, mb.m AS median_b, ma.m - mb.m AS median_diff
+FROM mw LEFT JOIN med ma ON ma.stratum = mw.stratum AND ma.cohort = mw.a
+        LEFT JOIN med mb ON mb.stratum = mw.stratum AND mb.cohort = mw.b"""
+
+KRUSKAL_WALLIS_SQL = f"""
+WITH {_SAMPLES_CTE},
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY stratum ORDER BY value)
+            + (count(*) OVER (PARTITION BY stratum, value) - 1) / 2.0 AS mr
+  FROM samples),
+per AS (SELECT stratum, cohort, count(*) AS n_i, SUM(mr) AS r_i FROM ranked GROUP BY ALL),
+tot AS (SELECT stratum, count(*) AS k, SUM(n_i) AS n FROM per GROUP BY ALL),
+ties AS (SELECT stratum, SUM(CAST(t AS DOUBLE) * t * t - t) AS ts
+         FROM (SELECT stratum, value, count(*) AS t FROM samples GROUP BY ALL) GROUP BY ALL),
+h AS (
+  SELECT t.stratum, t.k, t.n,
+         (12.0 / (t.n * (t.n + 1)) * SUM(p.r_i * p.r_i / p.n_i) - 3 * (t.n + 1)) AS h_raw,
+         1 - ANY_VALUE(ties.ts) / (CAST(t.n AS DOUBLE) * t.n * t.n - t.n) AS denom
+  FROM tot t JOIN per p USING (stratum) JOIN ties USING (stratum) GROUP BY t.stratum, t.k, t.n),
+res AS (SELECT *, CASE WHEN k >= 2 AND denom > 0 THEN h_raw / denom END AS hh FROM h)
+SELECT s.stratum, CAST(COALESCE(res.k, 0) AS INTEGER) AS k, CAST(COALESCE(res.n, 0) AS BIGINT) AS n,
+       res.hh AS h, CAST(COALESCE(res.k, 0) - 1 AS INTEGER) AS df,
+       CASE WHEN res.hh IS NULL THEN NULL WHEN res.k = 2 THEN {erfc_sql('sqrt(res.hh / 2)')}
+            WHEN res.k = 3 THEN exp(-res.hh / 2) END AS p_value
+FROM {_STRATA_SQL} LEFT JOIN res USING (stratum)"""
+
+FLUID_SYSTEM_MIX_SQL = f"""
+WITH {_DESIGN_CTE},
+rows AS (
+  SELECT s.stratum,
+         COALESCE(NULLIF(concat_ws('+', CASE WHEN slickwater_collect > 0 THEN 'SLICKWATER' END,
+                                        CASE WHEN gel_collect > 0 THEN 'GEL' END,
+                                        CASE WHEN hybrid_collect > 0 THEN 'HYBRID' END), ''), 'NONE') AS combo,
+         day545
+  FROM design d CROSS JOIN {_STRATA_SQL} WHERE s.stratum = 'ALL' OR d.formation = s.stratum)
+SELECT stratum, combo, count(*) AS n_rows, quantile_cont(day545, 0.5) AS median_day545 FROM rows GROUP BY ALL"""

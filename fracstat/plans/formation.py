@@ -181,3 +181,87 @@ def cohort_proppant_summary(records: DataFrame) -> DataFrame:
     ).select("stratum", F.explode("__c").alias("cohort"), (F.col("TotalProppant").cast("double") / 1e6).alias("v"))
     box = _box_summary(rows, "v", ["stratum", "cohort"])
     return box.select("stratum", "cohort", "n", "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers")
+
+
+# ---- reference SQL (DuckDB dialect) over a view named well_records ---------
+
+def _complete_prefix_sql(source: str, keys: str, ages=CURVE_AGES) -> str:
+    """Rows (keys, day, value) at ages where a record's series is complete so far."""
+    parts = []
+    for i, a in enumerate(ages):
+        cond = " AND ".join(f"{prod_col(b)} IS NOT NULL" for b in ages[: i + 1])
+        parts.append(f"SELECT {keys}, {a} AS day, {prod_col(a)} AS value FROM {source} WHERE {cond}")
+    return " UNION ALL ".join(parts)
+
+
+_START_SQL = (
+    "start AS (SELECT * FROM well_records WHERE State = 'COLORADO' "
+    "AND Formation IN ('NIOBRARA', 'CODELL') AND TotalProppant IS NOT NULL)"
+)
+_GRID_SQL = (
+    "grid AS (SELECT f.formation, d.day FROM (VALUES ('NIOBRARA'), ('CODELL')) f(formation) CROSS JOIN "
+    "(VALUES " + ", ".join(f"({a})" for a in CURVE_AGES) + ") d(day))"
+)
+
+
+def _box_sql(source: str, keys: str, value: str) -> str:
+    """SELECT of box figures per ``keys`` over ``source`` rows with non-null ``value``."""
+    return f"""
+q AS (SELECT {keys}, count(*) AS n, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS median,
+             quantile_cont({value}, 0.75) AS q3 FROM {source} WHERE {value} IS NOT NULL GROUP BY ALL),
+w AS (SELECT q.*, min(v.{value}) FILTER (WHERE v.{value} >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lo_obs,
+             max(v.{value}) FILTER (WHERE v.{value} <= q.q3 + 1.5 * (q.q3 - q.q1)) AS hi_obs
+      FROM q JOIN {source} v ON {' AND '.join(f'v.{k} IS NOT DISTINCT FROM q.{k}' for k in keys.split(', '))}
+      WHERE v.{value} IS NOT NULL GROUP BY ALL),
+box AS (SELECT w.*, least(q1, lo_obs) AS whisker_lo, greatest(q3, hi_obs) AS whisker_hi,
+               (SELECT count(*) FROM {source} v WHERE {' AND '.join(f'v.{k} IS NOT DISTINCT FROM w.{k}' for k in keys.split(', '))}
+                  AND (v.{value} < least(w.q1, w.lo_obs) OR v.{value} > greatest(w.q3, w.hi_obs))) AS n_outliers
+        FROM w)"""
+
+
+MEDIAN_CURVE_SQL = f"""
+WITH src AS (SELECT * EXCLUDE (Formation), upper(trim(Formation)) AS formation FROM well_records
+             WHERE State = 'COLORADO'),
+pts AS ({_complete_prefix_sql('src', 'formation')})
+SELECT formation, CAST(day AS INTEGER) AS day, count(*) AS n_wells, quantile_cont(value, 0.5) AS median_oil
+FROM pts GROUP BY ALL"""
+
+BOX_SUMMARY_SQL = f"""
+WITH src AS (SELECT upper(trim(Formation)) AS formation, TotalProppant / 1e6 AS v
+             FROM well_records WHERE State = 'COLORADO'),
+{_box_sql('src', 'formation', 'v')}
+SELECT formation, n, whisker_lo, q1, median, q3, whisker_hi, n_outliers FROM box"""
+
+GROUPED_QUANTILES_SQL = """
+WITH src AS (SELECT Formation AS formation, Prod545DayOil AS v FROM well_records
+             WHERE State = 'COLORADO' AND Prod545DayOil IS NOT NULL),
+g AS (SELECT formation, count(*) AS n,
+             quantile_cont(v, [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]) AS qs FROM src GROUP BY ALL)
+SELECT formation, unnest([0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]::DOUBLE[]) AS p, n, unnest(qs) AS value FROM g"""
+
+FORMATION_PROFILE_SQL = f"""
+WITH {_START_SQL}, {_GRID_SQL},
+pts AS ({_complete_prefix_sql('start', 'formation')}),
+curve AS (SELECT formation, day, count(*) AS n_wells, quantile_cont(value, 0.5) AS median_oil FROM pts GROUP BY ALL),
+src AS (SELECT formation, TotalProppant / 1e6 AS v FROM start),
+{_box_sql('src', 'formation', 'v')}
+SELECT g.formation, CAST(g.day AS INTEGER) AS day, COALESCE(c.n_wells, 0) AS n_wells, c.median_oil,
+       b.n AS prop_n, b.whisker_lo, b.q1, b.median AS prop_median, b.q3, b.whisker_hi, b.n_outliers
+FROM grid g LEFT JOIN curve c USING (formation, day) LEFT JOIN box b USING (formation)"""
+
+TOP_WELLS_SQL = f"""
+WITH {_START_SQL},
+r AS (SELECT formation, row_number() OVER (PARTITION BY formation
+               ORDER BY Prod180DayOil DESC NULLS LAST, API ASC NULLS LAST, ExportedAt ASC NULLS LAST) AS rank,
+             API AS api, Prod180DayOil AS day180, Prod365DayOil AS day365, Prod545DayOil AS day545,
+             TotalProppant AS total_proppant FROM start)
+SELECT formation, CAST(rank AS INTEGER) AS rank, api, day180, day365, day545, total_proppant FROM r WHERE rank <= 20"""
+
+PROPPANT_OUTLIERS_SQL = """
+WITH src AS (SELECT API AS api, ExportedAt AS exported_at, upper(trim(Formation)) AS formation,
+                    TotalProppant AS total_proppant FROM well_records),
+q AS (SELECT formation, quantile_cont(total_proppant, 0.25) AS q1, quantile_cont(total_proppant, 0.75) AS q3
+      FROM src WHERE total_proppant IS NOT NULL GROUP BY ALL)
+SELECT s.api, s.exported_at, s.formation, s.total_proppant, q.q1, q.q3
+FROM src s JOIN q ON s.formation IS NOT DISTINCT FROM q.formation
+WHERE s.total_proppant > q.q3 + 3 * (q.q3 - q.q1) OR s.total_proppant < q.q1 - 3 * (q.q3 - q.q1)"""

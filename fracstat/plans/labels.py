@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fracstat.functions.labels import SYSTEMS, fluid_system, normalized_formation
+from fracstat.plans.design import _RECODE_CASE, SAMPLES_CTE
 from fracstat.plans.design import SLOTS, colorado, cohort_samples, design_table, fluid_rows, slot_system_total
 
 
@@ -118,3 +119,50 @@ def design_funnel(records: DataFrame) -> DataFrame:
         F.lit("cohort").alias("stage"), "stratum", "cohort", "n"
     )
     return stages.unionByName(fr).unionByName(dr).unionByName(coh)
+
+
+# ---- reference SQL (DuckDB dialect) over a view named well_records ---------
+
+_SLOTS_UNION = " UNION ALL ".join(
+    f"SELECT rid, State, {i} AS slot, FluidType{i} AS raw_label, FluidVol{i} AS volume FROM r" for i in SLOTS
+)
+
+RECODE_LABELS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM well_records), s AS ({_SLOTS_UNION})
+SELECT raw_label, {_RECODE_CASE.format(x='upper(raw_label)')} AS system, count(*) AS n_slots
+FROM s WHERE raw_label IS NOT NULL GROUP BY raw_label"""
+
+SLOT_TOTALS_SQL = """
+SELECT API AS api, ExportedAt AS exported_at, slickwater_vol, gel_vol, hybrid_vol,
+       CAST((slickwater_vol > 0)::INT + (gel_vol > 0)::INT + (hybrid_vol > 0)::INT AS INTEGER) AS n_systems
+FROM (SELECT *, """ + ", ".join(
+    "CAST(" + " + ".join(
+        f"CASE WHEN {_RECODE_CASE.format(x=f'upper(FluidType{i})')} = '{s}' THEN COALESCE(FluidVol{i}, 0) ELSE 0 END"
+        for i in SLOTS
+    ) + f" AS BIGINT) AS {s.lower()}_vol"
+    for s in SYSTEMS
+) + " FROM well_records)"
+
+UNMAPPED_FLUID_LABELS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, * FROM well_records WHERE State = 'COLORADO'),
+s AS ({_SLOTS_UNION}),
+l AS (SELECT rid, {_RECODE_CASE.format(x='upper(raw_label)')} AS label, volume FROM s WHERE raw_label IS NOT NULL)
+SELECT label, count(*) AS n_slots, count(DISTINCT rid) AS n_records, CAST(COALESCE(sum(volume), 0) AS BIGINT) AS volume
+FROM l WHERE label NOT IN ('SLICKWATER', 'GEL', 'HYBRID') GROUP BY label"""
+
+FORMATION_LABEL_VARIANTS_SQL = """
+SELECT Formation AS raw_formation, upper(trim(Formation)) AS normalized, count(*) AS n_records,
+       count(*) FILTER (WHERE State = 'COLORADO') AS n_colorado,
+       CASE WHEN Formation IS NOT NULL THEN Formation = upper(trim(Formation)) END AS exact_form
+FROM well_records GROUP BY Formation"""
+
+DESIGN_FUNNEL_SQL = f"""
+WITH {SAMPLES_CTE}
+SELECT 'records' AS stage, NULL AS stratum, NULL AS cohort, count(*) AS n FROM well_records
+UNION ALL SELECT 'colorado', NULL, NULL, count(*) FROM well_records WHERE State = 'COLORADO'
+UNION ALL SELECT 'with_type1', NULL, NULL, count(*) FROM well_records WHERE State = 'COLORADO' AND FluidType1 IS NOT NULL
+UNION ALL SELECT 'with_clean_vol', NULL, NULL, count(*) FROM well_records
+          WHERE State = 'COLORADO' AND FluidType1 IS NOT NULL AND TotalCleanVol IS NOT NULL
+UNION ALL SELECT 'fluid_rows', NULL, NULL, count(*) FROM fluid
+UNION ALL SELECT 'design_rows', NULL, NULL, count(*) FROM design
+UNION ALL SELECT 'cohort', stratum, cohort, count(*) FROM samples GROUP BY stratum, cohort"""

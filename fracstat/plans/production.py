@@ -242,3 +242,100 @@ def exponential_decline_fit(lines: DataFrame, min_points: int = 6) -> DataFrame:
         F.when(F.col("vt") > 0, -slope).alias("decline_per_month"),
         F.when((sst > 0) & (F.col("vt") > 0), F.lit(1.0) - F.try_divide(sse, sst)).alias("r2"),
     )
+
+
+# ---- reference SQL (DuckDB dialect) over views production_monthly, well_records
+
+MONTHLY_REPORT_UPSERT_SQL = """
+SELECT DISTINCT * FROM production_monthly
+QUALIFY ReportedAt = max(ReportedAt) OVER (PARTITION BY API, ReportMonth, LeaseLine)"""
+
+_WMV_CTE = f"""cur AS ({MONTHLY_REPORT_UPSERT_SQL}),
+wmv AS (SELECT API AS api, ReportMonth AS report_month, count(*) AS n_lines, CAST(sum(OilBbl) AS BIGINT) AS oil_bbl,
+               CAST(sum(GasMcf) AS BIGINT) AS gas_mcf, CAST(sum(WaterBbl) AS BIGINT) AS water_bbl,
+               CAST(max(DaysProduced) AS INTEGER) AS days_produced, max(ReportedAt) AS last_reported_at
+        FROM cur GROUP BY ALL)"""
+
+WELL_MONTH_VOLUMES_SQL = f"WITH {_WMV_CTE} SELECT * FROM wmv"
+
+_MI = "(year({d}) * 12 + month({d}) - 1)"
+
+CUMULATIVE_OIL_AT_AGES_SQL = f"""
+WITH {_WMV_CTE},
+per AS (SELECT api, min(report_month) FILTER (WHERE oil_bbl > 0) AS first_month, max(report_month) AS last_month
+        FROM wmv GROUP BY api HAVING first_month IS NOT NULL),
+j AS (SELECT w.*, p.first_month, p.last_month,
+             {_MI.format(d='w.report_month')} - {_MI.format(d='p.first_month')} AS age FROM wmv w JOIN per p USING (api))
+SELECT api, first_month, last_month, """ + ", ".join(
+    f"CASE WHEN {_MI.format(d='last_month')} - {_MI.format(d='first_month')} >= {m - 1} "
+    f"THEN CAST(sum(CASE WHEN age >= 0 AND age < {m} THEN COALESCE(oil_bbl, 0) ELSE 0 END) AS BIGINT) END AS cum_{m}m"
+    for m in CUM_MONTHS
+) + " FROM j GROUP BY api, first_month, last_month"
+
+MONTHLY_PRODUCTION_BY_FORMATION_SQL = f"""
+WITH {_WMV_CTE},
+wr AS (SELECT DISTINCT * FROM well_records WHERE API IS NOT NULL
+       QUALIFY ExportedAt = max(ExportedAt) OVER (PARTITION BY API)),
+f AS (SELECT API AS api, max(upper(trim(Formation))) AS formation FROM wr GROUP BY API)
+SELECT COALESCE(f.formation, 'UNKNOWN') AS formation, report_month, count(DISTINCT w.api) AS n_wells,
+       CAST(COALESCE(sum(oil_bbl), 0) AS BIGINT) AS oil_bbl, CAST(COALESCE(sum(gas_mcf), 0) AS BIGINT) AS gas_mcf,
+       CAST(COALESCE(sum(water_bbl), 0) AS BIGINT) AS water_bbl
+FROM wmv w LEFT JOIN f USING (api) GROUP BY ALL"""
+
+PEAK_OIL_MONTH_SQL = f"""
+WITH {_WMV_CTE},
+per AS (SELECT api, count(*) AS months_reported, max(oil_bbl) AS peak_oil, min(report_month) AS first FROM wmv GROUP BY api),
+pk AS (SELECT w.api, min(w.report_month) AS peak_month FROM wmv w JOIN per p ON w.api = p.api AND w.oil_bbl = p.peak_oil
+       GROUP BY w.api)
+SELECT p.api, p.months_reported, p.peak_oil, pk.peak_month,
+       CAST({_MI.format(d='pk.peak_month')} - {_MI.format(d='p.first')} AS INTEGER) AS months_to_peak
+FROM per p LEFT JOIN pk USING (api)"""
+
+WELL_FLUID_RATIOS_SQL = f"""
+WITH {_WMV_CTE},
+t AS (SELECT api, CAST(COALESCE(sum(oil_bbl), 0) AS BIGINT) AS oil_bbl, CAST(COALESCE(sum(gas_mcf), 0) AS BIGINT) AS gas_mcf,
+             CAST(COALESCE(sum(water_bbl), 0) AS BIGINT) AS water_bbl FROM wmv GROUP BY api)
+SELECT api, oil_bbl, gas_mcf, water_bbl,
+       CASE WHEN oil_bbl > 0 THEN gas_mcf * 1000.0 / oil_bbl END AS gor,
+       CASE WHEN oil_bbl + water_bbl > 0 THEN water_bbl / (oil_bbl + water_bbl) END AS water_cut
+FROM t"""
+
+MONTHLY_GAP_REPORT_SQL = f"""
+WITH per AS (SELECT API AS api, min(ReportMonth) AS first_month, max(ReportMonth) AS last_month,
+                    count(DISTINCT ReportMonth) AS n_months FROM production_monthly GROUP BY API)
+SELECT api, first_month, last_month, n_months,
+       {_MI.format(d='last_month')} - {_MI.format(d='first_month')} + 1 - n_months AS n_missing
+FROM per WHERE {_MI.format(d='last_month')} - {_MI.format(d='first_month')} + 1 - n_months > 0"""
+
+REPORT_LATENCY_SQL = f"""
+WITH l AS (SELECT ReportMonth AS report_month, API,
+                  {_MI.format(d="CAST(timezone('UTC', ReportedAt) AS DATE)")} - {_MI.format(d='ReportMonth')} AS lag
+           FROM production_monthly),
+b AS (SELECT *, CASE WHEN lag < 0 THEN 'early' WHEN lag <= 2 THEN '0-2' WHEN lag <= 5 THEN '3-5'
+                     WHEN lag <= 11 THEN '6-11' ELSE '12+' END AS bucket FROM l)
+SELECT report_month, bucket, count(*) AS n_rows, count(DISTINCT API) AS n_wells, CAST(max(lag) AS INTEGER) AS max_lag
+FROM b GROUP BY ALL"""
+
+LATE_REPORTS_SQL = """
+SELECT API AS api, ReportMonth AS report_month, LeaseLine AS lease_line, ReportedAt AS reported_at,
+       CAST(floor((epoch(ReportedAt) - epoch(CAST(ReportMonth + INTERVAL 1 MONTH AS DATE))) / 86400) AS INTEGER) AS days_late
+FROM production_monthly
+WHERE floor((epoch(ReportedAt) - epoch(CAST(ReportMonth + INTERVAL 1 MONTH AS DATE))) / 86400) > 180"""
+
+STREAM_CUMULATIVE_OIL_SQL = f"""
+WITH {_WMV_CTE}
+SELECT api, count(*) AS months, max(report_month) AS last_month, CAST(COALESCE(sum(oil_bbl), 0) AS BIGINT) AS oil_bbl,
+       CAST(COALESCE(sum(gas_mcf), 0) AS BIGINT) AS gas_mcf, CAST(COALESCE(sum(water_bbl), 0) AS BIGINT) AS water_bbl
+FROM wmv GROUP BY api"""
+
+EXPONENTIAL_DECLINE_FIT_SQL = f"""
+WITH {_WMV_CTE},
+pk0 AS (SELECT api, max(oil_bbl) AS peak_oil FROM wmv GROUP BY api),
+pk AS (SELECT w.api, min(w.report_month) AS peak_month FROM wmv w JOIN pk0 p ON w.api = p.api AND w.oil_bbl = p.peak_oil
+       GROUP BY w.api),
+pts AS (SELECT w.api, CAST({_MI.format(d='w.report_month')} - {_MI.format(d='pk.peak_month')} AS DOUBLE) AS t,
+               ln(w.oil_bbl) AS y
+        FROM wmv w JOIN pk USING (api) WHERE w.report_month >= pk.peak_month AND w.oil_bbl > 0),
+f AS (SELECT api, count(*) AS n, regr_slope(y, t) AS slope, regr_intercept(y, t) AS a, regr_r2(y, t) AS r2,
+             var_pop(y) AS vy FROM pts GROUP BY api HAVING count(*) >= 6)
+SELECT api, n AS n_points, exp(a) AS qi, -slope AS decline_per_month, CASE WHEN vy > 0 THEN r2 END AS r2 FROM f"""

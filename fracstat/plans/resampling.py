@@ -49,6 +49,9 @@ def _identified_samples(records: DataFrame) -> DataFrame:
     samples instead of re-running the design pipeline, and a lost executor
     does not send the recovery back to the raw table.
     """
+    from fracstat.session import shared_dir
+
+    shared_dir(records.sparkSession)
     samples = cohort_samples(design_table(records))
     w = Window.partitionBy("stratum", "cohort", "api", "value").orderBy(F.lit(1))
     return samples.withColumn("occ", F.row_number().over(w)).checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,15 +45,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their state, checkpoints and intermediate tables below it, so
-    every executor (and a restarted driver) sees the same files.
+    every executor (and a restarted driver) sees the same files. The setting
+    is read from the session; only a local-mode session without it gets a
+    fresh temporary folder, since there every executor shares the machine.
+    The folder is also made the SparkContext's checkpoint folder, so that
+    ``DataFrame.checkpoint()`` writes there.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for job state"
-        )
+        current = sc.getCheckpointDir()
+        if current:
+            return current
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        path = tempfile.mkdtemp(prefix="fracstat-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
