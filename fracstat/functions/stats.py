@@ -37,6 +37,23 @@ def erfc(x: Column, terms: int = _TERMS) -> Column:
     return F.when(x.isNull(), F.lit(None).cast("double")).when(x < 0, F.lit(2.0) - pos).otherwise(pos)
 
 
+def erfc_sql(x: str, terms: int = _TERMS) -> str:
+    """The same erfc as a Spark SQL expression over the SQL text ``x``
+    (sent to the JVM in one call)."""
+    ax = f"abs({x})"
+    series = f"aggregate(sequence({terms}, 1, -1), 1D, (s, k) -> 1D + s * (2D * {ax} * {ax}) / (k * 2 + 1))"
+    small = f"(1D - {2.0 / _SQRT_PI!r} * exp(-{ax} * {ax}) * {ax} * {series})"
+    frac = f"aggregate(sequence({terms}, 1, -1), {ax}, (f, k) -> {ax} + (k / 2D) / f)"
+    large = f"(exp(-{ax} * {ax}) / ({_SQRT_PI!r} * {frac}))"
+    pos = f"(CASE WHEN {ax} < 2D THEN {small} ELSE {large} END)"
+    return f"(CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < 0 THEN 2D - {pos} ELSE {pos} END)"
+
+
+def normal_p_of(column: str) -> Column:
+    """Two-sided normal p-value of the statistic held in ``column``."""
+    return F.expr(erfc_sql(f"abs(`{column}`) / {math.sqrt(2.0)!r}"))
+
+
 def normal_two_sided_p(z: Column) -> Column:
     """Two-sided p-value of a standard normal statistic: erfc(|z| / sqrt 2)."""
     return erfc(F.abs(z) / F.lit(math.sqrt(2.0)))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fracstat.functions.stats import chi2_sf, normal_two_sided_p
+from fracstat.functions.stats import chi2_sf, normal_p_of
 from fracstat.operators.ordered import DEFAULT_BUCKETS, null_safe_join, value_counts, with_counts_below
 
 DEC = T.DecimalType(38, 0)
@@ -83,7 +83,6 @@ def _mw_columns(n_a: Column, n_b: Column, w2: Column, ties: Column) -> list[Colu
         wins_b.alias("wins_b"),
         ties.alias("tie_sum"),
         z.alias("z"),
-        normal_two_sided_p(z).alias("p_value"),
     ]
 
 
@@ -126,7 +125,8 @@ def mann_whitney_pairs(
         for i, (a, b) in enumerate(pairs)
     ]
     long = per_group.select(*by, F.inline(F.array(*entries)))
-    return long.select(*by, "a", "b", *_mw_columns(F.col("na"), F.col("nb"), F.col("w2"), F.col("ties")))
+    tests = long.select(*by, "a", "b", *_mw_columns(F.col("na"), F.col("nb"), F.col("w2"), F.col("ties")))
+    return tests.withColumn("p_value", normal_p_of("z"))
 
 
 def win_counts(

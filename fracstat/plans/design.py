@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fracstat.functions.labels import SYSTEMS, recode
+from fracstat.functions.labels import SYSTEMS, recode_sql
 
 SLOTS = (1, 2, 3, 4, 5)
 # Production ages (days) of the Prod<age>DayOil columns, in order.
@@ -49,14 +49,27 @@ def colorado(records: DataFrame) -> DataFrame:
     return records.where(F.col("State") == F.lit(COLORADO))
 
 
+def slot_system_total_sql(system: str, types: Sequence[str], vols: Sequence[str]) -> Column:
+    """As :func:`slot_system_total`, for column names, as one SQL expression."""
+    terms = [f"CASE WHEN {t} = '{system}' THEN coalesce(CAST({v} AS BIGINT), 0) ELSE 0 END" for t, v in zip(types, vols)]
+    return F.expr("CAST(" + " + ".join(terms) + " AS BIGINT)")
+
+
 def slot_system_total(system: str, types: Sequence[Column], vols: Sequence[Column]) -> Column:
     """Sum of slot volumes whose (already recoded) label equals ``system``."""
     terms = [F.when(t == F.lit(system), F.coalesce(v.cast("long"), F.lit(0))).otherwise(F.lit(0)) for t, v in zip(types, vols)]
     return sum(terms[1:], terms[0]).cast("long")
 
 
-def cleaned_fluid_records(records: DataFrame) -> DataFrame:
-    """Steps 1-5: distinct cleaned Colorado fluid rows (13 columns)."""
+def cleaned_fluid_records(records: DataFrame, keyed: bool = False) -> DataFrame:
+    """Steps 1-5: distinct cleaned Colorado fluid rows (13 columns).
+
+    With ``keyed=True`` rows with a null API are dropped and the rows are
+    hash-partitioned by API before de-duplication: the de-duplication then
+    needs no shuffle of its own (API is one of its keys), and a later join on
+    API reuses the same partitioning -- one exchange instead of two. Null APIs
+    are dropped first so they cannot pile up in one partition.
+    """
     up = colorado(records).select(
         F.col("API").alias("api"),
         F.col("State"),
@@ -69,26 +82,28 @@ def cleaned_fluid_records(records: DataFrame) -> DataFrame:
         "api",
         "State",
         "TotalCleanVol",
-        *[F.coalesce(recode(F.col(f"fluid_type{i}")), F.lit("")).alias(f"fluid_type{i}") for i in SLOTS],
+        *[F.expr(f"coalesce({recode_sql(f'fluid_type{i}')}, '')").alias(f"fluid_type{i}") for i in SLOTS],
         *[F.coalesce(F.col(f"FluidVol{i}"), F.lit(0).cast("long")).alias(f"FluidVol{i}") for i in SLOTS],
     )
+    if keyed:
+        filled = filled.where(F.col("api").isNotNull()).repartition("api")
     return filled.distinct()
 
 
-def fluid_rows(records: DataFrame) -> DataFrame:
+def fluid_rows(records: DataFrame, keyed: bool = False) -> DataFrame:
     """Cleaned, de-duplicated fluid rows with per-system totals.
 
     Columns: api, total_clean_vol, slickwater_collect, gel_collect,
     hybrid_collect. Rows may repeat (rows differing only in other slots give
     equal totals); null APIs stay.
     """
-    clean = cleaned_fluid_records(records)
-    types = [F.col(f"fluid_type{i}") for i in SLOTS]
-    vols = [F.col(f"FluidVol{i}") for i in SLOTS]
+    clean = cleaned_fluid_records(records, keyed)
+    types = [f"fluid_type{i}" for i in SLOTS]
+    vols = [f"FluidVol{i}" for i in SLOTS]
     return clean.select(
         F.col("api").cast("long").alias("api"),
         F.col("TotalCleanVol").cast("long").alias("total_clean_vol"),
-        *[slot_system_total(s, types, vols).alias(f"{s.lower()}_collect") for s in SYSTEMS],
+        *[slot_system_total_sql(s, types, vols).alias(f"{s.lower()}_collect") for s in SYSTEMS],
     )
 
 
@@ -115,7 +130,7 @@ def design_table(records: DataFrame, age: int = 545, value_name: str | None = No
     formation, day<age>. Rows without production at ``age`` are dropped."""
     name = value_name or f"day{age}"
     prod = production_side(records, {name: prod_col(age)}).where(F.col(name).isNotNull())
-    joined = design_join(fluid_rows(records), prod)
+    joined = design_join(fluid_rows(records, keyed=True), prod)
     return joined.select(
         "api",
         *[F.col(f"{s.lower()}_collect").cast("long").alias(f"{s.lower()}_collect") for s in SYSTEMS],

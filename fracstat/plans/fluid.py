@@ -69,7 +69,7 @@ def pairwise_tests_by_age(records: DataFrame, ages=CURVE_AGES) -> DataFrame:
 
     spark = records.sparkSession
     prod = production_side(records, {f"day{a}": prod_col(a) for a in ages})
-    joined = design_join(fluid_rows(records), prod)
+    joined = design_join(fluid_rows(records, keyed=True), prod)
     per_age = joined.select(
         "*",
         F.explode(F.array(*[F.struct(F.lit(a).alias("day"), F.col(f"day{a}").cast("long").alias("v")) for a in ages])).alias("__age"),

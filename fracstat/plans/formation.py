@@ -160,7 +160,7 @@ def cohort_median_curve(records: DataFrame, ages=CURVE_AGES) -> DataFrame:
     from fracstat.functions.labels import SYSTEMS
 
     prod = production_side(records, {prod_col(a): prod_col(a) for a in ages})
-    joined = design_join(fluid_rows(records), prod)
+    joined = design_join(fluid_rows(records, keyed=True), prod)
     cohorts = F.filter(
         F.array(*[F.when(F.col(f"{s.lower()}_collect") > 0, F.lit(s)) for s in SYSTEMS]), lambda x: x.isNotNull()
     )
@@ -175,7 +175,7 @@ def cohort_proppant_summary(records: DataFrame) -> DataFrame:
 
     prod = production_side(records, {"day545": prod_col(545), "TotalProppant": "TotalProppant"})
     prod = prod.where(F.col("day545").isNotNull())
-    joined = design_join(fluid_rows(records), prod).where(F.col("TotalProppant").isNotNull())
+    joined = design_join(fluid_rows(records, keyed=True), prod).where(F.col("TotalProppant").isNotNull())
     rows = joined.select(
         F.explode(fixed_strata()).alias("stratum"), cohort_array().alias("__c"), "TotalProppant"
     ).select("stratum", F.explode("__c").alias("cohort"), (F.col("TotalProppant").cast("double") / 1e6).alias("v"))

@@ -1,9 +1,11 @@
 """Resampling inference on the difference of median 545-day oil between cohorts.
 
-Both procedures replicate the samples R times inside one Spark plan (an
-``explode`` of replicate numbers) and compute every replicate's exact medians
-with the distributed quantile operator, grouped by replicate -- no driver
-loop, no per-replicate job. Random draws come from a hash of the sample's
+Both procedures replicate R times inside one Spark plan (an ``explode`` of
+replicate numbers) and compute every replicate's exact medians with the
+distributed quantile operator, grouped by replicate -- no driver loop, no
+per-replicate job. The bootstrap replicates distinct values with Poisson
+weights; the permutation test must relabel individual samples, so it
+replicates samples. Random draws come from a hash of the sample's
 identity, the replicate number and a seed, so results are reproducible and
 independent of partitioning. Identical design rows are told apart by an
 occurrence number, so each copy is drawn independently.
@@ -28,17 +30,30 @@ def uniform(*cols: Column) -> Column:
     return (F.xxhash64(*cols).bitwiseAND(F.lit(_MASK))).cast("double") / float(1 << 53)
 
 
-def poisson1(u: Column, kmax: int = 12) -> Column:
-    """Poisson(1) count by inverting its distribution function at ``u``."""
-    cdf, term, acc = [], math.exp(-1.0), 0.0
-    for k in range(kmax):
-        acc += term
-        cdf.append(acc)
-        term /= k + 1
-    expr = F.lit(kmax)
-    for k in reversed(range(kmax)):
-        expr = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(expr)
-    return expr
+def poisson(mean: Column, u1: Column, u2: Column, exact_below: int = 50) -> Column:
+    """A Poisson(mean) draw from two uniforms.
+
+    Below ``exact_below`` the distribution function is inverted exactly by a
+    fold over k = 0..mean + 10 sqrt(mean) + 10; above it the draw is the
+    rounded normal approximation (Box-Muller), clipped at 0.
+    """
+    m = mean.cast("double")
+    kmax = (m + F.sqrt(m) * 10 + 10).cast("int")
+    inv = F.aggregate(
+        F.sequence(F.lit(0), kmax),
+        F.struct(F.lit(0).alias("k"), F.exp(-m).alias("p"), F.exp(-m).alias("c")),
+        lambda acc, k: F.when(
+            acc["c"] < u1,
+            F.struct(
+                (k + 1).alias("k"),
+                (acc["p"] * m / (k + 1)).alias("p"),
+                (acc["c"] + acc["p"] * m / (k + 1)).alias("c"),
+            ),
+        ).otherwise(acc),
+    )["k"]
+    z = F.sqrt(F.log(F.greatest(u1, F.lit(1e-300))) * -2.0) * F.cos(F.lit(2 * math.pi) * u2)
+    approx = F.greatest(F.round(m + F.sqrt(m) * z), F.lit(0.0)).cast("long")
+    return F.when(m < exact_below, inv.cast("long")).otherwise(approx)
 
 
 def _identified_samples(records: DataFrame) -> DataFrame:
@@ -61,16 +76,31 @@ def _pairs_frame(spark) -> DataFrame:
     return spark.createDataFrame(list(PAIRS), "a string, b string")
 
 
+def _value_counts_checkpointed(records: DataFrame) -> DataFrame:
+    """Cohort samples collapsed to (stratum, cohort, value, count), checkpointed."""
+    from fracstat.session import shared_dir
+
+    shared_dir(records.sparkSession)
+    samples = cohort_samples(design_table(records))
+    return samples.groupBy("stratum", "cohort", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+
+
 def bootstrap_median_difference(records: DataFrame, replicates: int = 200, seed: int = 17, level: float = 0.95) -> DataFrame:
     """Percentile confidence interval for median(a) - median(b) per stratum and
-    pair, by the Poisson bootstrap (each sample drawn Poisson(1) times per
-    replicate, independently per cohort)."""
-    s = _identified_samples(records)
-    reps = s.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    u = uniform(F.col("stratum"), F.col("cohort"), F.col("api"), F.col("value"), F.col("occ"), F.col("rep"), F.lit(seed))
-    reps = reps.withColumn("w", poisson1(u)).where(F.col("w") > 0)
+    pair, by the Poisson bootstrap.
+
+    Each sample is drawn Poisson(1) times per replicate, independently per
+    cohort. The c identical samples of a value together draw Poisson(c), so
+    replicates are generated per distinct value, not per sample: the
+    replicated table grows with the number of distinct values (bounded for
+    whole barrels), not with the row count.
+    """
+    vc = _value_counts_checkpointed(records)
+    reps = vc.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
+    key = [F.col("stratum"), F.col("cohort"), F.col("value"), F.col("rep"), F.lit(seed)]
+    reps = reps.withColumn("w", poisson(F.col("cnt"), uniform(*key, F.lit(1)), uniform(*key, F.lit(2))))
     rep_med = quantiles_wide(reps, "value", {"median": 0.5}, ["stratum", "cohort", "rep"], weight="w")
-    obs = quantiles_wide(s, "value", {"median": 0.5}, ["stratum", "cohort"])
+    obs = quantiles_wide(vc, "value", {"median": 0.5}, ["stratum", "cohort"], weight="cnt")
     pairs = F.broadcast(_pairs_frame(records.sparkSession))
     ra = rep_med.select("stratum", "rep", F.col("cohort").alias("a"), F.col("median").alias("ma"))
     rb = rep_med.select("stratum", "rep", F.col("cohort").alias("b"), F.col("median").alias("mb"))

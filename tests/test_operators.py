@@ -202,3 +202,16 @@ def test_bin_index_last_edge_goes_to_last_bin(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (0.5,)], "x double")
     got = [r[0] for r in df.select(bin_index(F.col("x"), F.lit(0.0), F.lit(1.0), 2)).collect()]
     assert got == [0, 1, 1]
+
+
+def test_erfc_sql_matches_column_version(spark):
+    from fracstat.functions.stats import erfc_sql
+
+    xs = [0.0, 0.3, 1.99, 2.0, 4.5, 12.0, -1.5, None]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = df.select(F.expr(erfc_sql("x")).alias("a"), erfc(F.col("x")).alias("b")).collect()
+    for x, r in zip(xs, got):
+        if x is None:
+            assert r["a"] is None and r["b"] is None
+        else:
+            assert math.isclose(r["a"], math.erfc(x), rel_tol=1e-12) and math.isclose(r["a"], r["b"], rel_tol=1e-14)
