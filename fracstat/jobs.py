@@ -110,9 +110,9 @@ def formation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(PF.schema_report(rec), f"{base}/schema")
     write_table(rec.agg(F.count(F.lit(1)).alias("n_records")), f"{base}/row_count")
     write_table(FM.top_wells(rec), f"{base}/top_wells")
-    write_table(FM.formation_curve(rec), f"{base}/curve")
-    write_table(FM.proppant_box(FM.study_start_set(rec)), f"{base}/box")
-    return FM.formation_profile(rec)
+    curve = write_and_read(FM.formation_curve(rec), f"{base}/curve")
+    box = write_and_read(FM.proppant_box(FM.study_start_set(rec)), f"{base}/box")
+    return FM.profile_from(curve, box)
 
 
 def top_wells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,13 @@ def proppant_box(start: DataFrame, key: str = "formation") -> DataFrame:
 def formation_profile(records: DataFrame, formations: Sequence[str] = STUDY_FORMATIONS, ages=CURVE_AGES) -> DataFrame:
     """Curve rows of each study formation with its proppant box repeated on each row."""
     curve = formation_curve(records, formations, ages)
-    box = proppant_box(study_start_set(records, formations)).select(
+    box = proppant_box(study_start_set(records, formations))
+    return profile_from(curve, box)
+
+
+def profile_from(curve: DataFrame, box: DataFrame) -> DataFrame:
+    """Join a formation curve with the formations' proppant box figures."""
+    box = box.select(
         "formation",
         F.col("n").alias("prop_n"),
         "whisker_lo",

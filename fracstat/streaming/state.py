@@ -81,7 +81,14 @@ def merge_latest(
         return
     parts = new.select(partition_col).distinct()
     current = read_or_empty(spark, path, full_schema).join(F.broadcast(parts), partition_col, "left_semi")
-    merged = latest(current.unionByName(new.select(*full_schema.names)), keys, ts)
+    # Range-partition on (partition column, keys): the keep-latest window and
+    # de-duplication reuse this exchange (its ordering is on key columns),
+    # and each task holds a contiguous run of table partitions, so the
+    # partitioned write opens a few files per task instead of one per
+    # partition. Ranges are sampled, so hot partitions split across tasks.
+    both = current.unionByName(new.select(*full_schema.names))
+    order = [partition_col] + [k for k in keys if k != partition_col]
+    merged = latest(both.repartitionByRange(*order), keys, ts)
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
     overwrite_partitions(spark.read.schema(full_schema).parquet(staging), path, [partition_col])
 
