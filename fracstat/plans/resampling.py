@@ -93,7 +93,9 @@ def bootstrap_median_difference(records: DataFrame, replicates: int = 200, seed:
     cohort. The c identical samples of a value together draw Poisson(c), so
     replicates are generated per distinct value, not per sample: the
     replicated table grows with the number of distinct values (bounded for
-    whole barrels), not with the row count.
+    whole barrels), not with the row count. ``replicates`` counts the
+    replicates in which both resampled cohorts are non-empty (a cohort of a
+    few samples can draw all-zero weights).
     """
     vc = _value_counts_checkpointed(records)
     reps = vc.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
