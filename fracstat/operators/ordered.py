@@ -7,7 +7,8 @@ holds every row) into a single task. Instead:
 
 1. Collapse the input to distinct ``(group, value)`` rows with counts; map-side
    partial aggregation absorbs ties before anything is shuffled.
-2. Cut each group's value range into ``n_buckets`` equal-width buckets and
+2. Cut each group's value range into up to ``n_buckets`` buckets (equal
+   width on a log-compressed scale, so heavy tails stay balanced) and
    take running counts inside ``(group, bucket)`` -- each bucket is its own
    window partition, so a group's values spread over many tasks.
 3. Total each bucket and take running bucket totals per group; that table has
@@ -62,11 +63,22 @@ def value_counts(
     return df.groupBy(*keys, value).agg(*aggs)
 
 
+def _spread(v: Column) -> Column:
+    """Order-preserving compression of heavy tails: sign(v) * ln(1 + |v|).
+
+    Buckets are equal-width in this scale, so a few huge values (entry
+    errors ten times too large, say) do not squeeze every ordinary value into
+    one bucket; since the map is monotone, buckets are still value ranges.
+    """
+    d = v.cast("double")
+    return F.signum(d) * F.log1p(F.abs(d))
+
+
 def _bucket_expr(value: str, n_buckets: int) -> Column:
     lo = F.col("__lo")
     span = F.col("__hi") - lo
     nb = F.col("__nb")
-    pos = F.floor(F.try_divide(F.col(value).cast("double") - lo, span) * nb)
+    pos = F.floor(F.try_divide(_spread(F.col(value)) - lo, span) * nb)
     ok = (span > 0) & pos.isNotNull() & ~F.isnan(pos.cast("double"))
     clamped = F.least(F.greatest(pos, F.lit(0)), nb - 1)
     return F.when(ok, clamped).otherwise(F.lit(0)).cast("int")
@@ -88,8 +100,8 @@ def with_counts_below(
     keys = list(keys)
     count_cols = list(count_cols)
     rng = vc.groupBy(*keys).agg(
-        F.min(F.col(value).cast("double")).alias("__lo"),
-        F.max(F.col(value).cast("double")).alias("__hi"),
+        F.min(_spread(F.col(value))).alias("__lo"),
+        F.max(_spread(F.col(value))).alias("__hi"),
         F.count(F.lit(1)).alias("__nd"),
     )
     # small groups stay in one bucket; large ones split into up to n_buckets

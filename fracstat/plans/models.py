@@ -49,7 +49,12 @@ def production_forecast(records: DataFrame, lines: DataFrame, holdout_mod: int =
     their error, so accuracy is measured on wells the fit never saw.
     """
     cur = latest(records.where(F.col("API").isNotNull()), ["API"], "ExportedAt")
-    cur = cur.dropDuplicates(["API"])
+    # tied latest records of a well: keep one, chosen by a hash of the row so
+    # that reruns pick the same one
+    from pyspark.sql import Window
+
+    pick = Window.partitionBy("API").orderBy(F.xxhash64(*[F.col(c) for c in cur.columns]))
+    cur = cur.select("*", F.row_number().over(pick).alias("__rn")).where("__rn = 1").drop("__rn")
     cum = PR.cumulative_oil_at_ages(lines).select(F.col("api").alias("API"), "cum_6m")
     fluid_total = sum((F.coalesce(F.col(f"FluidVol{i}"), F.lit(0)) for i in range(2, 6)), F.coalesce(F.col("FluidVol1"), F.lit(0)))
     base = cur.join(cum, "API", "left").select(

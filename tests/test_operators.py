@@ -215,3 +215,14 @@ def test_erfc_sql_matches_column_version(spark):
             assert r["a"] is None and r["b"] is None
         else:
             assert math.isclose(r["a"], math.erfc(x), rel_tol=1e-12) and math.isclose(r["a"], r["b"], rel_tol=1e-14)
+
+
+def test_counts_below_exact_with_heavy_tails_and_signs(spark):
+    rng = random.Random(3)
+    vals = [rng.uniform(-5, 5) for _ in range(200)] + [0.0, 0.0, -1e12, 3e15, 1e-9, -1e-9]
+    rows = [("k", v) for v in vals]
+    df = spark.createDataFrame(rows, "k string, v double")
+    vc = value_counts(df, ["k"], "v")
+    got = {r["v"]: r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"], 16).collect()}
+    for v, below in got.items():
+        assert below == sum(1 for x in vals if x < v)
