@@ -299,3 +299,14 @@ rows AS (
          day545
   FROM design d CROSS JOIN {_STRATA_SQL} WHERE s.stratum = 'ALL' OR d.formation = s.stratum)
 SELECT stratum, combo, count(*) AS n_rows, quantile_cont(day545, 0.5) AS median_day545 FROM rows GROUP BY ALL"""
+
+
+def _tests_at_age_sql(age: int) -> str:
+    sql = FLUID_COMPARISON_SQL.replace("Prod545DayOil", f"Prod{age}DayOil")
+    return (
+        f"SELECT CAST({age} AS INTEGER) AS day, stratum, a, b, n_a, n_b, wins_a, tie_sum, z, p_value, alpha_adj, "
+        f"significant FROM ({sql})"
+    )
+
+
+PAIRWISE_TESTS_BY_AGE_SQL = " UNION ALL ".join(_tests_at_age_sql(a) for a in CURVE_AGES)
