@@ -2,7 +2,9 @@
 
 ``data_dir`` holds the raw tables as ``<name>.parquet``. Jobs that persist
 results write below the shared folder named by ``spark.checkpoint.dir``
-(see :func:`fracstat.session.job_dir`) and return the table they produce.
+(see :func:`fracstat.session.job_dir`) and return the table they produce:
+one-shot outputs go to a new folder per run, while stream and upsert state
+keeps a stable folder per source, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from fracstat.sources.tables import export_lines, production_monthly, well_recor
 def design_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the design table, register it as view ``design_data`` and write it."""
     design = D.design_table(well_records(spark, data_dir))
-    out = write_and_read(design, job_dir(spark, "design_table"))
+    out = write_and_read(design, job_dir(spark, "design_table", fresh=True))
     out.createOrReplaceTempView("design_data")
     return out
 
@@ -47,16 +49,18 @@ def fluid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: build and register the design table, report cohort sizes,
     run the nine tests and write the result table."""
     design = design_table(spark, data_dir)
+    base = job_dir(spark, "fluid_comparison", fresh=True)
     sizes = D.cohort_samples(design).groupBy("stratum", "cohort").count()
-    write_table(sizes, job_dir(spark, "fluid_comparison/cohort_sizes"))
+    write_table(sizes, f"{base}/cohort_sizes")
     tests = FL.fluid_tests(design)
-    return write_and_read(tests, job_dir(spark, "fluid_comparison/tests"))
+    return write_and_read(tests, f"{base}/tests")
 
 
 def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fluid comparison to a fresh Parquet folder and read it back."""
+    """Write the fluid comparison to a fresh Parquet folder and read it back
+    (writing to the same folder again overwrites it)."""
     tests = FL.fluid_comparison(well_records(spark, data_dir))
-    return write_and_read(tests, job_dir(spark, "result_sink/fluid_comparison"))
+    return write_and_read(tests, job_dir(spark, "result_sink", fresh=True))
 
 
 def win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ def formation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report schema and row count, keep the top-20 tables, write the curve
     and box tables, and return the joined profile."""
     rec = well_records(spark, data_dir)
-    base = job_dir(spark, "formation_profile")
+    base = job_dir(spark, "formation_profile", fresh=True)
     write_table(PF.schema_report(rec), f"{base}/schema")
     write_table(rec.agg(F.count(F.lit(1)).alias("n_records")), f"{base}/row_count")
     write_table(FM.top_wells(rec), f"{base}/top_wells")
@@ -198,7 +202,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def well_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the point table with its extent and return it."""
     pts = LO.well_locations(well_records(spark, data_dir))
-    return write_and_read(pts, job_dir(spark, "well_locations"))
+    return write_and_read(pts, job_dir(spark, "well_locations", fresh=True))
 
 
 def location_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +273,7 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write good lines as a typed table and bad lines to a quarantine table,
     count outcomes per file, and return the quarantine."""
     lines = export_lines(spark, data_dir)
-    base = job_dir(spark, "export_validation")
+    base = job_dir(spark, "export_validation", fresh=True)
     write_table(X.typed_rows(lines), f"{base}/good")
     write_table(X.outcome_counts(lines), f"{base}/counts")
     return write_and_read(X.validate(lines), f"{base}/quarantine")

@@ -226,3 +226,15 @@ def test_counts_below_exact_with_heavy_tails_and_signs(spark):
     got = {r["v"]: r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"], 16).collect()}
     for v, below in got.items():
         assert below == sum(1 for x in vals if x < v)
+
+
+def test_cleaning_operators(spark):
+    from fracstat.operators.cleaning import drop_missing, fill_missing, patch_values
+
+    df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (None, None), (104.8865041, "c")], "x double, s string")
+    assert drop_missing(df, "x").count() == 2
+    assert drop_missing(df, ["x", "s"]).count() == 2
+    filled = fill_missing(df, {"x": 0.0, "s": ""}).collect()
+    assert [r["x"] for r in filled] == [1.0, 0.0, 0.0, 104.8865041] and filled[2]["s"] == ""
+    patched = patch_values(df, 104.8865041, -104.8865041).collect()
+    assert patched[3]["x"] == -104.8865041 and patched[0]["x"] == 1.0
