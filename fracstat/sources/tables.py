@@ -110,5 +110,15 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of one named table (``<name>.parquet``) in ``data_dir``."""
-    return read_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files)
+    """Stream one named table of ``data_dir``.
+
+    ``<name>.parquet`` may be a single file (streamed from ``data_dir`` with a
+    file-name filter) or a folder of part files (streamed as a folder, so
+    files landing there later are picked up).
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single:
+        return read_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files)
+    return read_stream(spark, path, SCHEMAS[name], "*.parquet", max_files)

@@ -123,6 +123,7 @@ def test_clusters_assign_nearest_center(spark, sf001):
 
 
 def test_arps_fit_recovers_a_known_curve(spark):
+    # a made-up well whose oil follows a known hyperbolic decline
     t = np.arange(0, 36, dtype=float)
     q = 1000.0 / (1 + 0.8 * 0.1 * t) ** (1 / 0.8)
     rows = [(7, pd.Timestamp("2020-01-01") + pd.DateOffset(months=int(i)), 0, int(round(v)), 0, 0, 30,

@@ -98,3 +98,24 @@ def test_incremental_design_refresh_equals_batch(spark, sf0001, scratch):
     # replaying a committed batch changes nothing
     SD.refresh_batch(spark.read.parquet(f"{src}/records_1.parquet"), state, 1)
     assert _rows(SD.refresh_design(spark, read_stream(spark, src, WELL_RECORDS_SCHEMA), state)) == _rows(expected)
+
+
+def test_table_stream_reads_file_and_folder_layouts(spark, sf0001, scratch):
+    from fracstat.sources.tables import table_stream
+
+    folder = f"{scratch}/data"
+    spark.read.parquet(f"{sf0001}/production_monthly.parquet").repartition(3).write.parquet(
+        f"{folder}/production_monthly.parquet"
+    )
+    n = spark.read.parquet(f"{sf0001}/production_monthly.parquet").count()
+    for data_dir in (sf0001, folder):
+        got = []
+        q = (
+            table_stream(spark, data_dir, "production_monthly")
+            .writeStream.foreachBatch(lambda df, _bid: got.append(df.count()))
+            .option("checkpointLocation", f"{scratch}/ck-{len(data_dir)}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        assert sum(got) == n
