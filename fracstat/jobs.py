@@ -274,9 +274,12 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     count outcomes per file, and return the quarantine."""
     lines = export_lines(spark, data_dir)
     base = job_dir(spark, "export_validation", fresh=True)
-    write_table(X.typed_rows(lines), f"{base}/good")
-    write_table(X.outcome_counts(lines), f"{base}/counts")
-    return write_and_read(X.validate(lines), f"{base}/quarantine")
+    judged = X.judged_lines(lines).persist()
+    write_table(X.good_of(judged), f"{base}/good")
+    write_table(X.outcome_counts_of(judged), f"{base}/counts")
+    out = write_and_read(X.failures_of(judged), f"{base}/quarantine")
+    judged.unpersist()
+    return out
 
 
 # ---- current tables and streams --------------------------------------------

@@ -50,8 +50,10 @@ def ingest_batch(batch: DataFrame, state_dir: str, batch_id: int) -> None:
     headers = headers.dropDuplicates(["file_name"])
     known = lines.join(headers.select("file_name"), "file_name", "left_semi")
     waiting = lines.join(headers.select("file_name"), "file_name", "left_anti")
-    X.typed_rows(known, headers).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/good", batch_id))
-    X.validate(known, headers).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/quarantine", batch_id))
+    judged = X.judged_lines(known, headers).persist()
+    X.good_of(judged).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/good", batch_id))
+    X.failures_of(judged).write.mode("overwrite").parquet(_batch_path(f"{state_dir}/quarantine", batch_id))
+    judged.unpersist()
     waiting.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/pending", batch_id))
     lines.unpersist()
 
