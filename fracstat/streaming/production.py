@@ -6,8 +6,10 @@ into state tables in the shared folder (see :mod:`fracstat.streaming.state`):
 * ``lines``  -- the corrected production table: latest line per (API, month,
   lease line), partitioned by ReportMonth. Late lines and corrections land in
   their own month's partition; a correction older than the stored line loses.
-* ``totals`` -- per-well running totals, partitioned by an API hash bucket;
-  only wells touched by the batch are recomputed.
+* ``well_months`` and ``totals`` -- per well-month volumes and per-well
+  running totals, partitioned by an API hash bucket; a batch recomputes its
+  well-months from its own months' corrected lines, then the totals of its
+  wells from their buckets.
 * ``formation_month`` -- basin totals per formation and month, partitioned by
   month; only months touched by the batch are recomputed, from that month's
   corrected lines.
@@ -84,13 +86,45 @@ def _well_month(lines: DataFrame) -> DataFrame:
     )
 
 
+WELL_MONTH_SCHEMA = T.StructType(
+    [
+        T.StructField("api", T.LongType()),
+        T.StructField("report_month", T.DateType()),
+        T.StructField("oil_bbl", T.LongType()),
+        T.StructField("gas_mcf", T.LongType()),
+        T.StructField("water_bbl", T.LongType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 def refresh_totals(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Recompute running totals of the wells in ``batch`` from the corrected lines."""
+    """Recompute the well-months and running totals touched by ``batch``.
+
+    Reads only the corrected lines of the batch's months (static partition
+    pruning: the month list is bounded by the time span) and the state
+    buckets of the batch's wells -- never the whole history.
+    """
     spark = batch.sparkSession
-    touched = batch.select(F.col("API").alias("api")).distinct().withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
-    lines = corrected_lines(spark, state_dir).join(touched.select(F.col("api").alias("API")), "API", "left_semi")
-    wm = _well_month(lines)
-    fresh = wm.groupBy("api").agg(
+    months = [r[0] for r in batch.select("ReportMonth").distinct().collect()]
+    keys = batch.select(F.col("API").alias("api"), F.col("ReportMonth").alias("report_month")).distinct()
+    keys = keys.withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
+    buckets = keys.select("bucket").distinct()
+    lines = corrected_lines(spark, state_dir).where(F.col("ReportMonth").isin(months))
+    fresh_wm = _well_month(lines).join(keys, ["api", "report_month"], "left_semi")
+    fresh_wm = fresh_wm.withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
+    staging = f"{state_dir}/staging/{batch_id}"
+
+    wm_path = f"{state_dir}/well_months"
+    old_wm = read_or_empty(spark, wm_path, WELL_MONTH_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
+    new_wm = old_wm.join(keys.select("api", "report_month"), ["api", "report_month"], "left_anti")
+    new_wm = new_wm.select(*WELL_MONTH_SCHEMA.names).unionByName(fresh_wm.select(*WELL_MONTH_SCHEMA.names))
+    new_wm.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/well_months")
+    overwrite_partitions(spark.read.schema(WELL_MONTH_SCHEMA).parquet(f"{staging}/well_months"), wm_path, ["bucket"])
+
+    apis = keys.select("api").distinct()
+    wm = read_or_empty(spark, wm_path, WELL_MONTH_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
+    fresh = wm.join(apis, "api", "left_semi").groupBy("api").agg(
         F.count(F.lit(1)).alias("months"),
         F.max("report_month").alias("last_month"),
         F.coalesce(F.sum("oil_bbl"), F.lit(0)).cast("long").alias("oil_bbl"),
@@ -98,12 +132,12 @@ def refresh_totals(batch: DataFrame, state_dir: str, batch_id: int) -> None:
         F.coalesce(F.sum("water_bbl"), F.lit(0)).cast("long").alias("water_bbl"),
     ).withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
     path = f"{state_dir}/totals"
-    buckets = touched.select("bucket").distinct()
     current = read_or_empty(spark, path, TOTALS_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
-    kept = current.join(touched.select("api"), "api", "left_anti")
-    staging = f"{state_dir}/staging/totals/{batch_id}"
-    kept.unionByName(fresh.select(*TOTALS_SCHEMA.names)).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    overwrite_partitions(spark.read.schema(TOTALS_SCHEMA).parquet(staging), path, ["bucket"])
+    kept = current.join(apis, "api", "left_anti")
+    kept.unionByName(fresh.select(*TOTALS_SCHEMA.names)).write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{staging}/totals"
+    )
+    overwrite_partitions(spark.read.schema(TOTALS_SCHEMA).parquet(f"{staging}/totals"), path, ["bucket"])
 
 
 def refresh_formation_months(batch: DataFrame, formations: DataFrame, state_dir: str, batch_id: int) -> None:
