@@ -8,8 +8,6 @@ solved on the driver. This is the same route Spark ML's "normal" solver takes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

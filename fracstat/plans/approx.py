@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fracstat.functions.labels import SYSTEMS
 from fracstat.operators.approx import approx_quantiles, approx_win_probability
 from fracstat.operators.ordered import null_safe_join
 from fracstat.plans.design import CURVE_AGES, PAIRS, STRATA, cohort_samples, design_table

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fracstat.functions.labels import SYSTEMS
 from fracstat.operators.latest import latest
 from fracstat.operators.ols import normal_equations, predict, solve
 from fracstat.plans import production as PR
-from fracstat.plans.design import colorado, design_table, fluid_rows, design_join, production_side, prod_col
+from fracstat.plans.design import colorado, design_table
 
 REGRESSION_TERMS = ("intercept", "ln_slickwater", "ln_gel", "ln_hybrid", "niobrara", "codell")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,11 +73,3 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     base = shared_dir(spark).rstrip("/")
     name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
     return f"{base}/fracstat/{name}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", ""))
