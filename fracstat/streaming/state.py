@@ -80,7 +80,17 @@ def merge_latest(
     if new.isEmpty():
         return
     parts = new.select(partition_col).distinct()
-    current = read_or_empty(spark, path, full_schema).join(F.broadcast(parts), partition_col, "left_semi")
+    try:
+        existing = spark.read.schema(full_schema).parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is None:
+        # first load: nothing to merge with, so no staging copy is needed
+        order = [partition_col] + [k for k in keys if k != partition_col]
+        first = latest(new.select(*full_schema.names).repartitionByRange(*order), keys, ts)
+        first.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    current = existing.join(F.broadcast(parts), partition_col, "left_semi")
     # Range-partition on (partition column, keys): the keep-latest window and
     # de-duplication reuse this exchange (its ordering is on key columns),
     # and each task holds a contiguous run of table partitions, so the
