@@ -238,3 +238,16 @@ def test_cleaning_operators(spark):
     assert [r["x"] for r in filled] == [1.0, 0.0, 0.0, 104.8865041] and filled[2]["s"] == ""
     patched = patch_values(df, 104.8865041, -104.8865041).collect()
     assert patched[3]["x"] == -104.8865041 and patched[0]["x"] == 1.0
+
+
+def test_schema_report_lists_stored_columns(spark, sf0001):
+    from fracstat.plans.profile import schema_report
+
+    df = spark.read.parquet(f"{sf0001}/well_records.parquet")
+    rows = schema_report(df).orderBy("position").collect()
+    assert [r["name"] for r in rows] == df.columns
+    kinds = {r["name"]: r["type"] for r in rows}
+    assert (kinds["API"], kinds["State"], kinds["Latitude"], kinds["CompletionDate"], kinds["ExportedAt"]) == (
+        "bigint", "string", "double", "date", "timestamp"
+    )
+    assert rows[0]["position"] == 1
