@@ -179,7 +179,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     members = written(banded.join(buckets.select("band", "leader"), "band"), "near-copies-buckets")
     sketches = classes.select("doc_id", "sketch")
-    close = lambda pairs: (
+    close = lambda pairs: (
         pairs.join(sketches, "doc_id")
         .join(sketches.select(F.col("doc_id").alias("leader"), F.col("sketch").alias("other")), "leader")
         .where(odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
