@@ -22,11 +22,11 @@ _powers = {}
 
 
 def separators(pattern_ranges: list[tuple[int, int]]) -> np.ndarray:
-    """A table of 256 flags from inclusive byte ranges."""
+    """A table of 256 flags from inclusive ranges of lower-cased bytes."""
     table = np.zeros(256, bool)
     for first, last in pattern_ranges:
         table[first : last + 1] = True
-    return table
+    return table[_LOWER]
 
 
 WHITE_SPACE = separators([(0x20, 0x20), (0x09, 0x0D)])
