@@ -11,11 +11,13 @@ their sets overlap by 75% or more (Jaccard). Steps:
    bucket's smallest member: first by sketch, then, if that is close enough, on
    the full sets. A bucket of any size costs one comparison a member.
 4. Connected classes form components. Members of one bucket that are still in
-   different components are compared pair by pair, so no link that could join
-   two components is missed. Components are computed again.
+   different components may yet be linked with each other. Those pairs are
+   compared too, but for the ones whose distances from the bucket's smallest
+   member already differ by more than a link allows (the triangle inequality).
+   Components are computed again.
 
 A pair at exactly 75% fails to share any of 40 bands once in some 4 million.
-The sketch's threshold lies five standard deviations beyond that similarity.
+The sketch's threshold lies four standard deviations beyond that similarity.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 40, 4
 SKETCH_BITS = 512
 #: Most XOR bits of a pair worth confirming; 69 are expected at a similarity of 0.75, 182 at 0.
-SKETCH_MOST = 119
+SKETCH_MOST = 109
+#: Distance (1 - similarity) that pairs beyond it have at least.
+SKETCH_DISTANCE = 0.35
 #: Comparisons against one document that one task gets at a time.
 PER_LEADER = 512
 
@@ -119,12 +123,12 @@ def odd_bits(a: Column, b: Column) -> Column:
     return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, SKETCH_BITS // 64)), F.bit_count(a[0].bitwiseXOR(b[0])))
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts that follow a leader's row with the leader's set."""
     leader, chosen = None, None
     for batch in batches:
         for piece in pieces(batch, "text"):
-            a, b = [], []
+            a, b, distance = [], [], []
             rows = zip(piece.column("leader").to_pylist(), piece.column("doc_id").to_pylist(), shingle_sets(piece.column("text")), strict=True)
             for top, doc, shingles in rows:
                 if top == doc:
@@ -133,17 +137,20 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     both = np.concatenate((chosen, shingles))
                     both.sort(kind="stable")
                     common = int((both[1:] == both[:-1]).sum())
-                    if 100 * common >= 75 * (len(both) - common):
-                        a.append(doc)
-                        b.append(top)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+                    a.append(doc)
+                    b.append(top)
+                    distance.append((100 * common >= 75 * (len(both) - common), 1 - common / (len(both) - common)))
+            linked, distance = zip(*distance, strict=True) if distance else ((), ())
+            columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked, pa.bool_()), pa.array(distance, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "distance"])
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the distinct (doc_id, leader) pairs whose full sets overlap enough, as links a, b.
+def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Compare distinct (doc_id, leader) pairs on their full sets: a, b, linked and distance.
 
     Texts meet by leader. A leader with many partners is copied to several
-    tasks; each streams its share of the partners past the leader's set.
+    tasks; each streams its share of the partners past the leader's set. Pairs
+    grow with the corpus, so the join with the texts never broadcasts them.
     """
     shares = pairs.groupBy("leader").agg(F.ceil(F.count("*") / PER_LEADER).alias("shares"))
     members = pairs.join(shares, "leader").select("leader", "doc_id", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"))
@@ -151,11 +158,11 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("text is not null")
     return (
         members.unionByName(leaders)
-        .join(texts, "doc_id")
+        .join(texts.hint("merge"), "doc_id")
         .repartition("leader", "share")
         .sortWithinPartitions("leader", "share", F.col("doc_id") != F.col("leader"))
         .select("leader", "doc_id", "text")
-        .mapInArrow(_confirmed, "a long, b long")
+        .mapInArrow(_compare, "a long, b long, linked boolean, distance double")
     )
 
 
@@ -185,18 +192,35 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .where(odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
         .select("doc_id", "leader")
     )
-    links = written(confirmed_links(written(close(members.where("doc_id <> leader").select("doc_id", "leader").distinct()), "near-copies-pairs"), docs), "near-copies-links")
+    stars = members.where("doc_id <> leader").select("doc_id", "leader").distinct()
+    tested = written(compared(written(close(stars), "near-copies-pairs"), docs), "near-copies-links")
+    links = tested.where("linked").select("a", "b")
     groups = components(links)
-    apart = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    distance = F.when(F.col("doc_id") == F.col("leader"), 0.0).otherwise(F.coalesce("distance", F.lit(SKETCH_DISTANCE)))
+    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "band", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed_buckets = apart.groupBy("band").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n").select("band")
-    apart = written(apart.join(mixed_buckets, "band").join(sketches, "doc_id"), "near-copies-apart")
-    other = apart.select("band", F.col("doc_id").alias("leader"), F.col("component").alias("c"), F.col("sketch").alias("other"))
-    across = apart.join(
-        other, (apart["band"] == other["band"]) & (F.col("component") > F.col("c")) & (odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
-    ).select("doc_id", "leader").distinct()
-    late = written(confirmed_links(written(across, "near-copies-pairs"), docs), "near-copies-links")
+    split = placed.groupBy("band").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n").select("band")
+    apart = written(
+        placed.join(split, "band")
+        .join(tested.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance"), ["doc_id", "leader"], "left")
+        .join(sketches, "doc_id")
+        .select("band", "doc_id", "component", distance.alias("distance"), "sketch"),
+        "near-copies-apart",
+    )
+    other = apart.toDF("band", "leader", "c", "other_distance", "other")
+    across = (
+        apart.join(
+            other,
+            (apart["band"] == other["band"])
+            & (F.col("component") > F.col("c"))
+            & (F.abs(F.col("distance") - F.col("other_distance")) <= 0.25 + 1e-9)
+            & (odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST),
+        )
+        .select("doc_id", "leader")
+        .distinct()
+    )
+    late = written(compared(written(across, "near-copies-pairs"), docs), "near-copies-links").where("linked").select("a", "b")
     if not late.isEmpty():
         groups = components(links.unionByName(late))
     named = classes.select("n_shingles", "d1", "d2", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
