@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES[_LOWER]
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _powers = {}
@@ -67,6 +68,14 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _EXACT_VALUES) -> np.ndarray:
+    """A hash of the bytes of each run; ``values`` gives every byte's own number."""
+    total = np.empty(len(data) + 1, np.uint64)
+    total[0] = 0
+    np.cumsum(values[data] * _power(_STEP, len(data)), out=total[1:])
+    return mixed((total[ends] - total[starts]) * _power(_BACK, len(data))[starts])
+
+
 def words(data: np.ndarray, bounds: np.ndarray, split_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word, and the word bounds of every text."""
     n = len(data)
@@ -80,8 +89,4 @@ def words(data: np.ndarray, bounds: np.ndarray, split_at: np.ndarray) -> tuple[n
     at = np.flatnonzero(cut)
     runs = inside[at[:-1]]
     starts, ends = at[:-1][runs], at[1:][runs]
-    total = np.empty(n + 1, np.uint64)
-    total[0] = 0
-    np.cumsum(_BYTE_VALUES[data] * _power(_STEP, n), out=total[1:])
-    hashes = mixed((total[ends] - total[starts]) * _power(_BACK, n)[starts])
-    return hashes, starts, ends, np.searchsorted(starts, bounds)
+    return run_hashes(data, starts, ends, _BYTE_VALUES), starts, ends, np.searchsorted(starts, bounds)
