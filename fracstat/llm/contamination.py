@@ -12,7 +12,7 @@ own, so a benchmark of any size passes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,31 +99,24 @@ class Phrases:
         return np.unique(np.column_stack([np.repeat(pairs[:, 0], count), self.owner[which]]), axis=0)
 
 
-def _search(blocks: list) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text", SHARD_BYTES):
-                data, bounds = text_bytes(piece.column("text"))
-                hashes, starts, ends, at = words(data, bounds, NOT_ALPHANUMERIC)
-                hit = np.zeros(len(hashes), bool)
-                items: dict[int, set] = {}
-                for block in blocks:
-                    phrases = block.value
-                    phrase, first, covered = phrases.search(hashes, at)
-                    hit |= covered
-                    if len(phrase):
-                        text = np.searchsorted(at, first, "right") - 1
-                        for doc, item in phrases.items_of(phrase, text):
-                            items.setdefault(int(doc), set()).add(phrases.items[item])
-                hits = np.concatenate(([0], np.cumsum(hit)))
-                spans = [_spans(hit[at[i] : at[i + 1]], starts[at[i] : at[i + 1]] - bounds[i], ends[at[i] : at[i + 1]] - bounds[i]) if i in items else [] for i in range(piece.num_rows)]
-                found = [sorted(items.get(i, ())) for i in range(piece.num_rows)]
-                columns = [piece.column("doc_id"), pa.array(np.diff(at)), pa.array(hits[at[1:]] - hits[at[:-1]])]
-                types = [pa.list_(pa.string()), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))]
-                columns += [pa.array(v, t) for v, t in zip((found, spans), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "items", "spans"])
-
-    return run
+def _matches(blocks: list, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per shard: its rows, their numbers of words and of covered words, item ids and spans."""
+    for batch in batches:
+        for piece in pieces(batch, "text", SHARD_BYTES):
+            data, bounds = text_bytes(piece.column("text"))
+            hashes, starts, ends, at = words(data, bounds, NOT_ALPHANUMERIC)
+            hit = np.zeros(len(hashes), bool)
+            items: dict[int, set] = {}
+            for block in blocks:
+                phrases = block.value
+                phrase, first, covered = phrases.search(hashes, at)
+                hit |= covered
+                if len(phrase):
+                    for doc, item in phrases.items_of(phrase, np.searchsorted(at, first, "right") - 1):
+                        items.setdefault(int(doc), set()).add(phrases.items[item])
+            hits = np.concatenate(([0], np.cumsum(hit)))
+            spans = {i: _spans(hit[at[i] : at[i + 1]], starts[at[i] : at[i + 1]] - bounds[i], ends[at[i] : at[i + 1]] - bounds[i]) for i in items}
+            yield piece, np.diff(at), hits[at[1:]] - hits[at[:-1]], items, spans
 
 
 def _spans(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
@@ -132,6 +125,19 @@ def _spans(hit: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[dict]:
     return [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in zip(edge[::2], edge[1::2], strict=True)]
 
 
+def _blocks(items: DataFrame) -> list:
+    """The items' phrases in broadcast blocks of bounded size."""
+    stated = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
+    size = stated.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = -(-size // BLOCK_BYTES)
+    blocks = []
+    for k in range(n_blocks):
+        part = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).toArrow()
+        phrases = Phrases(part.column("item_id").to_pylist(), part.column("text").combine_chunks())
+        blocks.append(items.sparkSession.sparkContext.broadcast(phrases))
+    return blocks
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where benchmark ``items`` (item_id, text) occur in ``docs`` (doc_id, text).
 
@@ -140,29 +146,33 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     byte ranges of the text to remove). Null and empty texts have no words.
     Items without words or without an id never occur; repeated ids count once.
     """
-    spark = docs.sparkSession
-    stated = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null and text is not null")
-    size = stated.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = -(-size // BLOCK_BYTES)
-    blocks = []
-    for k in range(n_blocks):
-        part = stated.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k).toArrow()
-        texts = part.column("text").combine_chunks()
-        blocks.append(spark.sparkContext.broadcast(Phrases(part.column("item_id").to_pylist(), texts)))
-    return docs.select("doc_id", "text").mapInArrow(_search(blocks), FOUND)
+    blocks = _blocks(items)
+    ids = pa.list_(pa.string())
+    ranges = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, n_words, n_hit, found, spans in _matches(blocks, batches):
+            rows = range(piece.num_rows)
+            lists = [pa.array([sorted(found.get(i, ())) for i in rows], ids), pa.array([spans.get(i, []) for i in rows], ranges)]
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(n_words), pa.array(n_hit), *lists], ["doc_id", "n_words", "n_hit", "items", "spans"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, FOUND)
 
 
-def is_contaminated():
-    return (F.col("n_hit") > 0) & (ONE_IN * F.col("n_hit") >= F.col("n_words"))
+def is_contaminated(n_hit, n_words):
+    """Whether covered words make up enough of a text; for columns and arrays alike."""
+    return (n_hit > 0) & (ONE_IN * n_hit >= n_words)
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, columns and texts unchanged.
+    """The rows of ``docs`` that aren't contaminated, unchanged; judged in one pass without a shuffle."""
+    blocks = _blocks(items)
 
-    Rows that share a doc_id go together if one of them is contaminated.
-    """
-    bad = find_items(docs, items).where(is_contaminated()).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, n_words, n_hit, _, _ in _matches(blocks, batches):
+            yield piece.filter(pa.array(~is_contaminated(n_hit, n_words)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +184,6 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        is_contaminated().alias("contaminated"),
+        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
         "spans",
     )
