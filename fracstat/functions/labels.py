@@ -51,12 +51,6 @@ def recode_sql(label_sql: str, mapping: dict[str, str] | None = None) -> str:
     return f"CASE {label_sql} {whens} ELSE {label_sql} END"
 
 
-def fluid_system_of(column: str, mapping: dict[str, str] | None = None) -> Column:
-    """Upper-cased, recoded fluid label of a column, built as one SQL
-    expression (one call into the JVM instead of one per branch)."""
-    return F.expr(recode_sql(f"upper(`{column}`)", mapping))
-
-
 def strip_edges(text: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")

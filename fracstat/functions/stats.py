@@ -54,18 +54,12 @@ def normal_p_of(column: str) -> Column:
     return F.expr(erfc_sql(f"abs(`{column}`) / {math.sqrt(2.0)!r}"))
 
 
-def normal_two_sided_p(z: Column) -> Column:
-    """Two-sided p-value of a standard normal statistic: erfc(|z| / sqrt 2)."""
-    return erfc(F.abs(z) / F.lit(math.sqrt(2.0)))
-
-
-def chi2_sf(stat: Column, df: Column, max_df: int = 64) -> Column:
+def chi2_sf(stat: Column, df: Column) -> Column:
     """Upper tail of the chi-square distribution for integer degrees of freedom.
 
     Uses the closed forms of the regularized upper gamma function for integer
     and half-integer shape: for even df, exp(-x/2) * sum_{j<df/2} (x/2)^j / j!;
-    for odd df, erfc(sqrt(x/2)) plus a finite series. ``df`` may be at most
-    ``max_df``.
+    for odd df, erfc(sqrt(x/2)) plus a finite series.
     """
     x = stat.cast("double")
     h = x / 2.0
@@ -94,7 +88,7 @@ def chi2_sf(stat: Column, df: Column, max_df: int = 64) -> Column:
     )["s"]
     odd = erfc(rt) + F.exp(-h) * odd_sum
     return (
-        F.when(x.isNull() | df.isNull() | (df < 1) | (df > max_df), F.lit(None).cast("double"))
+        F.when(x.isNull() | df.isNull() | (df < 1), F.lit(None).cast("double"))
         .when(x <= 0, F.lit(1.0))
         .when(df % 2 == 0, even)
         .otherwise(odd)

@@ -136,13 +136,15 @@ def win_counts(
     value_col: str,
     cohorts: Sequence[str],
     n_buckets: int = DEFAULT_BUCKETS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """U statistic for every ordered pair of different cohorts in each group.
 
+    ``groups``, when given, lists the groups that must appear even without samples.
     Returns ``by..., a, b, n_a, n_b, wins``; ``wins(a,b) + wins(b,a) = n_a n_b``.
     """
     pairs = [(a, b) for a in cohorts for b in cohorts if a != b]
-    tests = mann_whitney_pairs(samples, by, cohort_col, value_col, pairs, None, n_buckets)
+    tests = mann_whitney_pairs(samples, by, cohort_col, value_col, pairs, groups, n_buckets)
     return tests.select(*by, "a", "b", "n_a", "n_b", F.col("wins_a").alias("wins"))
 
 

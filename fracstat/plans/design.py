@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fracstat.functions.labels import SYSTEMS, recode_sql
+from fracstat.functions.labels import FLUID_RECODE, SYSTEMS, recode_sql
 
 SLOTS = (1, 2, 3, 4, 5)
 # Production ages (days) of the Prod<age>DayOil columns, in order.
@@ -176,8 +176,7 @@ def cohort_samples(design: DataFrame, value: str = "day545", strata: Column | No
 # ---- reference SQL (DuckDB dialect) over a view named well_records ---------
 # Used by the tests as an independent statement of each result.
 
-_RECODE_CASE = "CASE {x} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in __import__(
-    "fracstat.functions.labels", fromlist=["FLUID_RECODE"]).FLUID_RECODE.items()) + " ELSE {x} END"
+_RECODE_CASE = "CASE {x} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FLUID_RECODE.items()) + " ELSE {x} END"
 
 
 def _slot_sum_sql(system: str) -> str:

@@ -53,7 +53,8 @@ def pairwise_tests(records: DataFrame) -> DataFrame:
     """The three pair tests in 'ALL' and in every formation of the design rows."""
     design = design_table(records)
     samples = cohort_samples(design, "day545", formation_strata())
-    groups = design.select(F.explode(formation_strata()).alias("stratum")).distinct()
+    formations = design.select(F.col("formation").alias("stratum")).where("stratum IS NOT NULL")
+    groups = formations.unionByName(strata_frame(records.sparkSession, ["ALL"])).distinct()
     tests = mann_whitney_pairs(samples, ["stratum"], "cohort", "value", PAIRS, groups)
     return bonferroni(tests, ["stratum"], ALPHA, family_size=len(PAIRS)).select(*TEST_COLUMNS)
 
@@ -95,7 +96,7 @@ def pairwise_tests_by_age(records: DataFrame, ages=CURVE_AGES) -> DataFrame:
 def win_counts(records: DataFrame) -> DataFrame:
     """U statistics for every ordered pair of cohorts in the three strata."""
     samples = cohort_samples(design_table(records))
-    return _win_counts(samples, ["stratum"], "cohort", "value", SYSTEMS)
+    return _win_counts(samples, ["stratum"], "cohort", "value", SYSTEMS, groups=strata_frame(records.sparkSession))
 
 
 def kruskal_wallis_by_stratum(records: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def cohort_effect_sizes(records: DataFrame) -> DataFrame:
     ma = med.select("stratum", F.col("cohort").alias("a"), F.col("median").alias("median_a"))
     mb = med.select("stratum", F.col("cohort").alias("b"), F.col("median").alias("median_b"))
     out = null_safe_join(null_safe_join(tests, ma, ["stratum", "a"], "left"), mb, ["stratum", "b"], "left")
-    prod = (F.col("n_a") * F.col("n_b")).cast("double")
+    prod = F.col("n_a").cast("double") * F.col("n_b").cast("double")
     return out.select(
         "stratum", "a", "b", "n_a", "n_b",
         F.when(prod > 0, F.col("wins_a") / prod).alias("prob_superiority"),
@@ -234,7 +235,7 @@ opairs AS (SELECT x.c AS a, y.c AS b FROM (VALUES ('SLICKWATER'), ('GEL'), ('HYB
 pairs AS (SELECT a, b, 0 AS ord FROM opairs),
 pooled AS (SELECT x.stratum, p.a, p.b, x.cohort = p.a AS is_a, x.value FROM samples x
            JOIN opairs p ON x.cohort = p.a OR x.cohort = p.b),
-groups AS (SELECT DISTINCT stratum FROM samples),
+groups AS (SELECT * FROM {_STRATA_SQL}),
 {mann_whitney_sql('pooled', 'groups', 'pairs', 'stratum')}
 SELECT stratum, a, b, CAST(n_a AS BIGINT) AS n_a, CAST(n_b AS BIGINT) AS n_b, CAST(wins_a AS DOUBLE) AS wins
 FROM mw"""

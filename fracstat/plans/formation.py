@@ -91,8 +91,9 @@ def profile_from(curve: DataFrame, box: DataFrame) -> DataFrame:
     )
     out = null_safe_join(curve, box, ["formation"], "left")
     return out.select(
-        "formation", "day", "n_wells", "median_oil", "prop_n", "whisker_lo", "q1", "prop_median", "q3",
-        "whisker_hi", "n_outliers",
+        "formation", "day", "n_wells", "median_oil", F.coalesce("prop_n", F.lit(0).cast("long")).alias("prop_n"),
+        "whisker_lo", "q1", "prop_median", "q3", "whisker_hi",
+        F.coalesce("n_outliers", F.lit(0).cast("long")).alias("n_outliers"),
     )
 
 

@@ -30,30 +30,43 @@ def uniform(*cols: Column) -> Column:
     return (F.xxhash64(*cols).bitwiseAND(F.lit(_MASK))).cast("double") / float(1 << 53)
 
 
-def poisson(mean: Column, u1: Column, u2: Column, exact_below: int = 50) -> Column:
-    """A Poisson(mean) draw from two uniforms.
-
-    Below ``exact_below`` the distribution function is inverted exactly by a
-    fold over k = 0..mean + 10 sqrt(mean) + 10; above it the draw is the
-    rounded normal approximation (Box-Muller), clipped at 0.
+def log_factorial(k: Column) -> Column:
+    """ln(k!) of a non-negative integer column, by Stirling's series shifted up by 10."""
+    x = k.cast("double") + 11.0
+    series = (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
+    shifted = F.lit(1.0)
+    for i in range(1, 11):
+        shifted = shifted * (k.cast("double") + i)
+    return series - F.log(shifted)
+
+
+def poisson(mean: Column, u: Column) -> Column:
+    """A Poisson(mean) draw from one uniform, by the same inversion for every mean.
+
+    Probabilities are laid out from the most likely count outwards, by turns
+    above and below it, and the draw is the count in whose stretch ``u`` falls.
+    Neighbouring probabilities follow from each other, so nothing under- or
+    overflows; 12 standard deviations and 30 counts are looked at, beyond which
+    less than double precision is left.
     """
     m = mean.cast("double")
-    kmax = (m + F.sqrt(m) * 10 + 10).cast("int")
-    inv = F.aggregate(
-        F.sequence(F.lit(0), kmax),
-        F.struct(F.lit(0).alias("k"), F.exp(-m).alias("p"), F.exp(-m).alias("c")),
-        lambda acc, k: F.when(
-            acc["c"] < u1,
-            F.struct(
-                (k + 1).alias("k"),
-                (acc["p"] * m / (k + 1)).alias("p"),
-                (acc["c"] + acc["p"] * m / (k + 1)).alias("c"),
-            ),
-        ).otherwise(acc),
-    )["k"]
-    z = F.sqrt(F.log(F.greatest(u1, F.lit(1e-300))) * -2.0) * F.cos(F.lit(2 * math.pi) * u2)
-    approx = F.greatest(F.round(m + F.sqrt(m) * z), F.lit(0.0)).cast("long")
-    return F.when(m < exact_below, inv.cast("long")).otherwise(approx)
+    mode = F.floor(m)
+    top = F.exp(mode * F.log(m) - m - log_factorial(mode))
+    reach = F.ceil(F.sqrt(m) * 12 + 30).cast("int")
+
+    def step(acc: Column, i: Column) -> Column:
+        up = acc["up"] * m / (mode + i)
+        down = F.when(mode - i >= 0, acc["down"] * (mode - i + 1) / m).otherwise(0.0)
+        first = acc["c"] + up
+        both = first + down
+        k = F.when(first > u, mode + i).when(both > u, mode - i)
+        return F.when(acc["k"].isNotNull(), acc).otherwise(
+            F.struct(k.cast("long").alias("k"), up.alias("up"), down.alias("down"), both.alias("c"))
+        )
+
+    start = F.struct(F.when(top > u, mode).cast("long").alias("k"), top.alias("up"), top.alias("down"), top.alias("c"))
+    drawn = F.aggregate(F.sequence(F.lit(1), reach), start, step)["k"]
+    return F.when(m > 0, F.coalesce(drawn, mode)).otherwise(0).cast("long")
 
 
 def _identified_samples(records: DataFrame) -> DataFrame:
@@ -100,7 +113,7 @@ def bootstrap_median_difference(records: DataFrame, replicates: int = 200, seed:
     vc = _value_counts_checkpointed(records)
     reps = vc.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
     key = [F.col("stratum"), F.col("cohort"), F.col("value"), F.col("rep"), F.lit(seed)]
-    reps = reps.withColumn("w", poisson(F.col("cnt"), uniform(*key, F.lit(1)), uniform(*key, F.lit(2))))
+    reps = reps.withColumn("w", poisson(F.col("cnt"), uniform(*key)))
     rep_med = quantiles_wide(reps, "value", {"median": 0.5}, ["stratum", "cohort", "rep"], weight="w")
     obs = quantiles_wide(vc, "value", {"median": 0.5}, ["stratum", "cohort"], weight="cnt")
     pairs = F.broadcast(_pairs_frame(records.sparkSession))
