@@ -23,6 +23,12 @@ def _to_smallest_of_smaller(links: DataFrame) -> DataFrame:
     return moved.union(least)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only larger neighbours."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("n"), F.min("up").alias("m")).where("n > 1 OR (n = 1 AND m = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; component is its smallest node.
 
@@ -30,13 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     steps keep components as they are and flatten them into stars, in a number
     of turns that grows with the logarithm of their size.
     """
-    links = written(links.where("a <> b").distinct(), "components")
-    seen = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+    links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    while not _are_stars(links):
         links = _to_smallest_of_all(links).where("a <> b").distinct()
         links = written(_to_smallest_of_smaller(links).where("a <> b").distinct(), "components")
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -3,9 +3,9 @@
 A document is the set of its 5-word shingles; two documents are linked when
 their sets overlap by 75% or more (Jaccard). Steps:
 
-1. One pass over the texts gives each document a set digest, 160 MinHash
-   samples grouped into 40 bands, and an odd sketch: every sample flips one of
-   512 bits, so the XOR of two sketches has few bits for similar sets.
+1. One pass over the texts gives each document a set digest, 640 MinHash
+   samples, 40 bands of four of them each, and an odd sketch: every sample flips
+   one of 2048 bits, so the XOR of two sketches has few bits for similar sets.
 2. Documents with equal sets become one class, stood for by its smallest id.
 3. Classes that agree on a band meet in a bucket. Each is compared with the
    bucket's smallest member: first by sketch, then, if that is close enough, on
@@ -36,18 +36,17 @@ from fracstat.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 40, 4
-SKETCH_BITS = 512
-#: Most XOR bits of a pair worth confirming; 69 are expected at a similarity of 0.75, 182 at 0.
-SKETCH_MOST = 109
+SAMPLES, SKETCH_BITS = 640, 2048
+#: Most XOR bits of a pair worth confirming; 275 are expected at a similarity of 0.75, 363 at 0.65, 731 at 0.
+SKETCH_MOST = 363
 #: Distance (1 - similarity) that pairs beyond it have at least.
-SKETCH_DISTANCE = 0.35
+SKETCH_DISTANCE = 0.3
 #: Comparisons against one document that one task gets at a time.
 PER_LEADER = 512
 
 _rng = np.random.default_rng(5)
-_SAMPLES = BANDS * BAND_ROWS
-_XOR = _rng.integers(0, 1 << 32, (_SAMPLES, 1), dtype=np.uint32)
-_ODD = _rng.integers(0, 1 << 31, (_SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_XOR = _rng.integers(0, 1 << 32, (SAMPLES, 1), dtype=np.uint32)
+_ODD = _rng.integers(0, 1 << 31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACE = _rng.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
@@ -72,27 +71,27 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _samples(shingles: np.ndarray) -> np.ndarray:
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(_SAMPLES, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 2048):
-        np.minimum(least, ((short[i : i + 2048] ^ _XOR) * _ODD).min(axis=1), out=least)
+    least = np.full(SAMPLES, 0xFFFFFFFF, np.uint32)
+    for i in range(0, len(short), 256):
+        np.minimum(least, ((short[i : i + 256] ^ _XOR) * _ODD).min(axis=1), out=least)
     return least
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band = np.arange(BANDS, dtype=np.uint64)
-    sample = np.arange(_SAMPLES, dtype=np.uint64) << np.uint64(32)
+    sample = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
     place = _rng_places()
     for batch in batches:
         for piece in pieces(batch, "text"):
             n = piece.num_rows
             sizes, digests = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
-            least = np.zeros((n, _SAMPLES), np.uint32)
+            least = np.zeros((n, SAMPLES), np.uint32)
             for i, shingles in enumerate(shingle_sets(piece.column("text"))):
                 sizes[i] = len(shingles)
                 if len(shingles):
                     digests[i] = shingles.sum(), np.bitwise_xor.reduce(shingles * np.uint64(0x9E3779B97F4A7C15))
                     least[i] = _samples(shingles)
-            keys = (least.reshape(n, BANDS, BAND_ROWS).astype(np.uint64) * place).sum(axis=2, dtype=np.uint64)
+            keys = (least[:, : BANDS * BAND_ROWS].reshape(n, BANDS, BAND_ROWS).astype(np.uint64) * place).sum(axis=2, dtype=np.uint64)
             keys = mixed(keys + band * np.uint64(0xC2B2AE3D27D4EB4F))
             bits = mixed(least.astype(np.uint64) | sample) % np.uint64(SKETCH_BITS)
             flips = np.bincount((bits + np.arange(n, dtype=np.uint64)[:, None] * np.uint64(SKETCH_BITS)).ravel().astype(np.int64), minlength=n * SKETCH_BITS)
