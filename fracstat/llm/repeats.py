@@ -44,7 +44,7 @@ from fracstat.sources.tables import read_table
 LENGTH, GRAM = 50, 16
 CHUNK_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 24
-MERGE_BYTES, SHARDS = 1 << 22, 4
+MERGE_BYTES, SHARDS = 1 << 19, 2
 PIECE_WINDOWS = 32
 
 CHUNK = "chunk long, doc_ids binary, bounds binary, text binary, size int"
@@ -220,44 +220,46 @@ def _send_pieces(buckets: int) -> Callable:
 def merged_order(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Merge the Burrows-Wheeler transforms of several texts.
 
-    Each text holds strings of numbers from 1 to 256, closed by 0. Returns the
+    Each text holds strings of numbers from 1 to 255, closed by 0. Returns the
     positions of all suffixes (texts end to end) sorted by their first ``depth``
-    numbers up to a 0, and the number of the interval of equal ones each is in.
+    numbers (an even count), and the number of the interval of equal ones each
+    is in. Suffixes that a 0 cuts shorter come in no particular order.
     """
-    before, follow, positions, closed, offset = [], [], [], [], 0
+    before, earlier, positions, offset = [], [], [], 0
     for text in shards:
         order = suffix_order(text)
-        last = text[order - 1]
-        # The suffix that starts one earlier: the transform's rows, stably sorted by number.
-        earlier = np.empty(len(text), np.int64)
-        earlier[np.argsort(last, kind="stable")] = np.arange(len(text))
-        before.append(last)
-        follow.append(earlier + offset)
+        rank = np.empty(len(text), np.int32)
+        rank[order] = np.arange(len(text), dtype=np.int32)
+        before.append(text[order - 1].astype(np.uint16))
+        earlier.append(rank[order - 1] + np.int32(offset))
         positions.append(order + offset)
-        closed.append(np.arange(offset, offset + int((text == 0).sum())))
         offset += len(text)
-    before, follow, closed = np.concatenate(before).astype(np.uint16), np.concatenate(follow), np.concatenate(closed)
-    rows, block = np.arange(offset), np.zeros(offset, np.int64)
-    for _ in range(depth):
-        number = before[rows]
+    before, earlier = np.concatenate(before), np.concatenate(earlier)
+    # A turn refines the interleaving by two characters, read from the transform's two last steps.
+    pair, earlier = before[earlier] * np.uint16(256) + before, earlier[earlier]
+    rows, block = np.arange(offset, dtype=np.int32), np.zeros(offset, np.int32)
+    new = np.ones(offset, bool)
+    for _ in range(depth // 2):
+        number = pair[rows]
         order = np.argsort(number, kind="stable")
-        number, block, rows = number[order], block[order], follow[rows[order]]
-        new = np.ones(offset, bool)
-        new[1:] = (number[1:] != number[:-1]) | (block[1:] != block[:-1])
-        new[1 : len(closed)] = False
-        rows[: len(closed)] = closed
-        block = np.cumsum(new)
+        number, block, rows = number[order], block[order], earlier[rows[order]]
+        np.not_equal(number[1:], number[:-1], out=new[1:])
+        new[1:] |= block[1:] != block[:-1]
+        block = np.cumsum(new, dtype=np.int32)
     return np.concatenate(positions)[rows], block
 
 
 def first_holders(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each 50-byte window of some pieces, the smallest of ``docs`` whose piece holds it."""
     shards = []
+    # UTF-8 uses fewer than 255 different bytes, so that two numbers fit into 16 bits.
+    used = np.bincount(text, minlength=256) > 0
+    number = np.cumsum(used)
     cuts = np.searchsorted(np.cumsum(size), np.linspace(0, size.sum(), SHARDS + 1)[1:-1])
     for part in np.split(np.arange(len(size)), np.unique(cuts)):
         if len(part):
             first = size[: part[0]].sum()
-            stretch = text[first : first + size[part].sum()].astype(np.int64) + 1
+            stretch = number[text[first : first + size[part].sum()]]
             shards.append(np.insert(stretch, np.cumsum(size[part]), 0))
     position, block = merged_order(shards)
     owner = np.repeat(np.arange(len(size)), size + 1)
