@@ -18,6 +18,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,12 @@ class PieceEncoder:
         self.ids = np.concatenate((self.ids, ids))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """A worker's encoder; what it has learned serves the worker's next tasks too."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _shard(part: int, number: int, first_token: int, docs: list, ends: list, ids: list, n_bits: int) -> pa.RecordBatch:
     """One shard's record."""
     values = np.concatenate(ids)
@@ -157,7 +164,7 @@ _SHARD_ARROW = pa.schema(
 
 def _write_shards(tokenizer_json: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         n_bits = max(1, int(max(encoder.n_ids - 1, end_id)).bit_length())
         part, number, first, held = TaskContext.get().partitionId(), 0, 0, 0
         docs, ends, ids = [], [], []
