@@ -284,6 +284,10 @@ def export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- current tables and streams --------------------------------------------
 
+# A stream's backlog is taken in batches of so many files.
+FILES_PER_BATCH = 256
+
+
 def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Stable state folder of a job over one source folder: a restart over the
     same source resumes; another source never mixes with it."""
@@ -294,50 +298,30 @@ def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def well_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into the current well table (latest record per API).
-
-    The table is partitioned by an API hash bucket; re-running with the same
-    or an older export changes nothing.
-    """
-    from fracstat.sources.tables import WELL_RECORDS_SCHEMA
-    from fracstat.streaming.state import bucket_of, merge_latest, read_or_empty
-
-    state = _state_dir(spark, "well_record_upsert", data_dir)
-    rec = well_records(spark, data_dir).where(F.col("API").isNotNull())
-    import uuid
-
-    merge_latest(rec, f"{state}/current", f"{state}/staging/{uuid.uuid4().hex}", ["API"], "ExportedAt",
-                 WELL_RECORDS_SCHEMA, "bucket", bucket_of(["API"], 64))
-    full = read_or_empty(spark, f"{state}/current", WELL_RECORDS_SCHEMA)
-    return full.select(*WELL_RECORDS_SCHEMA.names)
+    """Write a new version of the current well table (latest record per API)."""
+    current = QA.well_record_upsert(well_records(spark, data_dir))
+    return write_and_read(current, job_dir(spark, "well_record_upsert", fresh=True))
 
 
 def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply production corrections into the corrected production table
-    (latest line per API, month and lease line), partitioned by month."""
-    from fracstat.sources.tables import PRODUCTION_MONTHLY_SCHEMA
-    from fracstat.streaming.state import merge_latest, read_or_empty
-    import uuid
-
-    state = _state_dir(spark, "monthly_report_upsert", data_dir)
-    lines = production_monthly(spark, data_dir)
-    merge_latest(lines, f"{state}/current", f"{state}/staging/{uuid.uuid4().hex}", PR.LINE_KEY, "ReportedAt",
-                 PRODUCTION_MONTHLY_SCHEMA, "ReportMonth")
-    return read_or_empty(spark, f"{state}/current", PRODUCTION_MONTHLY_SCHEMA).select(*PRODUCTION_MONTHLY_SCHEMA.names)
+    """Write a new version of the corrected production table (latest line per
+    API, month and lease line)."""
+    current = PR.monthly_report_upsert(production_monthly(spark, data_dir))
+    return write_and_read(current, job_dir(spark, "monthly_report_upsert", fresh=True))
 
 
 def stream_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.streaming import production as SP
 
     state = _state_dir(spark, "stream_monthly_upsert", data_dir)
-    return SP.stream_monthly_upsert(spark, SP.production_source(spark, data_dir), state)
+    return SP.stream_monthly_upsert(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_cumulative_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.streaming import production as SP
 
     state = _state_dir(spark, "stream_cumulative_oil", data_dir)
-    return SP.stream_cumulative_oil(spark, SP.production_source(spark, data_dir), state)
+    return SP.stream_cumulative_oil(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_formation_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +329,7 @@ def stream_formation_month_totals(spark: SparkSession, data_dir: str) -> DataFra
 
     state = _state_dir(spark, "stream_formation_month_totals", data_dir)
     return SP.stream_formation_month_totals(
-        spark, SP.production_source(spark, data_dir), well_records(spark, data_dir), state
+        spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), well_records(spark, data_dir), state
     )
 
 
@@ -353,14 +337,14 @@ def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.streaming import production as SP
 
     state = _state_dir(spark, "stream_late_report_alerts", data_dir)
-    return SP.stream_late_report_alerts(spark, SP.production_source(spark, data_dir), state)
+    return SP.stream_late_report_alerts(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.streaming import exports as SE
 
     state = _state_dir(spark, "stream_export_ingest", data_dir)
-    good, _bad = SE.stream_export_ingest(spark, SE.export_source(spark, data_dir), state)
+    good, _bad = SE.stream_export_ingest(spark, SE.export_source(spark, data_dir, FILES_PER_BATCH), state)
     return good
 
 
@@ -368,7 +352,7 @@ def incremental_design_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from fracstat.streaming import design as SD
 
     state = _state_dir(spark, "incremental_design_refresh", data_dir)
-    return SD.refresh_design(spark, SD.records_source(spark, data_dir), state)
+    return SD.refresh_design(spark, SD.records_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 # ---- approximations, models and resampling ---------------------------------

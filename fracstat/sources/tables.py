@@ -117,8 +117,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     files landing there later are picked up).
     """
     path = table_path(data_dir, name)
-    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    single = location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
     if single:
         return read_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files)
     return read_stream(spark, path, SCHEMAS[name], "*.parquet", max_files)

@@ -1,23 +1,12 @@
 """Incremental maintenance of the design table as well-record exports arrive.
 
-The design table is a join of two inputs with different semantics: the fluid
-side is a *set* (cleaned rows de-duplicated over the whole history) and the
-production side is a *bag* (every Colorado record, repeats kept). Both are
-kept as state tables partitioned by a hash bucket of the API, and so is the
-design table. For each batch of records:
-
-1. the batch's production rows are written to partition (bucket, batch id) of
-   the production state -- a replayed batch rewrites its own partitions, so
-   nothing is counted twice;
-2. the fluid set of each touched bucket becomes distinct(old set + batch's
-   cleaned rows);
-3. the design rows of each touched bucket are recomputed from that bucket's
-   fluid set and production bag, and replace the bucket.
-
-Every step touches only the buckets of the batch's APIs. Records with a null
-API never reach the design table and are not kept. After all batches the
-table equals the design table computed over all records at once, row for row
-with multiplicities, in any batch order.
+The design table joins two inputs with different semantics: the fluid side is a
+*set* (cleaned rows, each once over the whole history) and the production side
+is a *bag* (every Colorado record, repeats kept). Each batch of records adds its
+cleaned fluid rows and its production rows to the state, in folders of its own;
+a replayed batch replaces these, so nothing is counted twice. Reading the table
+takes the fluid rows' distinct set and joins the production rows to it. Records
+with a null API never reach the design table and are not kept.
 """
 
 from __future__ import annotations
@@ -29,86 +18,40 @@ from pyspark.sql import types as T
 from fracstat.functions.labels import SYSTEMS
 from fracstat.plans import design as D
 from fracstat.sources.tables import WELL_RECORDS, table_stream
-from fracstat.streaming.state import bucket_of, overwrite_partitions, read_or_empty, run_available
-
-BUCKETS = 64
+from fracstat.streaming.state import read_batches, run_available, write_batch
 
 FLUID_SCHEMA = T.StructType(
     [T.StructField("api", T.LongType()), T.StructField("State", T.StringType()), T.StructField("TotalCleanVol", T.LongType())]
     + [T.StructField(f"fluid_type{i}", T.StringType()) for i in D.SLOTS]
     + [T.StructField(f"FluidVol{i}", T.LongType()) for i in D.SLOTS]
-    + [T.StructField("bucket", T.IntegerType())]
 )
 PROD_SCHEMA = T.StructType(
-    [
-        T.StructField("api", T.LongType()),
-        T.StructField("formation", T.StringType()),
-        T.StructField("day545", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-        T.StructField("batch", T.LongType()),
-    ]
-)
-DESIGN_SCHEMA = T.StructType(
-    [T.StructField("api", T.LongType())]
-    + [T.StructField(f"{s.lower()}_collect", T.LongType()) for s in SYSTEMS]
-    + [
-        T.StructField("formation", T.StringType()),
-        T.StructField("day545", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
+    [T.StructField("api", T.LongType()), T.StructField("formation", T.StringType()), T.StructField("day545", T.LongType())]
 )
 
 
-def _fluid_totals(fluid: DataFrame) -> DataFrame:
-    types = [F.col(f"fluid_type{i}") for i in D.SLOTS]
-    vols = [F.col(f"FluidVol{i}") for i in D.SLOTS]
-    return fluid.select(
-        "api", "bucket", *[D.slot_system_total(s, types, vols).alias(f"{s.lower()}_collect") for s in SYSTEMS]
-    )
-
-
 def refresh_batch(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    spark = batch.sparkSession
+    """Add a batch of well records to the state."""
     keyed = batch.where(F.col("API").isNotNull())
-    d_fluid = D.cleaned_fluid_records(keyed).withColumn("bucket", bucket_of(["api"], BUCKETS))
-    d_prod = D.production_side(keyed, {"day545": D.prod_col(545)}).where(F.col("day545").isNotNull())
-    d_prod = d_prod.withColumn("bucket", bucket_of(["api"], BUCKETS)).withColumn("batch", F.lit(batch_id).cast("long"))
-    d_fluid = d_fluid.persist()
-    d_prod = d_prod.persist()
-    touched = d_fluid.select("bucket").unionByName(d_prod.select("bucket")).distinct()
-
-    # 1. production bag: this batch's own partitions
-    overwrite_partitions(d_prod.select(*PROD_SCHEMA.names), f"{state_dir}/production", ["bucket", "batch"])
-
-    # 2. fluid set of touched buckets
-    fluid_path = f"{state_dir}/fluid"
-    old = read_or_empty(spark, fluid_path, FLUID_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-    new_set = old.select(*FLUID_SCHEMA.names).unionByName(d_fluid.select(*FLUID_SCHEMA.names)).distinct()
-    staging = f"{state_dir}/staging/{batch_id}"
-    new_set.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/fluid")
-    overwrite_partitions(spark.read.schema(FLUID_SCHEMA).parquet(f"{staging}/fluid"), fluid_path, ["bucket"])
-
-    # 3. design rows of touched buckets
-    fluid = read_or_empty(spark, fluid_path, FLUID_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-    prod = read_or_empty(spark, f"{state_dir}/production", PROD_SCHEMA).join(F.broadcast(touched), "bucket", "left_semi")
-    design = _fluid_totals(fluid).join(prod.drop("batch"), ["api", "bucket"])
-    design.select(*DESIGN_SCHEMA.names).write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/design")
-    overwrite_partitions(
-        spark.read.schema(DESIGN_SCHEMA).parquet(f"{staging}/design"), f"{state_dir}/design", ["bucket"]
-    )
-    d_fluid.unpersist()
-    d_prod.unpersist()
+    production = D.production_side(keyed, {"day545": D.prod_col(545)}).where(F.col("day545").isNotNull())
+    write_batch(D.cleaned_fluid_records(keyed).select(*FLUID_SCHEMA.names), f"{state_dir}/fluid", batch_id)
+    write_batch(production.select(*PROD_SCHEMA.names), f"{state_dir}/production", batch_id)
+
+
+def current_design(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The design table over all records received."""
+    fluid = read_batches(spark, f"{state_dir}/fluid", FLUID_SCHEMA).distinct()
+    types = [f"fluid_type{i}" for i in D.SLOTS]
+    vols = [f"FluidVol{i}" for i in D.SLOTS]
+    totals = [D.slot_system_total_sql(s, types, vols).alias(f"{s.lower()}_collect") for s in SYSTEMS]
+    design = fluid.select("api", *totals).join(read_batches(spark, f"{state_dir}/production", PROD_SCHEMA), "api")
+    return design.select("api", *[f"{s.lower()}_collect" for s in SYSTEMS], "formation", "day545")
 
 
 def refresh_design(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Apply every available batch of well records; return the current design table."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, state_dir, batch_id)
-
-    run_available(source, process, f"{state_dir}/checkpoint")
-    design = read_or_empty(spark, f"{state_dir}/design", DESIGN_SCHEMA)
-    return design.select("api", *[f"{s.lower()}_collect" for s in SYSTEMS], "formation", "day545")
+    run_available(source, lambda batch, batch_id: refresh_batch(batch, state_dir, batch_id), f"{state_dir}/checkpoint")
+    return current_design(spark, state_dir)
 
 
 def records_source(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

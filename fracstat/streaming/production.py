@@ -1,21 +1,12 @@
 """Streaming production reports: corrections, late lines, running totals.
 
-Report lines arrive as Parquet files in a folder. Each micro-batch is merged
-into state tables in the shared folder (see :mod:`fracstat.streaming.state`):
-
-* ``lines``  -- the corrected production table: latest line per (API, month,
-  lease line), partitioned by ReportMonth. Late lines and corrections land in
-  their own month's partition; a correction older than the stored line loses.
-* ``well_months`` and ``totals`` -- per well-month volumes and per-well
-  running totals, partitioned by an API hash bucket; a batch recomputes its
-  well-months from its own months' corrected lines, then the totals of its
-  wells from their buckets.
-* ``formation_month`` -- basin totals per formation and month, partitioned by
-  month; only months touched by the batch are recomputed, from that month's
-  corrected lines.
-* ``alerts`` -- late lines, appended through Spark's exactly-once file sink.
-
-No month is ever closed: a line for any month updates it whenever it arrives.
+Report lines arrive as Parquet files in a folder. Each micro-batch appends its
+lines to the job's state (see :mod:`fracstat.streaming.state`), each line once
+and only the latest of those that correct each other within the batch. The
+corrected table, running totals and basin totals are derived when they are
+read, from the latest line of each well, month and lease line. No month is ever
+closed: a line for any month counts whenever it arrives. Wells' formations are
+joined when reading too, so a changed well table shows in all months.
 """
 
 from __future__ import annotations
@@ -26,186 +17,50 @@ from pyspark.sql import types as T
 
 from fracstat.plans import production as PR
 from fracstat.sources.tables import PRODUCTION_MONTHLY, PRODUCTION_MONTHLY_SCHEMA, table_stream
-from fracstat.streaming.state import (
-    bucket_of,
-    merge_latest,
-    overwrite_partitions,
-    read_or_empty,
-    run_available,
-)
-
-TOTAL_BUCKETS = 64
+from fracstat.streaming.state import read_batches, read_or_empty, run_available, write_batch
 
-TOTALS_SCHEMA = T.StructType(
+ALERTS_SCHEMA = T.StructType(
     [
         T.StructField("api", T.LongType()),
-        T.StructField("months", T.LongType()),
-        T.StructField("last_month", T.DateType()),
-        T.StructField("oil_bbl", T.LongType()),
-        T.StructField("gas_mcf", T.LongType()),
-        T.StructField("water_bbl", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-FORMATION_MONTH_SCHEMA = T.StructType(
-    [
-        T.StructField("formation", T.StringType()),
-        T.StructField("n_wells", T.LongType()),
-        T.StructField("oil_bbl", T.LongType()),
-        T.StructField("gas_mcf", T.LongType()),
-        T.StructField("water_bbl", T.LongType()),
         T.StructField("report_month", T.DateType()),
+        T.StructField("lease_line", T.LongType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("days_late", T.IntegerType()),
     ]
 )
 
 
-def merge_lines(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Upsert a batch of report lines into the corrected production table."""
-    merge_latest(
-        batch,
-        f"{state_dir}/lines",
-        f"{state_dir}/staging/lines/{batch_id}",
-        PR.LINE_KEY,
-        "ReportedAt",
-        PRODUCTION_MONTHLY_SCHEMA,
-        "ReportMonth",
-    )
-
-
-def corrected_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_or_empty(spark, f"{state_dir}/lines", PRODUCTION_MONTHLY_SCHEMA).select(
-        *PRODUCTION_MONTHLY_SCHEMA.names
-    )
+def append_lines(batch: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Add a batch of report lines to the state."""
+    write_batch(PR.monthly_report_upsert(batch), f"{state_dir}/lines", batch_id)
 
 
-def _well_month(lines: DataFrame) -> DataFrame:
-    """Per (API, month) sums of already-corrected lines."""
-    return lines.groupBy(F.col("API").alias("api"), F.col("ReportMonth").alias("report_month")).agg(
-        F.sum("OilBbl").alias("oil_bbl"), F.sum("GasMcf").alias("gas_mcf"), F.sum("WaterBbl").alias("water_bbl")
-    )
-
-
-WELL_MONTH_SCHEMA = T.StructType(
-    [
-        T.StructField("api", T.LongType()),
-        T.StructField("report_month", T.DateType()),
-        T.StructField("oil_bbl", T.LongType()),
-        T.StructField("gas_mcf", T.LongType()),
-        T.StructField("water_bbl", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-
-
-def refresh_totals(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Recompute the well-months and running totals touched by ``batch``.
-
-    Reads only the corrected lines of the batch's months (static partition
-    pruning: the month list is bounded by the time span) and the state
-    buckets of the batch's wells -- never the whole history.
-    """
-    spark = batch.sparkSession
-    months = [r[0] for r in batch.select("ReportMonth").distinct().collect()]
-    keys = batch.select(F.col("API").alias("api"), F.col("ReportMonth").alias("report_month")).distinct()
-    keys = keys.withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
-    buckets = keys.select("bucket").distinct()
-    lines = corrected_lines(spark, state_dir).where(F.col("ReportMonth").isin(months))
-    fresh_wm = _well_month(lines).join(keys, ["api", "report_month"], "left_semi")
-    fresh_wm = fresh_wm.withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
-    staging = f"{state_dir}/staging/{batch_id}"
-
-    wm_path = f"{state_dir}/well_months"
-    old_wm = read_or_empty(spark, wm_path, WELL_MONTH_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
-    new_wm = old_wm.join(keys.select("api", "report_month"), ["api", "report_month"], "left_anti")
-    new_wm = new_wm.select(*WELL_MONTH_SCHEMA.names).unionByName(fresh_wm.select(*WELL_MONTH_SCHEMA.names))
-    new_wm.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/well_months")
-    overwrite_partitions(spark.read.schema(WELL_MONTH_SCHEMA).parquet(f"{staging}/well_months"), wm_path, ["bucket"])
-
-    apis = keys.select("api").distinct()
-    wm = read_or_empty(spark, wm_path, WELL_MONTH_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
-    fresh = wm.join(apis, "api", "left_semi").groupBy("api").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.max("report_month").alias("last_month"),
-        F.coalesce(F.sum("oil_bbl"), F.lit(0)).cast("long").alias("oil_bbl"),
-        F.coalesce(F.sum("gas_mcf"), F.lit(0)).cast("long").alias("gas_mcf"),
-        F.coalesce(F.sum("water_bbl"), F.lit(0)).cast("long").alias("water_bbl"),
-    ).withColumn("bucket", bucket_of(["api"], TOTAL_BUCKETS))
-    path = f"{state_dir}/totals"
-    current = read_or_empty(spark, path, TOTALS_SCHEMA).join(F.broadcast(buckets), "bucket", "left_semi")
-    kept = current.join(apis, "api", "left_anti")
-    kept.unionByName(fresh.select(*TOTALS_SCHEMA.names)).write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{staging}/totals"
-    )
-    overwrite_partitions(spark.read.schema(TOTALS_SCHEMA).parquet(f"{staging}/totals"), path, ["bucket"])
-
-
-def refresh_formation_months(batch: DataFrame, formations: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Recompute basin totals of the months in ``batch`` from their corrected lines."""
-    spark = batch.sparkSession
-    months = batch.select("ReportMonth").distinct()
-    lines = corrected_lines(spark, state_dir).join(F.broadcast(months), "ReportMonth", "left_semi")
-    wm = _well_month(lines).join(formations, "api", "left")
-    wm = wm.withColumn("formation", F.coalesce(F.col("formation"), F.lit("UNKNOWN")))
-    totals = wm.groupBy("formation", "report_month").agg(
-        F.count_distinct("api").cast("long").alias("n_wells"),
-        F.coalesce(F.sum("oil_bbl"), F.lit(0)).cast("long").alias("oil_bbl"),
-        F.coalesce(F.sum("gas_mcf"), F.lit(0)).cast("long").alias("gas_mcf"),
-        F.coalesce(F.sum("water_bbl"), F.lit(0)).cast("long").alias("water_bbl"),
-    )
-    staging = f"{state_dir}/staging/formation_month/{batch_id}"
-    totals.select(*FORMATION_MONTH_SCHEMA.names).write.mode("overwrite").partitionBy("report_month").parquet(staging)
-    overwrite_partitions(
-        spark.read.schema(FORMATION_MONTH_SCHEMA).parquet(staging), f"{state_dir}/formation_month", ["report_month"]
-    )
+def received_lines(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
+    """Take in all lines that have arrived and return every line kept so far."""
+    run_available(source, lambda batch, batch_id: append_lines(batch, state_dir, batch_id), f"{state_dir}/checkpoint")
+    return read_batches(spark, f"{state_dir}/lines", PRODUCTION_MONTHLY_SCHEMA)
 
 
 def stream_monthly_upsert(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Keep the corrected production table current as lines stream in."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        merge_lines(batch, state_dir, batch_id)
-
-    run_available(source, process, f"{state_dir}/checkpoint/upsert")
-    return corrected_lines(spark, state_dir)
+    return PR.monthly_report_upsert(received_lines(spark, source, state_dir))
 
 
 def stream_cumulative_oil(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Running cumulative oil, gas and water per well; corrections replace the
     earlier line's contribution, duplicates count once, late lines count."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merge_lines(batch, state_dir, batch_id)
-        refresh_totals(batch, state_dir, batch_id)
-        batch.unpersist()
-
-    run_available(source, process, f"{state_dir}/checkpoint/cumulative")
-    return read_or_empty(spark, f"{state_dir}/totals", TOTALS_SCHEMA).select(
-        "api", "months", "last_month", "oil_bbl", "gas_mcf", "water_bbl"
+    months = PR.well_month_volumes(received_lines(spark, source, state_dir))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    return months.groupBy("api").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.max("report_month").alias("last_month"),
+        *[total(c) for c in ("oil_bbl", "gas_mcf", "water_bbl")],
     )
 
 
-def stream_formation_month_totals(
-    spark: SparkSession, source: DataFrame, records: DataFrame, state_dir: str
-) -> DataFrame:
-    """Live basin production by formation and month.
-
-    Each line joins the well's latest formation from the current well table
-    (one row per well, built once per run; a table of wells, not of lines).
-    """
-    formations = PR.latest_formation(records).persist()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        merge_lines(batch, state_dir, batch_id)
-        refresh_formation_months(batch, formations, state_dir, batch_id)
-        batch.unpersist()
-
-    run_available(source, process, f"{state_dir}/checkpoint/formation_month")
-    formations.unpersist()
-    out = read_or_empty(spark, f"{state_dir}/formation_month", FORMATION_MONTH_SCHEMA)
-    return out.select("formation", "report_month", "n_wells", "oil_bbl", "gas_mcf", "water_bbl")
+def stream_formation_month_totals(spark: SparkSession, source: DataFrame, records: DataFrame, state_dir: str) -> DataFrame:
+    """Live basin production by formation and month, with each well's latest formation in ``records``."""
+    return PR.monthly_production_by_formation(received_lines(spark, source, state_dir), records)
 
 
 def stream_late_report_alerts(spark: SparkSession, source: DataFrame, state_dir: str, threshold_days: int = 180) -> DataFrame:
@@ -223,7 +78,7 @@ def stream_late_report_alerts(spark: SparkSession, source: DataFrame, state_dir:
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{state_dir}/alerts")
+    return read_or_empty(spark, f"{state_dir}/alerts", ALERTS_SCHEMA)
 
 
 def production_source(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

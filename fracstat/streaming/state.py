@@ -1,12 +1,10 @@
-"""Keeping result tables current with batches of new rows, without a table format.
+"""State of streaming jobs: one folder of rows per micro-batch, never rewritten.
 
-State lives in plain Parquet tables in the shared folder, partitioned by a
-column that batches touch selectively (a report month, or a hash bucket of a
-key). A batch is merged by recomputing only the partitions it touches and
-replacing exactly those with a dynamic partition overwrite. Each merge is a
-keep-the-latest merge (:func:`fracstat.operators.latest.latest`), which is
-idempotent, so a micro-batch replayed after a failure -- even one that failed
-half-way through its overwrite -- leaves the same table.
+A batch writes its rows to ``<table>/batch=<id>`` and touches nothing else. A
+batch that was stopped half-way is replayed by Spark with the same id and rows
+and replaces its own folder, so rows are neither lost nor counted twice. What
+is current is decided when the table is read: the latest row of each key wins,
+whatever the order in which batches arrived.
 
 Structured Streaming's checkpoint records which input files each micro-batch
 read, so a restarted query resumes after the last committed batch.
@@ -14,14 +12,11 @@ read, so a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-
-from fracstat.operators.latest import latest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -32,80 +27,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of a key, in [0, buckets)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
+def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Write a batch's rows to its own folder; a replay replaces just that."""
+    rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-def merge_latest(
-    batch: DataFrame,
-    path: str,
-    staging: str,
-    keys: Sequence[str],
-    ts: str,
-    schema: T.StructType,
-    partition_col: str,
-    partition_expr: Column | None = None,
-) -> None:
-    """Merge ``batch`` into the partitioned table at ``path``, keeping each
-    key's latest rows.
 
-    ``schema`` lists the table's data columns; ``partition_col`` is one of
-    them, or a derived column computed by ``partition_expr`` (for instance a
-    hash bucket of the key). The keys must determine the partition, so a key
-    never spans partitions. Touched partitions are selected with a semi-join
-    on the batch's distinct partition values -- at most one row per
-    partition, so broadcasting them is bounded -- and recomputed into
-    ``staging`` before being swapped in (Spark cannot overwrite a path it is
-    reading).
-    """
-    spark = batch.sparkSession
-    cols = [f.name for f in schema.fields]
-    new = batch.select(*cols)
-    fields = list(schema.fields)
-    if partition_expr is not None:
-        new = new.withColumn(partition_col, partition_expr)
-        fields.append(T.StructField(partition_col, new.schema[partition_col].dataType))
-    full_schema = T.StructType(fields)
-    if new.isEmpty():
-        return
-    parts = new.select(partition_col).distinct()
-    try:
-        existing = spark.read.schema(full_schema).parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is None:
-        # first load: nothing to merge with, so no staging copy is needed
-        order = [partition_col] + [k for k in keys if k != partition_col]
-        first = latest(new.select(*full_schema.names).repartitionByRange(*order), keys, ts)
-        first.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    current = existing.join(F.broadcast(parts), partition_col, "left_semi")
-    # Range-partition on (partition column, keys): the keep-latest window and
-    # de-duplication reuse this exchange (its ordering is on key columns),
-    # and each task holds a contiguous run of table partitions, so the
-    # partitioned write opens a few files per task instead of one per
-    # partition. Ranges are sampled, so hot partitions split across tasks.
-    both = current.unionByName(new.select(*full_schema.names))
-    order = [partition_col] + [k for k in keys if k != partition_col]
-    merged = latest(both.repartitionByRange(*order), keys, ts)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    overwrite_partitions(spark.read.schema(full_schema).parquet(staging), path, [partition_col])
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches."""
+    return read_or_empty(spark, table, schema).select(*schema.names)
 
 
-def run_available(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str
-) -> None:
+def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop.
 
     ``process(batch_df, batch_id)`` must be idempotent per batch id: after a

@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fracstat.plans import design as D
@@ -100,6 +102,52 @@ def test_incremental_design_refresh_equals_batch(spark, sf0001, scratch):
     assert _rows(SD.refresh_design(spark, read_stream(spark, src, WELL_RECORDS_SCHEMA), state)) == _rows(expected)
 
 
+def test_batch_stopped_between_two_writes_is_replayed_whole(spark, sf0001, scratch, monkeypatch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    os.makedirs(src)
+    for i, part in enumerate(_split(pq.read_table(f"{sf0001}/well_records.parquet"), 2, [("ExportedAt", "ascending")])):
+        pq.write_table(part, f"{src}/records_{i}.parquet")
+
+    def stream():
+        return read_stream(spark, src, WELL_RECORDS_SCHEMA, max_files=1)
+
+    write, calls = SD.write_batch, []
+
+    def stops_at_the_fourth(rows, table, batch_id):
+        calls.append(table)
+        if len(calls) == 4:
+            raise RuntimeError("stopped")
+        write(rows, table, batch_id)
+
+    monkeypatch.setattr(SD, "write_batch", stops_at_the_fourth)
+    with pytest.raises(StreamingQueryException):
+        SD.refresh_design(spark, stream(), state)
+    monkeypatch.setattr(SD, "write_batch", write)
+    expected = D.design_table(spark.read.parquet(f"{sf0001}/well_records.parquet"))
+    assert _rows(SD.refresh_design(spark, stream(), state)) == _rows(expected)
+
+
+def test_formation_totals_follow_the_well_table(spark, sf0001, scratch):
+    src, state = f"{scratch}/in", f"{scratch}/state"
+    os.makedirs(src)
+    parts = _split(pq.read_table(f"{sf0001}/production_monthly.parquet"), 2, [("ReportedAt", "ascending")])
+    records = spark.read.parquet(f"{sf0001}/well_records.parquet")
+    moved = records.withColumn("Formation", F.lit("J SAND"))
+    pq.write_table(parts[0], f"{src}/lines_0.parquet")
+    SP.stream_formation_month_totals(spark, read_stream(spark, src, PRODUCTION_MONTHLY_SCHEMA), records, state)
+    pq.write_table(parts[1], f"{src}/lines_1.parquet")
+    got = SP.stream_formation_month_totals(spark, read_stream(spark, src, PRODUCTION_MONTHLY_SCHEMA), moved, state)
+    lines = spark.read.parquet(f"{sf0001}/production_monthly.parquet")
+    assert _rows(got) == _rows(PR.monthly_production_by_formation(lines, moved))
+
+
+def test_alerts_before_any_input(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    stream = read_stream(spark, f"{scratch}/in", PRODUCTION_MONTHLY_SCHEMA)
+    alerts = SP.stream_late_report_alerts(spark, stream, f"{scratch}/state")
+    assert (alerts.count(), alerts.columns) == (0, ["api", "report_month", "lease_line", "reported_at", "days_late"])
+
+
 def test_table_stream_reads_file_and_folder_layouts(spark, sf0001, scratch):
     from fracstat.sources.tables import table_stream
 
