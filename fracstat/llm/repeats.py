@@ -95,7 +95,8 @@ class Chunk:
         at = np.append(np.flatnonzero(new), len(least))
         kept = inside[at[:-1]]
         self.start, self.end = at[:-1][kept], at[1:][kept]
-        self.key, self.doc = least[self.start], text[self.start]
+        # Smallest hashes are small; mixed again, they spread evenly over the buckets.
+        self.key, self.doc = mixed(least[self.start]), text[self.start]
 
     def keep_shared(self, shared: np.ndarray) -> None:
         """Go on with pieces whose key other documents have; number the distinct ones by key."""
