@@ -20,6 +20,7 @@ from fracstat.plans import locations as LO
 from fracstat.plans import production as PR
 from fracstat.plans import profile as PF
 from fracstat.plans import quality as QA
+from fracstat.plans import studies as ST
 from fracstat.session import job_dir
 from fracstat.sources import export_csv as X
 from fracstat.sources.sinks import write_and_read, write_table
@@ -104,6 +105,30 @@ def mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("n_a", "n_b", "wins_a", "wins_b", "tie_sum", "z", "p_value")
 
 
+def normalized_fluid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.normalized_fluid_comparison(well_records(spark, data_dir))
+
+
+def proppant_adjusted_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.proppant_adjusted_effects(well_records(spark, data_dir))
+
+
+def decline_by_fluid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.decline_by_fluid(production_monthly(spark, data_dir), well_records(spark, data_dir))
+
+
+def fluid_type_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.fluid_type_curves(production_monthly(spark, data_dir), well_records(spark, data_dir))
+
+
+def production_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.production_reconciliation(production_monthly(spark, data_dir), well_records(spark, data_dir))
+
+
+def water_cut_by_formation_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.water_cut_by_formation_month(production_monthly(spark, data_dir), well_records(spark, data_dir))
+
+
 # ---- formation study -------------------------------------------------------
 
 def formation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
