@@ -53,6 +53,10 @@ def histogram(df: DataFrame, value: str, k: int, by: Sequence[str] = ()) -> Data
     Null and NaN values are left out. The range is the group's min and max,
     widened to +-0.5 when they are equal. Returns ``by..., bin, lo_edge,
     hi_edge, n``; groups without values have no rows.
+
+    Groups are columns or cohorts, a list that doesn't grow with the data, so
+    the table of their ranges is broadcast and values are counted where they are
+    read instead of being gathered by group.
     """
     by = list(by)
     vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("__x"))
@@ -62,7 +66,7 @@ def histogram(df: DataFrame, value: str, k: int, by: Sequence[str] = ()) -> Data
         F.when(F.col("__mn") == F.col("__mx"), F.col("__mn") - 0.5).otherwise(F.col("__mn")).alias("__lo"),
         F.when(F.col("__mn") == F.col("__mx"), F.col("__mx") + 0.5).otherwise(F.col("__mx")).alias("__hi"),
     )
-    binned = null_safe_join(vals, rng, by).select(
+    binned = null_safe_join(vals, F.broadcast(rng), by).select(
         *by, bin_index(F.col("__x"), F.col("__lo"), F.col("__hi"), k).alias("bin")
     )
     counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -112,29 +116,32 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: n_rows, n_null, n_nan (doubles only), n_distinct (non-null,
-    NaNs as one value, text compared exactly). One aggregation pass."""
+    NaNs as one value, text compared exactly).
+
+    Rows are turned into narrow (column, value) pairs, which are counted by both
+    before columns are: one shuffle of distinct values, spread over all tasks.
+    """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.sum(c.isNull().cast("long")).alias(f"__null{i}"))
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            aggs.append(F.sum(F.isnan(c).cast("long")).alias(f"__nan{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"__nan{i}"))
-        aggs.append(F.count_distinct(c).alias(f"__dist{i}"))
-    one = df.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("__rows").alias("n_rows"),
-            F.coalesce(F.col(f"__null{i}"), F.lit(0)).cast("long").alias("n_null"),
-            F.coalesce(F.col(f"__nan{i}"), F.lit(0)).cast("long").alias("n_nan"),
-            F.col(f"__dist{i}").cast("long").alias("n_distinct"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+    fractions = [isinstance(f.dataType, (T.DoubleType, T.FloatType)) for f in fields]
+    # Adding 0.0 makes the two zeros of a fractional column one value.
+    texts = [(F.col(f.name) + 0.0 if fraction else F.col(f.name)).cast("string") for f, fraction in zip(fields, fractions, strict=True)]
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), t.alias("value")) for i, t in enumerate(texts)])))
+    counted = pairs.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
+    per = counted.groupBy("i").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.sum(F.when(F.col("value") == "NaN", F.col("n"))).alias("n_nan"),
+        F.count("value").alias("n_distinct"),
+    )
+    names = df.sparkSession.createDataFrame([(i, f.name, x) for i, (f, x) in enumerate(zip(fields, fractions, strict=True))], "i int, column_name string, fraction boolean")
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return names.join(per, "i", "left").select(
+        "column_name",
+        known(F.col("n_rows")).alias("n_rows"),
+        known(F.col("n_null")).alias("n_null"),
+        known(F.when(F.col("fraction"), F.col("n_nan"))).alias("n_nan"),
+        known(F.col("n_distinct")).alias("n_distinct"),
+    )
 
 
 def value_counts_of(df: DataFrame, columns: Sequence[str]) -> DataFrame:
