@@ -55,6 +55,15 @@ def solve(eq: dict, rcond: float = 1e-10) -> list[tuple[str, float | None, float
     return [(t, float(b), float(e)) for t, b, e in zip(names, beta, se)]
 
 
+def smallest_solution(eq: dict) -> list[tuple[str, float | None, None]]:
+    """Coefficients for prediction only: defined also where terms repeat each other or never vary."""
+    if not eq["n"]:
+        return [(t, None, None) for t in eq["names"]]
+    scale = np.sqrt(np.clip(np.diag(eq["xtx"]), 1e-300, None))
+    beta = np.linalg.pinv(eq["xtx"] / np.outer(scale, scale), rcond=1e-10, hermitian=True) @ (eq["xty"] / scale) / scale
+    return [(t, float(b), None) for t, b in zip(eq["names"], np.where(scale > 1e-100, beta, 0.0), strict=True)]
+
+
 def predict(coefs: list[tuple[str, float | None, float | None]], xs: dict[str, Column]) -> Column:
     """Linear predictor as a column expression."""
     c = {t: b for t, b, _ in coefs}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fracstat.operators.latest import latest
-from fracstat.operators.ols import normal_equations, predict, solve
+from fracstat.operators.ols import normal_equations, predict, smallest_solution, solve
 from fracstat.plans import production as PR
 from fracstat.plans.design import colorado, design_table
 
@@ -42,7 +42,8 @@ def production_forecast(records: DataFrame, lines: DataFrame, holdout_mod: int =
 
     Features: 90- and 180-day oil from the export, proppant, lateral length,
     total fluid volume, and the first six producing months rebuilt from the
-    monthly reports. The log-linear model is fitted by OLS on wells with a
+    monthly reports. An unknown feature counts through an indicator of its own,
+    not as zero production. The log-linear model is fitted by OLS on wells with a
     1825-day value whose API hash falls outside the hold-out fold (one in
     ``holdout_mod``); every well gets a prediction, and held-out wells report
     their error, so accuracy is measured on wells the fit never saw.
@@ -64,12 +65,14 @@ def production_forecast(records: DataFrame, lines: DataFrame, holdout_mod: int =
         F.log1p(F.col("TotalProppant").cast("double")).alias("ln_proppant"),
         F.log1p(F.col("LateralLength").cast("double")).alias("ln_lateral"),
         F.log1p(fluid_total.cast("double")).alias("ln_fluid"),
-        F.log1p(F.greatest(F.coalesce(F.col("cum_6m"), F.lit(0)), F.lit(0)).cast("double")).alias("ln_first6m"),
+        F.when(F.col("cum_6m").isNotNull(), F.log1p(F.greatest("cum_6m", F.lit(0)).cast("double"))).alias("ln_first6m"),
     )
     base = base.withColumn("holdout", F.pmod(F.xxhash64("api"), F.lit(holdout_mod)) == 0)
-    xs = {f: F.col(f) for f in FORECAST_FEATURES}
+    base = base.withColumns({f: F.when(~F.isnan(f), F.col(f)) for f in FORECAST_FEATURES})
+    xs = {f: F.coalesce(f, F.lit(0.0)) for f in FORECAST_FEATURES}
+    xs |= {f"no_{f}": F.col(f).isNull().cast("double") for f in FORECAST_FEATURES}
     train = base.where(~F.col("holdout") & (F.col("actual") > 0))
-    coefs = solve(normal_equations(train, F.log1p(F.col("actual")), xs))
+    coefs = smallest_solution(normal_equations(train, F.log1p(F.col("actual")), xs))
     pred = F.expm1(predict(coefs, xs))
     out = base.select(
         "api", F.col("actual").cast("long").alias("actual_1825"), pred.alias("predicted_1825"), "holdout",
@@ -91,11 +94,9 @@ ARPS_SCHEMA = T.StructType(
         T.StructField("r2", T.DoubleType()),
     ]
 )
-_B_GRID = np.linspace(0.05, 2.0, 40)
-_D_GRID = np.geomspace(0.002, 2.0, 80)
 
 
-def arps_decline_fit(lines: DataFrame, min_points: int = 6) -> DataFrame:
+def arps_decline_fit(lines: DataFrame, min_points: int = 6, turns: int = 24) -> DataFrame:
     """Per-well hyperbolic decline fit on monthly oil from the peak month on.
 
     Each well's series is at most one row per month (lease lines are summed
@@ -103,46 +104,46 @@ def arps_decline_fit(lines: DataFrame, min_points: int = 6) -> DataFrame:
     ``applyInPandas``. The fit function is defined here, so it travels to
     the Python workers by value and needs no library install there.
     """
-    b_grid, d_grid = _B_GRID, _D_GRID
+
+    def _next_range(values: np.ndarray, best: int, least: float) -> tuple[float, float]:
+        """Closer around the best value, or further out when it lies on the edge."""
+        span = values[-1] - values[0]
+        low = max(least, values[0] - span) if best == 0 else values[best - 1]
+        high = values[-1] + span if best == len(values) - 1 else values[best + 1]
+        return low, high
 
     def _fit_arps(pdf: pd.DataFrame) -> pd.DataFrame:
         """Hyperbolic decline q(t) = qi / (1 + b di t)^(1/b) for one well.
 
         For each (b, di) on a grid the best qi has a closed form (linear least
-        squares in qi), so the search is a vectorised sweep; no optimiser loop.
+        squares in qi). The grid moves and closes in on the best pair.
         """
         t = pdf["t"].to_numpy(dtype=float)
         q = pdf["q"].to_numpy(dtype=float)
         n = len(t)
-        bb, dd = np.meshgrid(b_grid, d_grid, indexing="ij")
-        f = (1.0 + bb[..., None] * dd[..., None] * t[None, None, :]) ** (-1.0 / bb[..., None])
-        sff = (f * f).sum(axis=-1)
-        sqf = (f * q).sum(axis=-1)
-        qi = sqf / sff
-        sse = (q * q).sum() - sqf * sqf / sff
-        i, j = np.unravel_index(np.argmin(sse), sse.shape)
+        b_range, d_range = (0.01, 2.0), (np.log(0.002), np.log(2.0))
+        for _ in range(turns):
+            b, d = np.linspace(*b_range, 13), np.linspace(*d_range, 17)
+            f = (1.0 + b[:, None, None] * np.exp(d)[:, None] * t) ** (-1.0 / b[:, None, None])
+            sff, sqf = (f * f).sum(axis=-1), (f * q).sum(axis=-1)
+            sse = (q * q).sum() - sqf * sqf / sff
+            i, j = np.unravel_index(np.argmin(sse), sse.shape)
+            b_range, d_range = _next_range(b, i, 1e-3), _next_range(d, j, -30.0)
         sst = ((q - q.mean()) ** 2).sum()
         best = max(float(sse[i, j]), 0.0)
         return pd.DataFrame(
             {
                 "api": [int(pdf["api"].iloc[0])],
                 "n_points": [n],
-                "qi": [float(qi[i, j])],
-                "di": [float(d_grid[j])],
-                "b": [float(b_grid[i])],
+                "qi": [float(sqf[i, j] / sff[i, j])],
+                "di": [float(np.exp(d[j]))],
+                "b": [float(b[i])],
                 "rmse": [float(np.sqrt(best / n))],
                 "r2": [float(1.0 - best / sst) if sst > 0 else None],
             }
         )
 
-    wmv = PR.well_month_volumes(lines)
-    pk = PR.peak_oil_month(lines).select("api", "peak_month").where(F.col("peak_month").isNotNull())
-    j = wmv.join(pk, "api").where((F.col("report_month") >= F.col("peak_month")) & (F.col("oil_bbl") > 0))
-    pts = j.select(
-        "api",
-        (PR.month_index(F.col("report_month")) - PR.month_index(F.col("peak_month"))).cast("double").alias("t"),
-        F.col("oil_bbl").cast("double").alias("q"),
-    )
+    pts = PR.months_after_peak(lines).select("api", "t", F.col("oil_bbl").cast("double").alias("q"))
     counts = pts.groupBy("api").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_points)
     pts = pts.join(counts.select("api"), "api", "left_semi")
     return pts.groupBy("api").applyInPandas(_fit_arps, ARPS_SCHEMA)

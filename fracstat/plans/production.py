@@ -11,7 +11,7 @@ days, which are independent of the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fracstat.functions.labels import normalized_formation
@@ -208,19 +208,25 @@ def late_reports(lines: DataFrame, threshold_days: int = 180) -> DataFrame:
     return out.where(F.col("days_late") > threshold_days)
 
 
+def months_after_peak(lines: DataFrame) -> DataFrame:
+    """Months with oil from each well's (earliest) peak month on: api, t (months since the peak), oil_bbl.
+
+    The peak comes from a window over the well-month table, which has at most
+    one row per well and month, so the report lines are read once.
+    """
+    months = well_month_volumes(lines).where("oil_bbl > 0").select("api", "report_month", "oil_bbl")
+    most = F.max(F.struct("oil_bbl", (-F.unix_date("report_month")).alias("neg"))).over(Window.partitionBy("api"))
+    t = month_index(F.col("report_month")) - month_index(F.date_from_unix_date(-most["neg"]))
+    return months.select("api", t.cast("double").alias("t"), "oil_bbl").where("t >= 0")
+
+
 def exponential_decline_fit(lines: DataFrame, min_points: int = 6) -> DataFrame:
     """Least-squares fit of ln(oil) = a - D t per well after its peak month.
 
     The fit needs only five sums per well (n, St, Sy, Stt, Sty, Syy), so it is
     one grouped aggregate -- no per-well Python.
     """
-    wmv = well_month_volumes(lines)
-    pk = peak_oil_month(lines).select("api", "peak_month").where(F.col("peak_month").isNotNull())
-    j = wmv.join(pk, "api")
-    t = (month_index(F.col("report_month")) - month_index(F.col("peak_month"))).cast("double")
-    pts = j.where((F.col("report_month") >= F.col("peak_month")) & (F.col("oil_bbl") > 0)).select(
-        "api", t.alias("t"), F.log(F.col("oil_bbl").cast("double")).alias("y")
-    )
+    pts = months_after_peak(lines).select("api", "t", F.log(F.col("oil_bbl").cast("double")).alias("y"))
     s = pts.groupBy("api").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("t").alias("mt"),

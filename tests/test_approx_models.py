@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from fracstat import jobs
@@ -88,6 +89,7 @@ def test_forecast_held_out_accuracy(spark, sf001):
     assert len(held) > 20
     # the fit never saw these wells; the early-production model should be close
     assert held.abs_pct_error.median() < 0.25
+    assert out.where("predicted_1825 IS NULL").isEmpty()
 
 
 def test_production_curve_consistency_brute_force(spark, sf001):
@@ -122,10 +124,11 @@ def test_clusters_assign_nearest_center(spark, sf001):
         assert d.idxmin() == r.cluster or math.isclose(d.min(), d[r.cluster], rel_tol=1e-9)
 
 
-def test_arps_fit_recovers_a_known_curve(spark):
+@pytest.mark.parametrize(("b", "di"), [(0.8, 0.1), (3.0, 4.0), (0.5, 0.0008)])
+def test_arps_fit_recovers_a_known_curve(spark, b, di):
     # a made-up well whose oil follows a known hyperbolic decline
     t = np.arange(0, 36, dtype=float)
-    q = 1000.0 / (1 + 0.8 * 0.1 * t) ** (1 / 0.8)
+    q = 1_000_000.0 / (1 + b * di * t) ** (1 / b)
     rows = [(7, pd.Timestamp("2020-01-01") + pd.DateOffset(months=int(i)), 0, int(round(v)), 0, 0, 30,
              pd.Timestamp("2021-01-01", tz="UTC")) for i, v in zip(t, q)]
     lines = spark.createDataFrame(
@@ -135,7 +138,8 @@ def test_arps_fit_recovers_a_known_curve(spark):
     )
     r = MD.arps_decline_fit(lines).collect()[0]
     assert r["n_points"] == 36 and r["r2"] > 0.999
-    assert abs(r["qi"] - 1000) < 30 and 0.6 <= r["b"] <= 1.0
+    assert r["qi"] == pytest.approx(1_000_000, rel=1e-3)
+    assert r["di"] == pytest.approx(di, rel=0.05)
 
 
 def test_resampling_reports_are_consistent(spark, sf0001):
