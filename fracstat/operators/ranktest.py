@@ -104,9 +104,25 @@ def mann_whitney_pairs(
     Returns ``by..., a, b, n_a, n_b, wins_a, wins_b, tie_sum, z, p_value``;
     z and p_value are null when a sample is empty or the variance is 0.
     """
-    by = list(by)
     cohorts = sorted({c for pair in pairs for c in pair})
-    ranked = cohort_counts_below(samples, by, cohort_col, value_col, cohorts, n_buckets)
+    return _tests_of(cohort_counts_below(samples, by, cohort_col, value_col, cohorts, n_buckets), by, pairs, groups)
+
+
+def mann_whitney_counts(counts: DataFrame, by: Sequence[str], value_col: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Mann-Whitney tests from samples that are counted already.
+
+    ``counts`` has one row per group and value, and a column with the number of
+    samples for each cohort, named like it in lower case. Every group of the
+    table is reported, also those whose counts are all 0.
+    """
+    cohorts = sorted({c for pair in pairs for c in pair})
+    named = counts.select(*by, F.col(value_col).alias("__v"), *[F.col(c.lower()).alias(_cname(c)) for c in cohorts])
+    return _tests_of(with_counts_below(named, by, "__v", [_cname(c) for c in cohorts]), by, pairs)
+
+
+def _tests_of(ranked: DataFrame, by: Sequence[str], pairs: Sequence[tuple[str, str]], groups: DataFrame | None = None) -> DataFrame:
+    """The tests of each group from its counts per value and below it."""
+    by = list(by)
     aggs = []
     for i, (a, b) in enumerate(pairs):
         aggs += _pair_aggs(a, b, f"__p{i}")

@@ -7,13 +7,14 @@ stratum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fracstat.functions.labels import SYSTEMS
 from fracstat.operators.ordered import null_safe_join
 from fracstat.operators.quantiles import quantiles_wide
-from fracstat.operators.ranktest import bonferroni, kruskal_wallis, mann_whitney_pairs, win_counts as _win_counts
+from fracstat.operators.ranktest import bonferroni, kruskal_wallis, mann_whitney_counts, mann_whitney_pairs
+from fracstat.operators.ranktest import win_counts as _win_counts
 from fracstat.plans.design import DESIGN_CTE as _DESIGN_CTE
 from fracstat.plans.design import SAMPLES_CTE as _SAMPLES_CTE
 from fracstat.plans.design import (
@@ -22,9 +23,13 @@ from fracstat.plans.design import (
     PAIRS,
     STRATA,
     cohort_samples,
+    design_join,
     design_table,
     fixed_strata,
+    fluid_rows,
     formation_strata,
+    prod_col,
+    production_side,
 )
 
 TEST_COLUMNS = [
@@ -49,43 +54,41 @@ def fluid_comparison(records: DataFrame) -> DataFrame:
     return fluid_tests(design_table(records))
 
 
+def _counted_samples(design: DataFrame, values: dict[int, str], strata: Column, always: list[str]) -> DataFrame:
+    """Samples per day, stratum and value, counted for each cohort.
+
+    Design rows are counted by day, formation and value first; only these counts
+    are copied to the strata. A row without samples stands for each stratum of
+    ``always``, so that it is reported even without design rows.
+    """
+    cohorts = [s.lower() for s in SYSTEMS]
+    at_day = F.array(*[F.struct(F.lit(day).alias("day"), F.col(c).cast("long").alias("value")) for day, c in values.items()])
+    member = [(F.coalesce(F.col(f"{c}_collect"), F.lit(0)) > 0).cast("long").alias(c) for c in cohorts]
+    rows = design.select("formation", *member, F.inline(at_day)).where("value IS NOT NULL")
+    counted = rows.groupBy("day", "formation", "value").agg(*[F.sum(c).alias(c) for c in cohorts])
+    placed = counted.select("day", F.explode(strata).alias("stratum"), "value", *cohorts)
+    empty = design.sparkSession.createDataFrame(
+        [(day, s, 0, *[0] * len(cohorts)) for day in values for s in always],
+        "day int, stratum string, value long, " + ", ".join(f"{c} long" for c in cohorts),
+    )
+    return placed.unionByName(empty).groupBy("day", "stratum", "value").agg(*[F.sum(c).alias(c) for c in cohorts])
+
+
 def pairwise_tests(records: DataFrame) -> DataFrame:
     """The three pair tests in 'ALL' and in every formation of the design rows."""
-    design = design_table(records)
-    samples = cohort_samples(design, "day545", formation_strata())
-    formations = design.select(F.col("formation").alias("stratum")).where("stratum IS NOT NULL")
-    groups = formations.unionByName(strata_frame(records.sparkSession, ["ALL"])).distinct()
-    tests = mann_whitney_pairs(samples, ["stratum"], "cohort", "value", PAIRS, groups)
+    samples = _counted_samples(design_table(records), {545: "day545"}, formation_strata(), ["ALL"])
+    tests = mann_whitney_counts(samples, ["stratum"], "value", PAIRS)
     return bonferroni(tests, ["stratum"], ALPHA, family_size=len(PAIRS)).select(*TEST_COLUMNS)
 
 
 def pairwise_tests_by_age(records: DataFrame, ages=CURVE_AGES) -> DataFrame:
     """The nine fluid tests repeated at every curve age.
 
-    One design table per age would rescan and re-join once per age; instead
-    the production side carries all ages, the fluid rows are joined once, and
-    each design row is exploded into one sample per age where it has a value.
+    The production side carries all ages, so the fluid rows are joined once.
     """
-    from fracstat.plans.design import design_join, fluid_rows, production_side, prod_col
-
-    spark = records.sparkSession
-    prod = production_side(records, {f"day{a}": prod_col(a) for a in ages})
-    joined = design_join(fluid_rows(records, keyed=True), prod)
-    per_age = joined.select(
-        "*",
-        F.explode(F.array(*[F.struct(F.lit(a).alias("day"), F.col(f"day{a}").cast("long").alias("v")) for a in ages])).alias("__age"),
-    ).select("*", F.col("__age.day").alias("day"), F.col("__age.v").alias("value_at_age"))
-    per_age = per_age.where(F.col("value_at_age").isNotNull())
-    samples = per_age.select(
-        "day",
-        F.explode(fixed_strata()).alias("stratum"),
-        F.filter(
-            F.array(*[F.when(F.col(f"{s.lower()}_collect") > 0, F.lit(s)) for s in SYSTEMS]), lambda x: x.isNotNull()
-        ).alias("__cohorts"),
-        F.col("value_at_age").alias("value"),
-    ).select("day", "stratum", F.explode("__cohorts").alias("cohort"), "value")
-    groups = spark.createDataFrame([(a, s) for a in ages for s in STRATA], "day int, stratum string")
-    tests = mann_whitney_pairs(samples, ["day", "stratum"], "cohort", "value", PAIRS, groups)
+    joined = design_join(fluid_rows(records, keyed=True), production_side(records, {f"day{a}": prod_col(a) for a in ages}))
+    samples = _counted_samples(joined, {a: f"day{a}" for a in ages}, fixed_strata(), list(STRATA))
+    tests = mann_whitney_counts(samples, ["day", "stratum"], "value", PAIRS)
     tests = bonferroni(tests, ["day", "stratum"], ALPHA, family_size=len(PAIRS))
     return tests.select(
         F.col("day").cast("int").alias("day"), "stratum", "a", "b", "n_a", "n_b", "wins_a", "tie_sum", "z", "p_value",
