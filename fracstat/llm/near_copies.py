@@ -203,18 +203,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
     apart = written(
         placed.join(split, "band")
         .join(tested.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance"), ["doc_id", "leader"], "left")
-        .join(sketches, "doc_id")
-        .select("band", "doc_id", "component", distance.alias("distance"), "sketch"),
+        .join(classes.select("doc_id", "sketch", "bands"), "doc_id")
+        .select("band", "doc_id", "component", distance.alias("distance"), "sketch", "bands"),
         "near-copies-apart",
     )
-    other = apart.toDF("band", "leader", "c", "other_distance", "other")
+    other = apart.toDF("band", "leader", "c", "other_distance", "other", "other_bands")
     across = (
         apart.join(
             other,
             (apart["band"] == other["band"])
             & (F.col("component") > F.col("c"))
             & (F.abs(F.col("distance") - F.col("other_distance")) <= 0.25 + 1e-9)
-            & (odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST),
+            & (odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
+            # A pair that shares several buckets is taken from one of them.
+            & (F.array_min(F.array_intersect("bands", "other_bands")) == apart["band"]),
         )
         .select("doc_id", "leader")
         .distinct()
