@@ -7,15 +7,16 @@ holds every row) into a single task. Instead:
 
 1. Collapse the input to distinct ``(group, value)`` rows with counts; map-side
    partial aggregation absorbs ties before anything is shuffled.
-2. Cut each group's value range into up to ``n_buckets`` buckets (equal
-   width on a log-compressed scale, so heavy tails stay balanced) and
-   take running counts inside ``(group, bucket)`` -- each bucket is its own
-   window partition, so a group's values spread over many tasks.
+2. Cut each group's value range into buckets and take running counts inside
+   ``(group, bucket)`` -- each bucket is its own window partition, so a group's
+   values spread over many tasks. Approximate quantiles cut the range into 64
+   slices, so that no cluster of values fills one bucket, and each slice is cut
+   into equal parts, as many as the group's number of values asks for.
 3. Total each bucket and take running bucket totals per group; that table has
-   at most ``n_buckets`` rows per group.
+   one row for some thousand distinct values.
 4. Add the two to get the exact count below each value.
 
-The bucket width only affects balance, never the answer.
+Where the cuts lie only affects balance, never the answer.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+SLICES = 64
 # Distinct values a bucket should hold before a group is split further.
 VALUES_PER_BUCKET = 4096
 
@@ -63,25 +64,23 @@ def value_counts(
     return df.groupBy(*keys, value).agg(*aggs)
 
 
-def _spread(v: Column) -> Column:
-    """Order-preserving compression of heavy tails: sign(v) * ln(1 + |v|).
-
-    Buckets are equal-width in this scale, so a few huge values (entry
-    errors ten times too large, say) do not squeeze every ordinary value into
-    one bucket; since the map is monotone, buckets are still value ranges.
-    """
-    d = v.cast("double")
-    return F.signum(d) * F.log1p(F.abs(d))
+def _bucket_expr(value: str) -> Column:
+    """Which bucket a value is in: first its slice of the group's quantiles, then an equal part of that slice."""
+    v, cuts = F.col(value).cast("double"), F.col("__cuts")
+    part = F.size(F.filter(F.slice(cuts, 2, SLICES - 1), lambda cut: cut <= v))
+    low, high = F.get(cuts, part), F.get(cuts, part + 1)
+    parts = F.ceil(F.col("__nb") / SLICES)
+    inside = F.least(F.greatest(F.floor(F.try_divide(v - low, high - low) * parts), F.lit(0)), parts - 1)
+    return F.when(F.col("__nb") > 1, part * parts + F.coalesce(inside, F.lit(0))).otherwise(0).cast("int")
 
 
-def _bucket_expr(value: str, n_buckets: int) -> Column:
-    lo = F.col("__lo")
-    span = F.col("__hi") - lo
-    nb = F.col("__nb")
-    pos = F.floor(F.try_divide(_spread(F.col(value)) - lo, span) * nb)
-    ok = (span > 0) & pos.isNotNull() & ~F.isnan(pos.cast("double"))
-    clamped = F.least(F.greatest(pos, F.lit(0)), nb - 1)
-    return F.when(ok, clamped).otherwise(F.lit(0)).cast("int")
+def bucketed(vc: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add each row's ``__bucket``: consecutive ranges of its group's values."""
+    rng = vc.groupBy(*keys).agg(
+        F.percentile_approx(F.col(value).cast("double"), [i / SLICES for i in range(SLICES + 1)], 10_000).alias("__cuts"),
+        F.ceil(F.count(F.lit(1)) / VALUES_PER_BUCKET).alias("__nb"),
+    )
+    return null_safe_join(vc, rng, keys).withColumn("__bucket", _bucket_expr(value)).drop("__cuts", "__nb")
 
 
 def with_counts_below(
@@ -89,7 +88,6 @@ def with_counts_below(
     keys: Sequence[str],
     value: str,
     count_cols: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Add ``<c>_below`` for each count column: the sum of ``c`` over rows of
     the same key group whose ``value`` is strictly smaller.
@@ -99,19 +97,7 @@ def with_counts_below(
     """
     keys = list(keys)
     count_cols = list(count_cols)
-    rng = vc.groupBy(*keys).agg(
-        F.min(_spread(F.col(value))).alias("__lo"),
-        F.max(_spread(F.col(value))).alias("__hi"),
-        F.count(F.lit(1)).alias("__nd"),
-    )
-    # small groups stay in one bucket; large ones split into up to n_buckets
-    rng = rng.withColumn(
-        "__nb",
-        F.least(F.lit(n_buckets), F.greatest(F.lit(1), F.ceil(F.col("__nd") / VALUES_PER_BUCKET))).cast("int"),
-    ).drop("__nd")
-    xb = null_safe_join(vc, rng, keys).withColumn("__bucket", _bucket_expr(value, n_buckets))
-    xb = xb.drop("__lo", "__hi", "__nb")
-
+    xb = bucketed(vc, keys, value)
     inside = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )

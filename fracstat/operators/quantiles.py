@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fracstat.operators.ordered import DEFAULT_BUCKETS, null_safe_join, value_counts, with_counts_below
+from fracstat.operators.ordered import null_safe_join, value_counts, with_counts_below
 
 
 def usable(c: Column) -> Column:
@@ -24,7 +24,7 @@ def usable(c: Column) -> Column:
 
 
 def _ranked(
-    df: DataFrame, value: str, by: Sequence[str], n_buckets: int, weight: str | None = None
+    df: DataFrame, value: str, by: Sequence[str], weight: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     vals = df.where(usable(F.col(value)))
     if weight:
@@ -33,7 +33,7 @@ def _ranked(
     w = F.col(weight) if weight else F.lit(1)
     vals = vals.select(*by, F.col(value).alias("__v"), w.alias("__w"))
     vc = value_counts(vals, by, "__v", {"cnt": F.col("__w")})
-    ranked = with_counts_below(vc, by, "__v", ["cnt"], n_buckets)
+    ranked = with_counts_below(vc, by, "__v", ["cnt"])
     sizes = vc.groupBy(*by).agg(F.sum("cnt").alias("n"))
     return ranked, sizes
 
@@ -43,7 +43,6 @@ def quantiles_long(
     value: str,
     probs: Sequence[float],
     by: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles as rows ``(by..., p, n, value)``; groups without values are absent.
@@ -52,7 +51,7 @@ def quantiles_long(
     column), as in a bootstrap resample.
     """
     by = list(by)
-    ranked, sizes = _ranked(df, value, by, n_buckets, weight)
+    ranked, sizes = _ranked(df, value, by, weight)
     targets = sizes.select(
         *by, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
     )
@@ -83,14 +82,13 @@ def quantiles_wide(
     value: str,
     named_probs: dict[str, float],
     by: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
     weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles as one row per group: ``(by..., n, <name>...)``."""
     by = list(by)
     names = list(named_probs)
     probs = sorted(set(named_probs.values()))
-    long = quantiles_long(df, value, probs, by, n_buckets, weight)
+    long = quantiles_long(df, value, probs, by, weight)
     aggs = [F.max(F.when(F.col("p") == float(named_probs[name]), F.col("value"))).alias(name) for name in names]
     return long.groupBy(*by, "n").agg(*aggs)
 
@@ -105,7 +103,6 @@ def box_summary(
     value: str,
     by: Sequence[str] = (),
     whisker: float = 1.5,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Box-plot figures per group.
 
@@ -115,7 +112,7 @@ def box_summary(
     count toward the quartiles.
     """
     by = list(by)
-    stats = quantiles_wide(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by, n_buckets)
+    stats = quantiles_wide(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
     vals = df.where(usable(F.col(value))).select(*by, F.col(value).cast("double").alias("__v"))
     vc = value_counts(vals, by, "__v")
     iqr = F.col("q3") - F.col("q1")

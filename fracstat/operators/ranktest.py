@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fracstat.functions.stats import chi2_sf, normal_p_of
-from fracstat.operators.ordered import DEFAULT_BUCKETS, null_safe_join, value_counts, with_counts_below
+from fracstat.operators.ordered import null_safe_join, value_counts, with_counts_below
 
 DEC = T.DecimalType(38, 0)
 
@@ -40,13 +40,12 @@ def cohort_counts_below(
     cohort_col: str,
     value_col: str,
     cohorts: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Rows ``(by..., value, <count per cohort>, <count below per cohort>)``."""
     vals = samples.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col).cast("double")))
     counts = {_cname(c): (F.col(cohort_col) == F.lit(c)).cast("long") for c in cohorts}
     vc = value_counts(vals.select(*by, cohort_col, F.col(value_col).alias("__v")), by, "__v", counts)
-    return with_counts_below(vc, by, "__v", list(counts), n_buckets)
+    return with_counts_below(vc, by, "__v", list(counts))
 
 
 def _pair_aggs(a: str, b: str, tag: str) -> list[Column]:
@@ -93,7 +92,6 @@ def mann_whitney_pairs(
     value_col: str,
     pairs: Sequence[tuple[str, str]],
     groups: DataFrame | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Mann-Whitney tests for each group in ``by`` and each cohort pair.
 
@@ -105,7 +103,7 @@ def mann_whitney_pairs(
     z and p_value are null when a sample is empty or the variance is 0.
     """
     cohorts = sorted({c for pair in pairs for c in pair})
-    return _tests_of(cohort_counts_below(samples, by, cohort_col, value_col, cohorts, n_buckets), by, pairs, groups)
+    return _tests_of(cohort_counts_below(samples, by, cohort_col, value_col, cohorts), by, pairs, groups)
 
 
 def mann_whitney_counts(counts: DataFrame, by: Sequence[str], value_col: str, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -151,7 +149,6 @@ def win_counts(
     cohort_col: str,
     value_col: str,
     cohorts: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """U statistic for every ordered pair of different cohorts in each group.
@@ -160,7 +157,7 @@ def win_counts(
     Returns ``by..., a, b, n_a, n_b, wins``; ``wins(a,b) + wins(b,a) = n_a n_b``.
     """
     pairs = [(a, b) for a in cohorts for b in cohorts if a != b]
-    tests = mann_whitney_pairs(samples, by, cohort_col, value_col, pairs, groups, n_buckets)
+    tests = mann_whitney_pairs(samples, by, cohort_col, value_col, pairs, groups)
     return tests.select(*by, "a", "b", "n_a", "n_b", F.col("wins_a").alias("wins"))
 
 
@@ -189,7 +186,6 @@ def kruskal_wallis(
     value_col: str,
     cohorts: Sequence[str],
     groups: DataFrame | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Kruskal-Wallis H test across cohorts per group, with mid-ranks for ties.
 
@@ -197,7 +193,7 @@ def kruskal_wallis(
     than two cohorts have samples or the tie correction's denominator is 0.
     """
     by = list(by)
-    ranked = cohort_counts_below(samples, by, cohort_col, value_col, cohorts, n_buckets)
+    ranked = cohort_counts_below(samples, by, cohort_col, value_col, cohorts)
     names = [_cname(c) for c in cohorts]
     t = sum((F.col(c) for c in names[1:]), F.col(names[0]))
     below = sum((F.col(c + "_below") for c in names[1:]), F.col(names[0] + "_below"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fracstat.functions.stats import chi2_sf, erfc
 from fracstat.operators.latest import latest, upsert
 from fracstat.operators.ordered import with_counts_below, value_counts
+from fracstat.operators import ordered
 from fracstat.operators.profile import bin_index, describe, histogram
 from fracstat.operators.quantiles import box_summary, quantiles_long, quantiles_wide
 from fracstat.operators.ranktest import kruskal_wallis, mann_whitney_pairs, win_counts
@@ -159,13 +160,14 @@ def test_kruskal_wallis_matches_midrank_formula(spark):
     assert math.isclose(r["p_value"], math.exp(-h / 2), rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_counts_below_independent_of_buckets(spark, buckets):
-    rng = random.Random(buckets)
+@pytest.mark.parametrize("per_bucket", [1, 4, 4096])
+def test_counts_below_independent_of_buckets(spark, per_bucket, monkeypatch):
+    monkeypatch.setattr(ordered, "VALUES_PER_BUCKET", per_bucket)
+    rng = random.Random(per_bucket)
     rows = [(rng.choice("xy"), float(rng.randint(0, 30))) for _ in range(300)]
     df = spark.createDataFrame(rows, "k string, v double")
     vc = value_counts(df, ["k"], "v")
-    got = {(r["k"], r["v"]): r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"], buckets).collect()}
+    got = {(r["k"], r["v"]): r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"]).collect()}
     for (k, v), below in got.items():
         assert below == sum(1 for kk, vv in rows if kk == k and vv < v)
 
@@ -217,13 +219,22 @@ def test_erfc_sql_matches_column_version(spark):
             assert math.isclose(r["a"], math.erfc(x), rel_tol=1e-12) and math.isclose(r["a"], r["b"], rel_tol=1e-14)
 
 
-def test_counts_below_exact_with_heavy_tails_and_signs(spark):
+def test_buckets_stay_even_when_values_cluster(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "VALUES_PER_BUCKET", 20)
+    values = spark.range(9000).selectExpr("'k' AS k", "CAST(5e11 + 1e9 * (id % 3) + id AS DOUBLE) AS v")
+    sizes = [r["count"] for r in ordered.bucketed(values, ["k"], "v").groupBy("__bucket").count().collect()]
+    assert len(sizes) > 300
+    assert max(sizes) < 0.02 * 9000
+
+
+def test_counts_below_exact_with_heavy_tails_and_signs(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "VALUES_PER_BUCKET", 2)
     rng = random.Random(3)
     vals = [rng.uniform(-5, 5) for _ in range(200)] + [0.0, 0.0, -1e12, 3e15, 1e-9, -1e-9]
     rows = [("k", v) for v in vals]
     df = spark.createDataFrame(rows, "k string, v double")
     vc = value_counts(df, ["k"], "v")
-    got = {r["v"]: r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"], 16).collect()}
+    got = {r["v"]: r["cnt_below"] for r in with_counts_below(vc, ["k"], "v", ["cnt"]).collect()}
     for v, below in got.items():
         assert below == sum(1 for x in vals if x < v)
 
