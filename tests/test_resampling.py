@@ -10,8 +10,7 @@ from fracstat.plans.resampling import poisson, uniform
 def test_poisson_draws_have_poisson_moments(spark):
     for mean in (0.5, 3.0, 80.0):
         df = spark.range(20000).select(F.lit(mean).alias("m"), F.col("id"))
-        u1, u2 = uniform(F.col("id"), F.lit(1)), uniform(F.col("id"), F.lit(2))
-        r = df.select(poisson(F.col("m"), u1, u2).alias("k")).agg(F.avg("k"), F.var_samp("k"), F.min("k")).collect()[0]
+        r = df.select(poisson(F.col("m"), uniform(F.col("id"), F.lit(1))).alias("k")).agg(F.avg("k"), F.var_samp("k"), F.min("k")).collect()[0]
         assert abs(r[0] - mean) < 0.05 * mean + 0.05
         assert abs(r[1] - mean) < 0.1 * mean + 0.1
         assert r[2] >= 0
