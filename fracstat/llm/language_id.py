@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fracstat.llm.wordbytes import _LOWER, pieces, text_bytes
+from fracstat.llm.wordbytes import LOWER, pieces, text_bytes
 from fracstat.sources.tables import read_table
 
 BUCKETS = 4096
@@ -40,7 +40,7 @@ def trigram_histograms(column: pa.Array) -> np.ndarray:
     """One row of ``BUCKETS`` scaled trigram counts for each text."""
     data, bounds = text_bytes(column)
     n = len(bounds) - 1
-    letters = _LOWER[data].astype(np.uint32)
+    letters = LOWER[data].astype(np.uint32)
     letters[(letters < 97) | ((letters > 122) & (letters < 128))] = 32
     counts = np.zeros((n, BUCKETS), np.float32)
     if len(letters) > 2:
@@ -56,7 +56,7 @@ def trigram_histograms(column: pa.Array) -> np.ndarray:
 def has_letter(column: pa.Array) -> np.ndarray:
     """Whether each text holds a letter of any script."""
     data, bounds = text_bytes(column)
-    ascii_letter = np.concatenate(([0], np.cumsum((_LOWER[data] >= 97) & (_LOWER[data] <= 122))))
+    ascii_letter = np.concatenate(([0], np.cumsum((LOWER[data] >= 97) & (LOWER[data] <= 122))))
     found = ascii_letter[bounds[1:]] > ascii_letter[bounds[:-1]]
     for i in np.flatnonzero(~found):
         found[i] = any(map(str.isalpha, column[i].as_py() or ""))

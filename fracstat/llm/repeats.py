@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from fracstat.llm.fmindex import suffix_order
 from fracstat.llm.store import written
-from fracstat.llm.wordbytes import _BACK, _EXACT_VALUES, _STEP, _power, mixed, pieces, run_hashes, text_bytes
+from fracstat.llm.wordbytes import BACK, EXACT_VALUES, STEP, mixed, pieces, power, run_hashes, text_bytes
 from fracstat.session import job_dir
 from fracstat.sources.tables import read_table
 
@@ -81,8 +81,8 @@ class Chunk:
         """Pieces are runs of at most 32 windows with one key in one document."""
         n = len(self.data)
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_EXACT_VALUES[self.data] * _power(_STEP, n), out=total[1:])
-        least = mixed((total[GRAM:] - total[:-GRAM]) * _power(_BACK, n)[: n - GRAM + 1])
+        np.cumsum(EXACT_VALUES[self.data] * power(STEP, n), out=total[1:])
+        least = mixed((total[GRAM:] - total[:-GRAM]) * power(BACK, n)[: n - GRAM + 1])
         width, step = LENGTH - GRAM + 1, 1
         while 2 * step <= width:
             least, step = np.minimum(least[:-step], least[step:]), 2 * step

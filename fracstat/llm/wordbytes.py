@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_EXACT_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUES = _EXACT_VALUES[_LOWER]
-_STEP = np.uint64(0x9E3779B97F4A7C13)
-_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+EXACT_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = EXACT_VALUES[LOWER]
+STEP = np.uint64(0x9E3779B97F4A7C13)
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 _powers = {}
 
 
@@ -27,7 +27,7 @@ def separators(pattern_ranges: list[tuple[int, int]]) -> np.ndarray:
     table = np.zeros(256, bool)
     for first, last in pattern_ranges:
         table[first : last + 1] = True
-    return table[_LOWER]
+    return table[LOWER]
 
 
 WHITE_SPACE = separators([(0x20, 0x20), (0x09, 0x0D)])
@@ -60,7 +60,7 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 1 << 21) -> Ite
         start = end
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
+def power(base: np.uint64, n: int) -> np.ndarray:
     if len(_powers.get(base, ())) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
@@ -68,12 +68,12 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _EXACT_VALUES) -> np.ndarray:
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:
     """A hash of the bytes of each run; ``values`` gives every byte's own number."""
     total = np.empty(len(data) + 1, np.uint64)
     total[0] = 0
-    np.cumsum(values[data] * _power(_STEP, len(data)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * _power(_BACK, len(data))[starts])
+    np.cumsum(values[data] * power(STEP, len(data)), out=total[1:])
+    return mixed((total[ends] - total[starts]) * power(BACK, len(data))[starts])
 
 
 def words(data: np.ndarray, bounds: np.ndarray, split_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,4 +89,4 @@ def words(data: np.ndarray, bounds: np.ndarray, split_at: np.ndarray) -> tuple[n
     at = np.flatnonzero(cut)
     runs = inside[at[:-1]]
     starts, ends = at[:-1][runs], at[1:][runs]
-    return run_hashes(data, starts, ends, _BYTE_VALUES), starts, ends, np.searchsorted(starts, bounds)
+    return run_hashes(data, starts, ends, BYTE_VALUES), starts, ends, np.searchsorted(starts, bounds)
