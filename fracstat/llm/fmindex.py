@@ -30,7 +30,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     while len(tied):
         if k:
             key = rank[tied] * n + rank[tied + k]
-        order = np.argsort(key, kind="stable")
+        # Numbers of 16 bits are sorted by their digits, which is much faster.
+        order = np.argsort(key.astype(np.uint16), kind="stable") if not k and key.max() < 1 << 16 else np.argsort(key)
         tied, key = tied[order], key[order]
         group = rank[tied]
         new_group = np.concatenate(([True], group[1:] != group[:-1]))

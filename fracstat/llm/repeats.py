@@ -236,12 +236,18 @@ def merged_order(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndar
         positions.append(order + offset)
         offset += len(text)
     before, earlier = np.concatenate(before), np.concatenate(earlier)
-    # A turn refines the interleaving by two characters, read from the transform's two last steps.
+    # A turn refines the interleaving by two characters, read from the transform's two last
+    # steps, or by four where the texts hold few enough different strings of four.
     pair, earlier = before[earlier] * np.uint16(256) + before, earlier[earlier]
+    turns = [(pair, earlier)] * (depth // 2)
+    four = pair[earlier].astype(np.uint32) << np.uint32(16) | pair
+    known = np.unique(four)
+    if len(known) < 1 << 16:
+        turns = [(np.searchsorted(known, four).astype(np.uint16), earlier[earlier])] * (depth // 4) + turns[: depth % 4 // 2]
     rows, block = np.arange(offset, dtype=np.int32), np.zeros(offset, np.int32)
     new = np.ones(offset, bool)
-    for _ in range(depth // 2):
-        number = pair[rows]
+    for code, earlier in turns:
+        number = code[rows]
         order = np.argsort(number, kind="stable")
         number, block, rows = number[order], block[order], earlier[rows[order]]
         np.not_equal(number[1:], number[:-1], out=new[1:])
@@ -353,7 +359,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     buckets = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
 
     def by_bucket(sent: DataFrame, judge: Callable) -> DataFrame:
-        dealt = sent.repartitionByRange(buckets, "bucket").sortWithinPartitions("bucket", "chunk")
+        # By hash, since cutting ranges would compute the rows twice; more parts than buckets keep these apart.
+        dealt = sent.repartition(4 * buckets, "bucket").sortWithinPartitions("bucket", "chunk")
         return written(dealt.mapInArrow(judge, "bucket int, chunk long, bits binary"), "repeat-answers")
 
     def answers(found: DataFrame, column: str) -> DataFrame:
