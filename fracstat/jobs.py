@@ -24,7 +24,8 @@ from fracstat.plans import studies as ST
 from fracstat.session import job_dir
 from fracstat.sources import export_csv as X
 from fracstat.sources.sinks import write_and_read, write_table
-from fracstat.sources.tables import export_lines, production_monthly, well_records
+from fracstat.sources.tables import WELL_RECORDS_SCHEMA, export_lines, production_monthly, well_records
+from fracstat.streaming.state import append_run, read_batches
 
 
 # ---- design and fluid study -------------------------------------------------
@@ -323,8 +324,11 @@ def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def well_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new version of the current well table (latest record per API)."""
-    current = QA.well_record_upsert(well_records(spark, data_dir))
+    """Merge the export into the well table kept for ``data_dir`` and write the
+    new current table (latest record per API over all exports merged so far)."""
+    kept = f"{_state_dir(spark, 'well_record_upsert', data_dir)}/records"
+    append_run(QA.well_record_upsert(well_records(spark, data_dir)), kept)
+    current = QA.well_record_upsert(read_batches(spark, kept, WELL_RECORDS_SCHEMA))
     return write_and_read(current, job_dir(spark, "well_record_upsert", fresh=True))
 
 

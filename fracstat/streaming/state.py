@@ -1,4 +1,4 @@
-"""State of streaming jobs: one folder of rows per micro-batch, never rewritten.
+"""State of streaming and upsert jobs: one folder of rows per batch, never rewritten.
 
 A batch writes its rows to ``<table>/batch=<id>`` and touches nothing else. A
 batch that was stopped half-way is replayed by Spark with the same id and rows
@@ -7,11 +7,13 @@ is current is decided when the table is read: the latest row of each key wins,
 whatever the order in which batches arrived.
 
 Structured Streaming's checkpoint records which input files each micro-batch
-read, so a restarted query resumes after the last committed batch.
+read, so a restarted query resumes after the last committed batch. Jobs that
+merge a whole delivery per run have no such ids: each run adds a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -32,6 +34,11 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def append_run(rows: DataFrame, table: str) -> None:
+    """Write the rows of one run to a new folder beside those of all other runs."""
+    rows.write.parquet(f"{table}/batch=run-{uuid.uuid4().hex}")
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The rows of all batches."""
     return read_or_empty(spark, table, schema).select(*schema.names)
