@@ -24,7 +24,13 @@ from fracstat.plans import studies as ST
 from fracstat.session import job_dir
 from fracstat.sources import export_csv as X
 from fracstat.sources.sinks import write_and_read, write_table
-from fracstat.sources.tables import WELL_RECORDS_SCHEMA, export_lines, production_monthly, well_records
+from fracstat.sources.tables import (
+    PRODUCTION_MONTHLY_SCHEMA,
+    WELL_RECORDS_SCHEMA,
+    export_lines,
+    production_monthly,
+    well_records,
+)
 from fracstat.streaming.state import append_run, read_batches
 
 
@@ -333,9 +339,12 @@ def well_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a new version of the corrected production table (latest line per
-    API, month and lease line)."""
-    current = PR.monthly_report_upsert(production_monthly(spark, data_dir))
+    """Apply the delivered lines to the production table kept for ``data_dir``
+    and write the new corrected table (latest line per API, month and lease
+    line over all deliveries so far)."""
+    kept = f"{_state_dir(spark, 'monthly_report_upsert', data_dir)}/lines"
+    append_run(PR.monthly_report_upsert(production_monthly(spark, data_dir)), kept)
+    current = PR.monthly_report_upsert(read_batches(spark, kept, PRODUCTION_MONTHLY_SCHEMA))
     return write_and_read(current, job_dir(spark, "monthly_report_upsert", fresh=True))
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fracstat import jobs
+from fracstat.plans import production as PR
 from fracstat.plans import quality as QA
 
 
@@ -29,6 +30,7 @@ def _deliveries(table: pa.Table, stamp: str) -> dict[str, pa.Table]:
     "job,current,name,stamp",
     [
         (jobs.well_record_upsert, QA.well_record_upsert, "well_records", "ExportedAt"),
+        (jobs.monthly_report_upsert, PR.monthly_report_upsert, "production_monthly", "ReportedAt"),
     ],
 )
 def test_later_deliveries_are_merged_in_any_order(spark, sf0001, scratch, job, current, name, stamp):
