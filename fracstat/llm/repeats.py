@@ -8,6 +8,9 @@ question, so the work is cut into pieces that can't miss a repeat:
    Equal windows have equal keys. Consecutive windows with one key form a piece.
    Documents are stored in chunks. Each chunk sends its distinct keys to the
    buckets they hash to and learns which of them other documents have too.
+   A phrase shorter than 50 bytes that stands in many documents gives one key to
+   many different pieces. Windows with such a crowded key get a new one, from
+   their 32-byte strings, and if that is crowded too, from all their 50 bytes.
 2. Pieces with such keys go to their key's bucket, equal ones of a chunk once,
    with the smallest id that holds them.
 3. In a bucket, equal pieces are folded again. Where one key has different
@@ -41,11 +44,12 @@ from fracstat.llm.wordbytes import BACK, EXACT_VALUES, STEP, mixed, pieces, powe
 from fracstat.session import job_dir
 from fracstat.sources.tables import read_table
 
-LENGTH, GRAM = 50, 16
+LENGTH, GRAMS = 50, (16, 32, 50)
 CHUNK_BYTES = 1 << 22
 BUCKET_BYTES = 1 << 24
 MERGE_BYTES, SHARDS = 1 << 19, 2
 PIECE_WINDOWS = 32
+KEY_BYTES = 1 << 21
 
 CHUNK = "chunk long, doc_ids binary, bounds binary, text binary, size int"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -71,37 +75,51 @@ class Chunk:
         self.number = row["chunk"]
         self.doc_ids, self.bounds = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["bounds"], "<i8")
         self.data = np.frombuffer(pa.decompress(row["text"], row["size"], "zstd", asbytes=True), np.uint8) if row["size"] else np.zeros(0, np.uint8)
+        self.text = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.bounds))
+        self.settled = []
+        self._cut(GRAMS[0], self.text[: max(0, len(self.data) - LENGTH + 1)] == self.text[LENGTH - 1 :])
+
+    def _cut(self, gram: int, wanted: np.ndarray) -> None:
+        """Pieces are runs of at most 32 wanted windows with one key in one document."""
         self.start = self.end = self.doc = np.zeros(0, np.int64)
         self.key = np.zeros(0, np.uint64)
-        if len(self.data) >= LENGTH:
-            self._cut()
+        if wanted.any():
+            n, text = len(self.data), self.text
+            total = np.zeros(n + 1, np.uint64)
+            np.cumsum(EXACT_VALUES[self.data] * power(STEP, n), out=total[1:])
+            least = mixed((total[gram:] - total[:-gram]) * power(BACK, n)[: n - gram + 1])
+            width, step = LENGTH - gram + 1, 1
+            while 2 * step <= width:
+                least, step = np.minimum(least[:-step], least[step:]), 2 * step
+            least = np.minimum(least[: len(least) - (width - step)], least[width - step :])
+            new = np.concatenate(([True], (least[1:] != least[:-1]) | (text[1 : len(least)] != text[: len(least) - 1]) | (wanted[1:] != wanted[:-1])))
+            first = np.flatnonzero(new)
+            new |= (np.arange(len(least)) - first[np.cumsum(new) - 1]) % PIECE_WINDOWS == 0
+            at = np.append(np.flatnonzero(new), len(least))
+            kept = wanted[at[:-1]]
+            self.start, self.end = at[:-1][kept], at[1:][kept]
+            # Smallest hashes are small; mixed again, they spread evenly over the buckets.
+            self.key, self.doc = mixed(least[self.start]), text[self.start]
         self.keys, self.key_of = np.unique(self.key, return_inverse=True)
 
-    def _cut(self) -> None:
-        """Pieces are runs of at most 32 windows with one key in one document."""
-        n = len(self.data)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(EXACT_VALUES[self.data] * power(STEP, n), out=total[1:])
-        least = mixed((total[GRAM:] - total[:-GRAM]) * power(BACK, n)[: n - GRAM + 1])
-        width, step = LENGTH - GRAM + 1, 1
-        while 2 * step <= width:
-            least, step = np.minimum(least[:-step], least[step:]), 2 * step
-        least = np.minimum(least[: len(least) - (width - step)], least[width - step :])
-        text = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.bounds))
-        inside = text[: len(least)] == text[LENGTH - 1 :]
-        new = np.concatenate(([True], (least[1:] != least[:-1]) | (text[1 : len(least)] != text[: len(least) - 1]) | (inside[1:] != inside[:-1])))
-        first = np.flatnonzero(new)
-        new |= (np.arange(len(least)) - first[np.cumsum(new) - 1]) % PIECE_WINDOWS == 0
-        at = np.append(np.flatnonzero(new), len(least))
-        kept = inside[at[:-1]]
-        self.start, self.end = at[:-1][kept], at[1:][kept]
-        # Smallest hashes are small; mixed again, they spread evenly over the buckets.
-        self.key, self.doc = mixed(least[self.start]), text[self.start]
-
-    def keep_shared(self, shared: np.ndarray) -> None:
-        """Go on with pieces whose key other documents have; number the distinct ones by key."""
-        kept = shared[self.key_of]
-        self.start, self.end, self.key, self.doc = (a[kept] for a in (self.start, self.end, self.key, self.doc))
+    def settle(self, answers: list[dict], buckets: int, longer: int) -> None:
+        """Keep pieces whose key other documents have; cut those with crowded keys anew, by longer strings."""
+        at = _bucket_bounds(self.keys, buckets)
+        shared, crowded = np.zeros((2, len(self.keys)), bool)
+        for answer in answers:
+            x, y = at[answer["bucket"]], at[answer["bucket"] + 1]
+            shared[x:y], crowded[x:y] = np.unpackbits(np.frombuffer(answer["bits"], np.uint8).reshape(2, -1), axis=1, count=y - x)
+        again = crowded[self.key_of]
+        kept = shared[self.key_of] & ~again
+        self.settled.append([a[kept] for a in (self.start, self.end, self.key, self.doc)])
+        edge = np.zeros(len(self.data) + 1, np.int8)
+        edge[self.start[again]] += 1
+        edge[self.end[again]] -= 1
+        self._cut(longer, np.cumsum(edge, dtype=np.int8)[: max(0, len(self.data) - LENGTH + 1)] > 0)
+
+    def fold(self) -> None:
+        """Go on with the settled pieces; number the distinct ones by key."""
+        self.start, self.end, self.key, self.doc = map(np.concatenate, zip(*self.settled, strict=True))
         content = run_hashes(self.data, self.start, self.end + LENGTH - 1) if len(self.data) else np.zeros(0, np.uint64)
         ids = self.doc_ids[self.doc]
         order = np.lexsort((ids, content, self.key))
@@ -138,7 +156,8 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-_KEYS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("many", pa.binary())])
+_KEYS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("many", pa.binary()), ("pieces", pa.binary())])
+_SHARED = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("bits", pa.binary()), ("crowded", pa.bool_())])
 _ANSWER = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("bits", pa.binary())])
 _PIECES = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("docs", pa.binary()), ("widths", pa.binary()), ("text", pa.binary())])
 
@@ -146,14 +165,15 @@ _PIECES = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("keys", pa.
 def _send_keys(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row)
+            for i in range(batch.num_rows):
+                chunk = _settled_chunk(batch.slice(i, 1).to_pylist()[0], buckets)
                 first = np.full(len(chunk.keys), len(chunk.doc_ids))
                 np.minimum.at(first, chunk.key_of, chunk.doc)
                 many = np.zeros(len(chunk.keys), bool)
                 many[chunk.key_of[chunk.doc > first[chunk.key_of]]] = True
+                count = np.minimum(np.bincount(chunk.key_of, minlength=len(chunk.keys)), 0xFFFF).astype("<u2")
                 at = _bucket_bounds(chunk.keys, buckets)
-                yield _batch([(b, chunk.number, chunk.keys[x:y].tobytes(), np.packbits(many[x:y]).tobytes()) for b, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if x < y], _KEYS)
+                yield _batch([(b, chunk.number, chunk.keys[x:y].tobytes(), np.packbits(many[x:y]).tobytes(), count[x:y].tobytes()) for b, (x, y) in enumerate(zip(at[:-1], at[1:], strict=True)) if x < y], _KEYS)
 
     return run
 
@@ -172,24 +192,29 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield rows
 
 
-def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _by_bucket(batches):
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
-        many = np.concatenate([np.unpackbits(np.frombuffer(r["many"], np.uint8), count=len(k)) for r, k in zip(rows, keys, strict=True)])
-        _, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-        shared = (count >= 2) | (np.bincount(which, many) > 0)
-        ends = np.cumsum([len(k) for k in keys])
-        yield _batch([(r["bucket"], r["chunk"], np.packbits(shared[which[e - len(k) : e]]).tobytes()) for r, k, e in zip(rows, keys, ends, strict=True)], _ANSWER)
+def _find_shared(most: float) -> Callable:
+    """For each chunk's keys, whether other documents have them, and if so, whether in more than ``most`` pieces."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_bucket(batches):
+            keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+            many = np.concatenate([np.unpackbits(np.frombuffer(r["many"], np.uint8), count=len(k)) for r, k in zip(rows, keys, strict=True)])
+            _, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+            shared = (count >= 2) | (np.bincount(which, many) > 0)
+            crowded = shared & (np.bincount(which, np.concatenate([np.frombuffer(r["pieces"], "<u2") for r in rows])) > most)
+            found = np.stack((shared, crowded))[:, which]
+            ends = np.cumsum([len(k) for k in keys])
+            parts = [found[:, e - len(k) : e] for k, e in zip(keys, ends, strict=True)]
+            yield _batch([(r["bucket"], r["chunk"], np.packbits(p, axis=1).tobytes(), bool(p[1].any())) for r, p in zip(rows, parts, strict=True)], _SHARED)
+
+    return run
 
-def _shared_chunk(row: dict, buckets: int) -> Chunk:
+
+def _settled_chunk(row: dict, buckets: int) -> Chunk:
     chunk = Chunk(row)
-    at = _bucket_bounds(chunk.keys, buckets)
-    shared = np.zeros(len(chunk.keys), bool)
-    for answer in row["shared"] or ():
-        x, y = at[answer["bucket"]], at[answer["bucket"] + 1]
-        shared[x:y] = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=y - x)
-    chunk.keep_shared(shared)
+    for gram, longer in zip(GRAMS, (*GRAMS[1:], LENGTH), strict=True):
+        if f"shared_{gram}" in row:
+            chunk.settle(row[f"shared_{gram}"] or [], buckets, longer)
     return chunk
 
 
@@ -203,7 +228,8 @@ def _send_pieces(buckets: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                chunk = _shared_chunk(batch.slice(i, 1).to_pylist()[0], buckets)
+                chunk = _settled_chunk(batch.slice(i, 1).to_pylist()[0], buckets)
+                chunk.fold()
                 own = chunk.distinct
                 keys, docs = chunk.key[own], chunk.doc_ids[chunk.doc[own]]
                 start, width = chunk.start[own], (chunk.end - chunk.start)[own]
@@ -321,7 +347,7 @@ def _slices(start: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, n
 
 
 def _key_groups(pieces_: np.ndarray, key_of: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
-    """Pieces in groups of about ``MERGE_BYTES``, never parting those of one key."""
+    """Pieces in groups of about ``MERGE_BYTES``, never parting those of one key, which have ``KEY_BYTES`` at most."""
     if len(pieces_):
         group = np.cumsum(size[pieces_]) // MERGE_BYTES
         first = np.concatenate(([True], key_of[pieces_][1:] != key_of[pieces_][:-1]))
@@ -335,43 +361,61 @@ def _clean(buckets: int) -> Callable:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                chunk = _shared_chunk(row, buckets)
+                chunk = _settled_chunk(row, buckets)
+                chunk.fold()
                 masks = b"".join(a["bits"] for a in sorted(row["masks"] or (), key=lambda a: a["bucket"]))
                 yield _batch(list(chunk.cleaned(np.frombuffer(masks, "<u4"))), schema)
 
     return run
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Remove from ``docs`` (doc_id, text) the passages that a document with a smaller id holds.
+def _by_bucket_number(sent: DataFrame, judge: Callable, buckets: int, schema: str = "bucket int, chunk long, bits binary") -> DataFrame:
+    # By hash, since cutting ranges would compute the rows twice; more parts than buckets keep these apart.
+    dealt = sent.repartition(4 * buckets, "bucket").sortWithinPartitions("bucket", "chunk")
+    return written(dealt.mapInArrow(judge, schema), "repeat-answers")
 
-    Returns per row: doc_id, n_bytes (UTF-8), n_removed, n_spans (maximal
-    removed runs) and kept_sha256 of what is left. Null and empty texts have no
-    bytes; texts under 50 bytes lose nothing. Rows with one doc_id don't remove
-    each other's passages. Rows without a doc_id are left out.
+
+def _answered(chunks: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    answers = found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "bits")).alias(column))
+    return chunks.join(answers.hint("merge"), "chunk", "left")
+
+
+def shared_pieces(docs: DataFrame, key_bytes: int = KEY_BYTES) -> tuple[DataFrame, DataFrame, int]:
+    """The chunks of ``docs`` with what is known of their keys, the pieces to compare, and the number of buckets.
+
+    Different pieces with one key have at most ``key_bytes`` together.
     """
     spark = docs.sparkSession
     name = f"repeat_chunks_{uuid.uuid4().hex}"
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(_chunks, CHUNK)
     chunks.write.bucketBy(files, "chunk").option("path", job_dir(spark, "repeat-chunks", fresh=True)).saveAsTable(name)
-    chunks = spark.table(name)
-    buckets = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
+    known = spark.table(name)
+    buckets = max(1, -(-(known.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
+    for gram in GRAMS:
+        # Windows that are equal as a whole are folded, however many there are.
+        most = key_bytes // (PIECE_WINDOWS + LENGTH - 1) if gram < LENGTH else float("inf")
+        keys = known.mapInArrow(_send_keys(buckets), "bucket int, chunk long, keys binary, many binary, pieces binary")
+        found = _by_bucket_number(keys, _find_shared(most), buckets, "bucket int, chunk long, bits binary, crowded boolean")
+        known = _answered(known, found, f"shared_{gram}")
+        if found.where("crowded").isEmpty():
+            break
+    sent = known.mapInArrow(_send_pieces(buckets), "bucket int, chunk long, keys binary, docs binary, widths binary, text binary")
+    return known, sent, buckets
 
-    def by_bucket(sent: DataFrame, judge: Callable) -> DataFrame:
-        # By hash, since cutting ranges would compute the rows twice; more parts than buckets keep these apart.
-        dealt = sent.repartition(4 * buckets, "bucket").sortWithinPartitions("bucket", "chunk")
-        return written(dealt.mapInArrow(judge, "bucket int, chunk long, bits binary"), "repeat-answers")
 
-    def answers(found: DataFrame, column: str) -> DataFrame:
-        return found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "bits")).alias(column))
+def without_repeats(docs: DataFrame, key_bytes: int = KEY_BYTES) -> DataFrame:
+    """Remove from ``docs`` (doc_id, text) the passages that a document with a smaller id holds.
 
-    keys = chunks.mapInArrow(_send_keys(buckets), "bucket int, chunk long, keys binary, many binary")
-    shared = answers(by_bucket(keys, _find_shared), "shared")
-    known = chunks.join(shared.hint("merge"), "chunk", "left")
-    sent = known.mapInArrow(_send_pieces(buckets), "bucket int, chunk long, keys binary, docs binary, widths binary, text binary")
-    masks = answers(by_bucket(sent, _judge), "masks")
-    return known.join(masks.hint("merge"), "chunk", "left").mapInArrow(_clean(buckets), RESULT)
+    Returns per row: doc_id, n_bytes (UTF-8), n_removed, n_spans (maximal
+    removed runs) and kept_sha256 of what is left. Null and empty texts have no
+    bytes; texts under 50 bytes lose nothing. Rows with one doc_id don't remove
+    each other's passages. Rows without a doc_id are left out. ``key_bytes``
+    bounds the text that has to be merged in one place.
+    """
+    known, sent, buckets = shared_pieces(docs, key_bytes)
+    masks = _by_bucket_number(sent, _judge, buckets)
+    return _answered(known, masks, "masks").mapInArrow(_clean(buckets), RESULT)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

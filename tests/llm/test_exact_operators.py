@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from fracstat.llm import chat, contamination, mixing, near_copies, repeats, tokens, url_rules
 from fracstat.llm.components import components
 
+from .conftest import prose
+
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -44,7 +49,7 @@ def test_components_of_a_chain(spark):
     assert dict(components(links).collect()) == {**{i: 0 for i in range(21)}, 40: 40, 41: 40}
 
 
-def test_repeats_match_a_set_of_windows(docs, rows, no_docs):
+def without_seen_windows(rows: list[tuple]) -> list[tuple]:
     seen, want = set(), []
     for i, text, *_ in rows:
         raw = (text or "").encode()
@@ -57,11 +62,33 @@ def test_repeats_match_a_set_of_windows(docs, rows, no_docs):
         spans = int((np.diff(np.concatenate(([0], gone.astype(int)))) == 1).sum())
         kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
         want.append((i, len(raw), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_repeats_match_a_set_of_windows(docs, rows, no_docs):
+    want = without_seen_windows(rows)
     assert found(repeats.without_repeats(docs)) == want
     assert sum(r[2] for r in want) > 1000
     assert repeats.without_repeats(no_docs).count() == 0
 
 
+def test_phrases_in_many_documents_are_merged_in_small_parts(spark):
+    rng = random.Random(8)
+    phrases = [prose(rng, 40)[:n] for n in (30, 45, 70)]
+    rows = [(i, " ".join(prose(rng, 12) + " " + p for p in phrases) + prose(rng, 12)) for i in range(300)]
+    rows += [(300 + i, rows[7 * i][1][20:200] + "=" * 90) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    most = 4000
+    texts = defaultdict(set)
+    for row in repeats.shared_pieces(docs, most)[1].collect():
+        widths = np.frombuffer(row["widths"], np.uint8).astype(int) + 49
+        text = pa.decompress(row["text"], int(widths.sum()), "zstd", asbytes=True)
+        for key, end, width in zip(np.frombuffer(row["keys"], np.uint64).tolist(), np.cumsum(widths), widths, strict=True):
+            texts[key].add(text[end - width : end])
+    assert 0 < max(sum(map(len, t)) for t in texts.values()) <= most
+    assert found(repeats.without_repeats(docs, most)) == without_seen_windows(rows)
+
+
 def test_contamination_matches_a_plain_search(spark, docs, rows, no_docs):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words = lambda t: pattern.findall((t or "").translate(LOWER))
