@@ -20,6 +20,7 @@ from fracstat.plans import locations as LO
 from fracstat.plans import production as PR
 from fracstat.plans import profile as PF
 from fracstat.plans import quality as QA
+from fracstat.plans import spacing as SP
 from fracstat.plans import studies as ST
 from fracstat.session import job_dir
 from fracstat.sources import export_csv as X
@@ -249,6 +250,22 @@ def nearest_offset_well(spark: SparkSession, data_dir: str) -> DataFrame:
     return LO.nearest_offset_well(well_records(spark, data_dir))
 
 
+def matched_offset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.matched_offset_comparison(well_records(spark, data_dir))
+
+
+def parent_well_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.parent_well_spacing(well_records(spark, data_dir))
+
+
+def spacing_adjusted_fluid_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.spacing_adjusted_fluid_effect(well_records(spark, data_dir))
+
+
+def parent_well_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SP.parent_well_impact(production_monthly(spark, data_dir), well_records(spark, data_dir))
+
+
 def duplicate_api_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.duplicate_api_report(well_records(spark, data_dir))
 
@@ -349,33 +366,33 @@ def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fracstat.streaming import production as SP
+    from fracstat.streaming import production as STREAM
 
     state = _state_dir(spark, "stream_monthly_upsert", data_dir)
-    return SP.stream_monthly_upsert(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
+    return STREAM.stream_monthly_upsert(spark, STREAM.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_cumulative_oil(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fracstat.streaming import production as SP
+    from fracstat.streaming import production as STREAM
 
     state = _state_dir(spark, "stream_cumulative_oil", data_dir)
-    return SP.stream_cumulative_oil(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
+    return STREAM.stream_cumulative_oil(spark, STREAM.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_formation_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fracstat.streaming import production as SP
+    from fracstat.streaming import production as STREAM
 
     state = _state_dir(spark, "stream_formation_month_totals", data_dir)
-    return SP.stream_formation_month_totals(
-        spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), well_records(spark, data_dir), state
+    return STREAM.stream_formation_month_totals(
+        spark, STREAM.production_source(spark, data_dir, FILES_PER_BATCH), well_records(spark, data_dir), state
     )
 
 
 def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fracstat.streaming import production as SP
+    from fracstat.streaming import production as STREAM
 
     state = _state_dir(spark, "stream_late_report_alerts", data_dir)
-    return SP.stream_late_report_alerts(spark, SP.production_source(spark, data_dir, FILES_PER_BATCH), state)
+    return STREAM.stream_late_report_alerts(spark, STREAM.production_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,26 +43,31 @@ def normalized_fluid_comparison(records: DataFrame) -> DataFrame:
 
 
 def proppant_adjusted_effects(records: DataFrame) -> DataFrame:
-    """Fluid effect on ln(545-day oil) beside ln(proppant) and ln(lateral length).
-
-    One least-squares fit per stratum and pair. Spark sums each fit's means and
-    covariances in one pass; only these nine rows reach the driver.
-    """
+    """Fluid effect on ln(545-day oil) beside ln(proppant) and ln(lateral length)."""
     columns = {"y": "Prod545DayOil", "proppant": "TotalProppant", "lateral": "LateralLength"}
     design = design_join(fluid_rows(records, keyed=True), production_side(records, columns))
     design = design.where("y > 0 AND proppant > 0 AND lateral > 0")
     logs = [F.log(F.col(c).cast("double")).alias(c) for c in columns]
     samples = design.select(F.explode(fixed_strata()).alias("stratum"), cohort_array().alias("cohorts"), *logs)
-    samples = samples.select("stratum", F.explode("cohorts").alias("cohort"), *columns)
+    return adjusted_effects(samples.select("stratum", F.explode("cohorts").alias("cohort"), *columns), ["proppant", "lateral"])
+
+
+def adjusted_effects(samples: DataFrame, controls: list[str]) -> DataFrame:
+    """Effect of the first cohort of each pair on ``y``, with the ``controls`` held equal.
+
+    One least-squares fit per stratum and pair over samples (stratum, cohort, y
+    and controls). Spark sums each fit's means and covariances in one pass; only
+    these nine rows reach the driver.
+    """
+    spark = samples.sparkSession
     sides = [(a, b, c, float(c == a)) for a, b in PAIRS for c in (a, b)]
-    spark = records.sparkSession
     sides = F.broadcast(spark.createDataFrame(sides, "a string, b string, cohort string, fluid double"))
-    xs = ["fluid", "proppant", "lateral", "y"]
-    pairs = [(i, j) for i in range(4) for j in range(i, 4)]
+    xs = ["fluid", *controls, "y"]
+    k = range(len(xs))
     sums = samples.join(sides, "cohort").groupBy("stratum", "a", "b").agg(
         F.sum("fluid").cast("long").alias("n_a"),
         F.sum(1 - F.col("fluid")).cast("long").alias("n_b"),
-        *[F.covar_pop(xs[i], xs[j]).alias(f"c{i}{j}") for i, j in pairs],
+        *[F.covar_pop(xs[i], xs[j]).alias(f"c{i}{j}") for i in k for j in k if i <= j],
     )
     found = {(r["stratum"], r["a"], r["b"]): r for r in sums.collect()}
     rows = []
@@ -70,28 +75,30 @@ def proppant_adjusted_effects(records: DataFrame) -> DataFrame:
         for a, b in PAIRS:
             r = found.get((stratum, a, b))
             n_a, n_b = (r["n_a"], r["n_b"]) if r else (0, 0)
-            fit = _fit(np.array([[r[f"c{min(i, j)}{max(i, j)}"] for j in range(4)] for i in range(4)]), n_a + n_b) if r else None
-            effect, error, proppant, lateral = fit or (None,) * 4
+            fit = _fit(np.array([[r[f"c{min(i, j)}{max(i, j)}"] for j in k] for i in k]), n_a + n_b) if r else None
+            effect, error, *others = fit or (None,) * len(xs)
             p = math.erfc(abs(effect) / error / math.sqrt(2)) if error else None
-            rows.append((stratum, a, b, n_a, n_b, effect, error, proppant, lateral, p, ALPHA / 3, None if p is None else p < ALPHA / 3))
+            rows.append((stratum, a, b, n_a, n_b, effect, error, *others, p, ALPHA / 3, None if p is None else p < ALPHA / 3))
+    coefficients = ", ".join(f"{c}_coef double" for c in controls)
     schema = (
-        "stratum string, a string, b string, n_a long, n_b long, effect double, std_error double, proppant_coef double, "
-        "lateral_coef double, p_value double, alpha_adj double, significant boolean"
+        f"stratum string, a string, b string, n_a long, n_b long, effect double, std_error double, {coefficients}, "
+        "p_value double, alpha_adj double, significant boolean"
     )
     return spark.createDataFrame(rows, schema)
 
 
-def _fit(covariance: np.ndarray, n: int) -> tuple[float, float, float, float] | None:
+def _fit(covariance: np.ndarray, n: int) -> tuple[float, ...] | None:
     """(effect, its standard error, other coefficients) from a covariance matrix with y last."""
-    if n <= 4:
+    k = len(covariance) - 1
+    if n <= k + 1:
         return None
-    scale = np.sqrt(np.diag(covariance)[:3])
-    if (scale < 1e-12).any() or np.linalg.cond(covariance[:3, :3] / np.outer(scale, scale)) > 1e12:
+    scale = np.sqrt(np.diag(covariance)[:k])
+    if (scale < 1e-12).any() or np.linalg.cond(covariance[:k, :k] / np.outer(scale, scale)) > 1e12:
         return None
-    inverse = np.linalg.inv(covariance[:3, :3])
-    slopes = inverse @ covariance[:3, 3]
-    residual = max(n * (covariance[3, 3] - slopes @ covariance[:3, 3]), 0.0) / (n - 4)
-    return float(slopes[0]), math.sqrt(residual * inverse[0, 0] / n), float(slopes[1]), float(slopes[2])
+    inverse = np.linalg.inv(covariance[:k, :k])
+    slopes = inverse @ covariance[:k, k]
+    residual = max(n * (covariance[k, k] - slopes @ covariance[:k, k]), 0.0) / (n - k - 1)
+    return float(slopes[0]), math.sqrt(residual * inverse[0, 0] / n), *map(float, slopes[1:])
 
 
 def water_cut_by_formation_month(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -130,7 +137,7 @@ def decline_by_fluid(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_of_each(records: DataFrame, columns: list[str]) -> DataFrame:
+def greatest_of_each(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per API: the greatest value of each column among its latest records, null and NaN aside."""
     kinds = dict(records.dtypes)
     value = lambda c: F.when(~F.isnan(c), F.col(c)) if kinds[c] in ("double", "float") else F.col(c)
@@ -140,7 +147,7 @@ def _greatest_of_each(records: DataFrame, columns: list[str]) -> DataFrame:
 def _completed_in_reports(lines: DataFrame, records: DataFrame, columns: list[str]) -> DataFrame:
     """Wells completed since the first reported month, so that their first months are in the reports."""
     first = lines.agg(F.min("ReportMonth")).first()[0]
-    return _greatest_of_each(records, ["CompletionDate", *columns]).where(F.col("CompletionDate") >= F.lit(first))
+    return greatest_of_each(records, ["CompletionDate", *columns]).where(F.col("CompletionDate") >= F.lit(first))
 
 
 def fluid_type_curves(lines: DataFrame, records: DataFrame) -> DataFrame:
