@@ -32,7 +32,7 @@ from fracstat.sources.tables import (
     production_monthly,
     well_records,
 )
-from fracstat.streaming.state import append_run, read_batches
+from fracstat.streaming.current import CurrentTable
 
 
 # ---- design and fluid study -------------------------------------------------
@@ -66,10 +66,9 @@ def fluid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fluid comparison to a fresh Parquet folder and read it back
-    (writing to the same folder again overwrites it)."""
+    """Write the fluid comparison to a Parquet folder and read it back; a rerun overwrites the folder."""
     tests = FL.fluid_comparison(well_records(spark, data_dir))
-    return write_and_read(tests, job_dir(spark, "result_sink", fresh=True))
+    return write_and_read(tests, _state_dir(spark, "result_sink", data_dir))
 
 
 def win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,23 +345,29 @@ def _state_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return job_dir(spark, f"{job}/{digest}")
 
 
-def well_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into the well table kept for ``data_dir`` and write the
-    new current table (latest record per API over all exports merged so far)."""
-    kept = f"{_state_dir(spark, 'well_record_upsert', data_dir)}/records"
-    append_run(QA.well_record_upsert(well_records(spark, data_dir)), kept)
-    current = QA.well_record_upsert(read_batches(spark, kept, WELL_RECORDS_SCHEMA))
-    return write_and_read(current, job_dir(spark, "well_record_upsert", fresh=True))
+def _merged(table: CurrentTable, delivery: DataFrame) -> DataFrame:
+    table.add_new(delivery)
+    table.compact()
+    return table.read()
 
 
-def monthly_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the delivered lines to the production table kept for ``data_dir``
-    and write the new corrected table (latest line per API, month and lease
-    line over all deliveries so far)."""
-    kept = f"{_state_dir(spark, 'monthly_report_upsert', data_dir)}/lines"
-    append_run(PR.monthly_report_upsert(production_monthly(spark, data_dir)), kept)
-    current = PR.monthly_report_upsert(read_batches(spark, kept, PRODUCTION_MONTHLY_SCHEMA))
-    return write_and_read(current, job_dir(spark, "monthly_report_upsert", fresh=True))
+def well_record_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge an export into a current well table: the latest record per API over all exports so far.
+
+    ``table`` names it, so exports from any folder can be merged into one table;
+    by default each folder has its own.
+    """
+    path = job_dir(spark, f"well_record_upsert/{table}") if table else _state_dir(spark, "well_record_upsert", data_dir)
+    return _merged(CurrentTable(spark, path, WELL_RECORDS_SCHEMA, QA.well_record_upsert), well_records(spark, data_dir))
+
+
+def monthly_report_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Apply delivered lines to a corrected production table: the latest line per API, month and lease line.
+
+    ``table`` names it, as in :func:`well_record_upsert`.
+    """
+    path = job_dir(spark, f"monthly_report_upsert/{table}") if table else _state_dir(spark, "monthly_report_upsert", data_dir)
+    return _merged(CurrentTable(spark, path, PRODUCTION_MONTHLY_SCHEMA, PR.monthly_report_upsert), production_monthly(spark, data_dir))
 
 
 def stream_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,8 +123,9 @@ def null_profile(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     fractions = [isinstance(f.dataType, (T.DoubleType, T.FloatType)) for f in fields]
-    # Adding 0.0 makes the two zeros of a fractional column one value.
-    texts = [(F.col(f.name) + 0.0 if fraction else F.col(f.name)).cast("string") for f, fraction in zip(fields, fractions, strict=True)]
+    # Adding 0.0 makes the two zeros of a fractional column one value; two instants may share their local time.
+    plain = lambda f: F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+    texts = [(F.col(f.name) + 0.0 if fraction else plain(f)).cast("string") for f, fraction in zip(fields, fractions, strict=True)]
     pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), t.alias("value")) for i, t in enumerate(texts)])))
     counted = pairs.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n"))
     per = counted.groupBy("i").agg(

@@ -1,10 +1,9 @@
 """Streaming production reports: corrections, late lines, running totals.
 
-Report lines arrive as Parquet files in a folder. Each micro-batch appends its
-lines to the job's state (see :mod:`fracstat.streaming.state`), each line once
-and only the latest of those that correct each other within the batch. The
-corrected table, running totals and basin totals are derived when they are
-read, from the latest line of each well, month and lease line. No month is ever
+Report lines arrive as Parquet files in a folder. Each micro-batch is merged into
+the corrected production table (see :mod:`fracstat.streaming.current`), which is
+compacted at the end of a run, so a read touches each line once. Running totals
+and basin totals are derived from that table when they are read. No month is ever
 closed: a line for any month counts whenever it arrives. Wells' formations are
 joined when reading too, so a changed well table shows in all months.
 """
@@ -17,7 +16,8 @@ from pyspark.sql import types as T
 
 from fracstat.plans import production as PR
 from fracstat.sources.tables import PRODUCTION_MONTHLY, PRODUCTION_MONTHLY_SCHEMA, table_stream
-from fracstat.streaming.state import read_batches, read_or_empty, run_available, write_batch
+from fracstat.streaming.current import CurrentTable
+from fracstat.streaming.state import read_or_empty, run_available
 
 ALERTS_SCHEMA = T.StructType(
     [
@@ -30,20 +30,20 @@ ALERTS_SCHEMA = T.StructType(
 )
 
 
-def append_lines(batch: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Add a batch of report lines to the state."""
-    write_batch(PR.monthly_report_upsert(batch), f"{state_dir}/lines", batch_id)
-
-
 def received_lines(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
-    """Take in all lines that have arrived and return every line kept so far."""
-    run_available(source, lambda batch, batch_id: append_lines(batch, state_dir, batch_id), f"{state_dir}/checkpoint")
-    return read_batches(spark, f"{state_dir}/lines", PRODUCTION_MONTHLY_SCHEMA)
+    """Take in all lines that have arrived and return the corrected production table.
+
+    Every batch is merged into the table; taking one in again changes nothing.
+    """
+    table = CurrentTable(spark, f"{state_dir}/lines", PRODUCTION_MONTHLY_SCHEMA, PR.monthly_report_upsert)
+    run_available(source, lambda batch, _: table.add(batch), f"{state_dir}/checkpoint")
+    table.compact()
+    return table.read()
 
 
 def stream_monthly_upsert(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:
     """Keep the corrected production table current as lines stream in."""
-    return PR.monthly_report_upsert(received_lines(spark, source, state_dir))
+    return received_lines(spark, source, state_dir)
 
 
 def stream_cumulative_oil(spark: SparkSession, source: DataFrame, state_dir: str) -> DataFrame:

@@ -8,10 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from fracstat import jobs
+from fracstat.operators.latest import latest
+from fracstat.operators.profile import null_profile
 from fracstat.plans import production as PR
 from fracstat.plans import quality as QA
+from fracstat.streaming import current as CURRENT
+from fracstat.streaming.current import CurrentTable
 
 
 def _rows(df):
@@ -47,3 +52,92 @@ def test_later_deliveries_are_merged_in_any_order(spark, sf0001, scratch, job, c
             if part == order[0]:
                 assert got != expected
         assert got == expected
+
+
+def lines(spark, *rows):
+    """(key, value, version) rows."""
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ("k", "v", "at")])
+
+
+@pytest.fixture()
+def table(spark, scratch):
+    return CurrentTable(spark, scratch, SCHEMA, lambda rows: latest(rows, ["k"], "at"))
+
+
+def test_readers_see_whole_versions_while_others_write(spark, table, monkeypatch):
+    table.add(lines(spark, (1, 1, 1), (2, 1, 1)))
+    table.add(lines(spark, (1, 2, 2), (3, 1, 2)))
+    before, want = table.read(), [(1, 2, 2), (2, 1, 1), (3, 1, 2)]
+    write = table._write
+
+    def while_compacting(rows):
+        monkeypatch.setattr(table, "_write", write)
+        assert _rows(table.read()) == want
+        folder = write(rows)
+        table.add(lines(spark, (2, 5, 5)))
+        return folder
+
+    monkeypatch.setattr(table, "_write", while_compacting)
+    table.compact()
+    assert _rows(before) == want and len(table.version()[1]) == 2
+    assert _rows(table.read()) == [(1, 2, 2), (2, 5, 5), (3, 1, 2)]
+
+
+@pytest.mark.parametrize("step", ["_write", "_publish"])
+def test_a_stop_at_any_write_loses_nothing(spark, table, monkeypatch, step):
+    table.add(lines(spark, (1, 1, 1)))
+    table.add(lines(spark, (2, 1, 1)))
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(table, step, stopped)
+        for job in (table.compact, lambda: table.add(lines(spark, (1, 9, 9)))):
+            with pytest.raises(KeyboardInterrupt):
+                job()
+            assert _rows(table.read()) == [(1, 1, 1), (2, 1, 1)]
+    table.compact()
+    assert _rows(table.read()) == [(1, 1, 1), (2, 1, 1)] and len(table.version()[1]) == 1
+    assert not table._publish(table.version()[0], [])
+
+
+def test_repeated_deliveries_store_nothing_and_many_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(CURRENT, "MOST_FOLDERS", 3)
+    for i in range(6):
+        table.add_new(lines(spark, (i, 1, 1), (0, i, i)))
+    assert len(table.version()[1]) < 5
+    assert _rows(table.read()) == [(0, 5, 5), *[(i, 1, 1) for i in range(1, 6)]]
+    version = table.version()
+    table.add_new(lines(spark, (0, 5, 5), (3, 1, 1)))
+    assert table.version() == version
+
+
+def test_exports_from_several_folders_share_a_named_table(spark, sf0001, scratch):
+    parts = _deliveries(pq.read_table(f"{sf0001}/well_records.parquet"), "ExportedAt")
+    for part, rows in parts.items():
+        os.makedirs(f"{scratch}/{part}")
+        pq.write_table(rows, f"{scratch}/{part}/well_records.parquet")
+        got = jobs.well_record_upsert(spark, f"{scratch}/{part}", table=os.path.basename(scratch))
+    both = spark.read.parquet(*[f"{scratch}/{part}/well_records.parquet" for part in parts])
+    assert _rows(got) == _rows(QA.well_record_upsert(both))
+
+
+def test_result_sink_overwrites_its_folder(spark, sf0001):
+    first, second = jobs.result_sink(spark, sf0001).inputFiles(), jobs.result_sink(spark, sf0001)
+    assert {os.path.dirname(f) for f in first} == {os.path.dirname(f) for f in second.inputFiles()}
+    assert second.count() == 9
+
+
+def test_null_profile_tells_repeated_hours_apart(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+    try:
+        # Both are 01:30 on the day that summer time ends.
+        hours = spark.sql("SELECT timestamp_seconds(t) AS t FROM VALUES (1604215800), (1604219400) AS v(t)")
+        assert null_profile(hours).first()["n_distinct"] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
