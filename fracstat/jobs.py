@@ -17,6 +17,7 @@ from fracstat.plans import fluid as FL
 from fracstat.plans import formation as FM
 from fracstat.plans import labels as LB
 from fracstat.plans import locations as LO
+from fracstat.plans import peers as PE
 from fracstat.plans import production as PR
 from fracstat.plans import profile as PF
 from fracstat.plans import quality as QA
@@ -265,6 +266,14 @@ def parent_well_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return SP.parent_well_impact(production_monthly(spark, data_dir), well_records(spark, data_dir))
 
 
+def refracture_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PE.refracture_candidates(well_records(spark, data_dir))
+
+
+def operator_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PE.operator_learning_curve(well_records(spark, data_dir))
+
+
 def duplicate_api_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.duplicate_api_report(well_records(spark, data_dir))
 
@@ -415,6 +424,12 @@ def incremental_design_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return SD.refresh_design(spark, SD.records_source(spark, data_dir, FILES_PER_BATCH), state)
 
 
+def study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fracstat.streaming.study import refresh_study
+
+    return refresh_study(spark, well_records(spark, data_dir), _state_dir(spark, "study_refresh", data_dir))
+
+
 # ---- approximations, models and resampling ---------------------------------
 
 def approx_median_curve(spark: SparkSession, data_dir: str) -> DataFrame:

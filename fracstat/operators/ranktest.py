@@ -222,3 +222,43 @@ def kruskal_wallis(
     h = F.when(ok, F.try_divide(h_raw, denom))
     out = per.select(*by, k.cast("int").alias("k"), big_n.cast("long").alias("n"), h.alias("h"), (k - 1).cast("int").alias("df"))
     return out.withColumn("p_value", F.when(F.col("h").isNotNull(), chi2_sf(F.col("h"), F.col("df"))))
+
+
+def kendall(samples: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
+    """Kendall's rank correlation of ``x`` (whole numbers from 0) and ``y``, per group, with ties.
+
+    Pairs that rise or fall together are counted without forming them. Two
+    values of ``x`` first differ at one of their bits; there, the rows with a 0
+    are ranked by ``y`` against those with a 1, among the rows whose higher bits
+    agree. Every row is ranked once for each bit, and no group is kept together.
+
+    Returns ``by``, n, rises, falls, tau and p_value (normal approximation with
+    continuity correction); the last two are null if x or y doesn't vary.
+    """
+    by = list(by)
+    pairs = value_counts(samples, [*by, x], y)
+    highest = (samples.agg(F.max(x)).first()[0] or 0).bit_length()
+    at = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(highest - 1, 0)))).alias("__bit"))
+    side = F.expr(f"shiftright({x}, __bit) & 1")
+    at = at.select(*by, "__bit", F.expr(f"shiftright({x}, __bit + 1)").alias("__above"), F.col(y).alias("__y"), side.alias("__side"), "cnt")
+    keys = [*by, "__bit", "__above"]
+    sides = at.groupBy(*keys, "__y").agg(*[F.sum(F.when(F.col("__side") == s, F.col("cnt")).otherwise(0)).alias(f"__s{s}") for s in (0, 1)])
+    below = with_counts_below(sides, keys, "__y", ["__s0", "__s1"])
+    moves = below.groupBy(*by).agg(F.sum(F.expr("__s1 * __s0_below")).alias("rises"), F.sum(F.expr("__s0 * __s1_below")).alias("falls"))
+
+    def ties(column: str, tag: str) -> DataFrame:
+        t = F.col("t").cast("double")
+        terms = {"2": t * (t - 1), "v": t * (t - 1) * (2 * t + 5), "3": t * (t - 1) * (t - 2)}
+        return pairs.groupBy(*by, column).agg(F.sum("cnt").alias("t")).groupBy(*by).agg(F.sum("t").alias(f"{tag}n"), *[F.sum(v).alias(tag + k) for k, v in terms.items()])
+
+    every = null_safe_join(null_safe_join(moves, ties(x, "x"), by), ties(y, "y"), by).withColumn("n", F.col("xn").cast("double"))
+    variance = (
+        "(n * (n - 1) * (2 * n + 5) - xv - yv) / 18 + try_divide(x2 * y2, 2 * n * (n - 1)) + IF(n > 2, try_divide(x3 * y3, 9 * n * (n - 1) * (n - 2)), 0)"
+    )
+    varies = "n * (n - 1) > x2 AND n * (n - 1) > y2"
+    return (
+        every.withColumn("tau", F.expr(f"IF({varies}, (rises - falls) / (sqrt(n * (n - 1) - x2) / 2 * sqrt(n * (n - 1) - y2)), NULL)"))
+        .withColumn("z", F.expr(f"IF({varies}, greatest(0, abs(rises - falls) - 1) / sqrt({variance}), NULL)"))
+        .withColumn("p_value", normal_p_of("z"))
+        .select(*by, F.col("xn").alias("n"), "rises", "falls", "tau", "p_value")
+    )
