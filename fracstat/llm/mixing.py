@@ -145,15 +145,12 @@ def sizes(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix: each row as often as it is taken, columns unchanged.
 
-    Rows that share a doc_id share one decision, the largest of theirs.
+    Rows that share a doc_id share one decision, the largest of theirs; so do those without one.
     """
-    copies = taken_words(sizes(docs), **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    times = copies.where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (
-        docs.join(times, docs["doc_id"] == times["_id"])
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-        .select(*[docs[c] for c in docs.columns])
-    )
+    copies = taken_words(sizes(docs), **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    taken = rows.join(copies, rows["doc_id"].eqNullSafe(copies["doc_id"])).select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
