@@ -9,7 +9,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from fracstat.llm import filter_audit, infill, resharding
+from fracstat.llm import filter_audit, infill, mixing, near_copies, resharding
 
 LABELS = [(i, i % 2, i % 3 % 2) for i in range(0, 60, 2)] + [(4, 1, 1), (None, 1, 1)]
 
@@ -140,3 +140,43 @@ def test_reshard_evens_out_and_leaves_even_shards_alone(spark, docs, no_docs):
     odd = docs.selectExpr("*", "null as shard", "null as slot").selectExpr("doc_id", "text", "source hash", "cast(shard as int) shard", "cast(slot as long) slot")
     assert resharding.reshard(odd, 4).count() == docs.count()
     assert resharding.reshard(odd.limit(0), 4).count() == 0
+
+
+def test_pipeline_filters_take_clashing_columns_and_null_ids(spark, rows):
+    """Columns named like those that the filters use inside, and rows without an id."""
+    clashing = ["copies", "_copy", "row", "size", "leader", "component", "kept", "band"]
+    table = spark.createDataFrame([(*r[:2], r[3], *clashing) for r in [*rows, (None, "one more text", None, "a")]], ["doc_id", "text", "source", *clashing])
+    kept = near_copies.without_near_copies(table)
+    mixed = mixing.mixed_documents(table, total=2.0)
+    assert kept.columns == mixed.columns == table.columns
+    assert kept.where("doc_id IS NULL").count() == 1 and mixed.where("doc_id IS NULL").count() == 2
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(clashing)}
+
+
+def test_a_crowd_below_the_threshold_keeps_its_few_links(spark):
+    """All pairs of a crowd are nearly alike, and a handful of them are linked."""
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(300), 11):
+            words[at] = f"own{i}-{at}"
+        texts.append(words)
+    texts += [[*texts[i][:-2], "end"] for i in range(0, 20, 5)]
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(sets)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                first, last = sorted((root(i), root(j)))
+                group[last] = first
+    found = near_copies.near_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: root(i) for i in range(len(sets))}
+    assert 4 <= sum(root(i) != i for i in range(len(sets))) < 100
