@@ -41,6 +41,7 @@ def refresh_study(spark: SparkSession, records: DataFrame, state_dir: str) -> Da
     for month in sorted(r[0] for r in delivered.select("month").distinct().collect() if r[0]):
         if month not in done:
             wells.add(delivered.where(F.col("month") == F.lit(month)).drop("month"))
+            wells.compact()  # the tests read the table several times
             results.add(fluid_comparison(wells.read()).select(F.lit(month).alias("month"), *TESTS))
 
     winner = F.when(F.col("significant"), F.when(F.col("wins_a") > F.col("wins_b"), F.col("a")).otherwise(F.col("b")))
