@@ -10,11 +10,13 @@ their sets overlap by 75% or more (Jaccard). Steps:
 3. Classes that agree on a band meet in a bucket. Each is compared with the
    bucket's smallest member: first by sketch, then, if that is close enough, on
    the full sets. A bucket of any size costs one comparison a member.
-4. Connected classes form components. Members of one bucket that are still in
-   different components may yet be linked with each other. Those pairs are
-   compared too, but for the ones whose distances from the bucket's smallest
-   member already differ by more than a link allows (the triangle inequality).
-   Components are computed again.
+4. Connected classes form components. Documents that met one leader but are
+   still in different components may yet be linked with each other. They meet
+   in blocks of bounded size, each document once per pair of blocks instead of
+   once per pair of documents: sketches first, then full sets. Documents in the
+   leader's own component aren't compared with each other, and those so near to
+   the leader that no outsider can be linked with them stay away (the triangle
+   inequality). Components are computed again.
 
 A pair at exactly 75% fails to share any of 40 bands once in some 4 million.
 The sketch's threshold lies four standard deviations beyond that similarity.
@@ -43,6 +45,8 @@ SKETCH_MOST = 363
 SKETCH_DISTANCE = 0.3
 #: Comparisons against one document that one task gets at a time.
 PER_LEADER = 512
+#: About as many documents, and shingles, are in one block.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 19
 
 _rng = np.random.default_rng(5)
 _XOR = _rng.integers(0, 1 << 32, (SAMPLES, 1), dtype=np.uint32)
@@ -165,6 +169,86 @@ def compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link documents of two blocks that are in different components, once for each merger."""
+    unit, rows = None, []
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            names = zip(*(piece.column(name).to_pylist() for name in ("leader", "i", "j")), strict=True)
+            values = zip(*(piece.column(name).to_pylist() for name in ("doc_id", "component", "block", "sketch")), strict=True)
+            for name, value, shingles in zip(names, values, shingle_sets(piece.column("text")), strict=True):
+                if name != unit:
+                    yield _mergers(rows, unit)
+                    unit, rows = name, []
+                rows.append((*value, shingles))
+    yield _mergers(rows, unit)
+
+
+def _mergers(rows: list[tuple], unit: tuple | None) -> pa.RecordBatch:
+    found: list[tuple[int, int]] = []
+    if len(rows) > 1:
+        ids, component, block, sketch, sets = zip(*rows, strict=True)
+        component, block = np.array(component), np.array(block)
+        sketch = np.array(sketch, np.int64).view(np.uint64)
+        size = np.array([len(s) for s in sets])
+        codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(size)[:-1])
+        chosen = np.zeros(size.sum(), bool)
+        later = np.arange(len(rows))
+        for k in np.flatnonzero(block == unit[1]):
+            partners = np.flatnonzero((block == unit[2]) & (component != component[k]) & ((later > k) | (unit[1] != unit[2])))
+            partners = partners[np.bitwise_count(sketch[partners] ^ sketch[k]).sum(axis=1) <= SKETCH_MOST]
+            chosen[codes[k]] = True
+            for other in partners:
+                if component[other] != component[k]:
+                    common = int(np.count_nonzero(chosen[codes[other]]))
+                    if 100 * common >= 75 * (size[k] + size[other] - common):
+                        found.append((ids[k], ids[other]))
+                        component[component == component[other]] = component[k]
+            chosen[codes[k]] = False
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def links_between_members(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join components among the documents that met one leader.
+
+    ``members`` has leader, doc_id, n_shingles, component and distance (from the
+    leader, or a lower bound), the leader's own row included.
+    """
+    home = members.where("doc_id = leader").select("leader", F.col("component").alias("home"))
+    others = members.where("doc_id <> leader").join(home, "leader").withColumn("outside", F.col("component") != F.col("home"))
+    blocks = lambda chosen: F.ceil(
+        F.greatest(F.count_if(chosen) / BLOCK_DOCS, F.coalesce(F.sum(F.when(chosen, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES)
+    )
+    split = (
+        others.groupBy("leader")
+        .agg(
+            F.min(F.when(F.col("outside"), F.col("distance"))).alias("nearest"),
+            blocks(F.col("outside")).alias("n_outside"),
+            blocks(~F.col("outside")).alias("n_inside"),
+            F.min("component").alias("m"),
+            F.max("component").alias("n"),
+        )
+        .where("m < n")
+    )
+    place = F.xxhash64("doc_id")
+    units = (
+        others.join(split, "leader")
+        .where(F.col("outside") | (F.col("distance") >= F.col("nearest") - 0.25 - 1e-9))
+        .withColumn("block", F.when(F.col("outside"), F.pmod(place, "n_outside")).otherwise(F.col("n_outside") + F.pmod(place, "n_inside")))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_outside") + F.when(F.col("outside"), F.col("n_inside")).otherwise(0) - 1)))
+        .select("leader", "doc_id", "component", "block", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    )
+    return (
+        units.join(sketches, "doc_id")
+        .join(docs.select("doc_id", "text").where("text is not null").hint("merge"), "doc_id")
+        .repartition("leader", "i", "j")
+        .sortWithinPartitions("leader", "i", "j")
+        .select("leader", "i", "j", "doc_id", "component", "block", "sketch", "text")
+        .mapInArrow(_compare_blocks, "a long, b long")
+    )
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) into components of near-duplicates.
 
@@ -181,9 +265,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         ).select("n_shingles", "d1", "d2", "doc_id", "s.bands", "s.sketch"),
         "near-copies-classes",
     )
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
+    banded = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = written(banded.join(buckets.select("band", "leader"), "band"), "near-copies-buckets")
+    met = written(banded.join(buckets.select("band", "leader"), "band").select("leader", "doc_id", "n_shingles").distinct(), "near-copies-met")
     sketches = classes.select("doc_id", "sketch")
     close = lambda pairs: (
         pairs.join(sketches, "doc_id")
@@ -191,37 +275,23 @@ def near_copies(docs: DataFrame) -> DataFrame:
         .where(odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
         .select("doc_id", "leader")
     )
-    stars = members.where("doc_id <> leader").select("doc_id", "leader").distinct()
+    stars = met.where("doc_id <> leader").select("doc_id", "leader")
     tested = written(compared(written(close(stars), "near-copies-pairs"), docs), "near-copies-links")
     links = tested.where("linked").select("a", "b")
     groups = components(links)
-    distance = F.when(F.col("doc_id") == F.col("leader"), 0.0).otherwise(F.coalesce("distance", F.lit(SKETCH_DISTANCE)))
-    placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("band").agg(F.min("component").alias("m"), F.max("component").alias("n")).where("m < n").select("band")
-    apart = written(
-        placed.join(split, "band")
+    members = written(
+        met.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .join(tested.select(F.col("a").alias("doc_id"), F.col("b").alias("leader"), "distance"), ["doc_id", "leader"], "left")
-        .join(classes.select("doc_id", "sketch", "bands"), "doc_id")
-        .select("band", "doc_id", "component", distance.alias("distance"), "sketch", "bands"),
-        "near-copies-apart",
-    )
-    other = apart.toDF("band", "leader", "c", "other_distance", "other", "other_bands")
-    across = (
-        apart.join(
-            other,
-            (apart["band"] == other["band"])
-            & (F.col("component") > F.col("c"))
-            & (F.abs(F.col("distance") - F.col("other_distance")) <= 0.25 + 1e-9)
-            & (odd_bits(F.col("sketch"), F.col("other")) <= SKETCH_MOST)
-            # A pair that shares several buckets is taken from one of them.
-            & (F.array_min(F.array_intersect("bands", "other_bands")) == apart["band"]),
-        )
-        .select("doc_id", "leader")
-        .distinct()
+        .select(
+            "leader",
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component", "doc_id").alias("component"),
+            F.coalesce("distance", F.lit(SKETCH_DISTANCE)).alias("distance"),
+        ),
+        "near-copies-members",
     )
-    late = written(compared(written(across, "near-copies-pairs"), docs), "near-copies-links").where("linked").select("a", "b")
+    late = written(links_between_members(members, sketches, docs), "near-copies-links")
     if not late.isEmpty():
         groups = components(links.unionByName(late))
     named = classes.select("n_shingles", "d1", "d2", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
