@@ -1,27 +1,34 @@
 """Resampling inference on the difference of median 545-day oil between cohorts.
 
-Both procedures replicate R times inside one Spark plan (an ``explode`` of
-replicate numbers) and compute every replicate's exact medians with the
-distributed quantile operator, grouped by replicate -- no driver loop, no
-per-replicate job. The bootstrap replicates distinct values with Poisson
-weights; the permutation test must relabel individual samples, so it
-replicates samples. Random draws come from a hash of the sample's
-identity, the replicate number and a seed, so results are reproducible and
-independent of partitioning. Identical design rows are told apart by an
-occurrence number, so each copy is drawn independently.
+A replicate draws some of the samples: the bootstrap with replacement, the
+permutation test without, so that those left form the other cohort. Only the
+medians of a replicate are needed, and equal values needn't be told apart. So
+each cohort's values are cut into some ``PARTS`` ranges of about equal size. A
+replicate first draws how many samples come from each range, which also shows
+in which ranges its medians lie. Only those ranges are then drawn value by
+value. The result is distributed just as if each sample were drawn by itself,
+but the work for a replicate hardly grows with the number of samples.
+
+Random draws are seeded by a hash of the cohort, the replicate number and a
+seed, so results are reproducible and independent of partitioning.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fracstat.operators.ordered import null_safe_join, with_counts_below
 from fracstat.operators.quantiles import quantiles_wide
 from fracstat.plans.design import PAIRS, cohort_samples, design_table
 
+PARTS = 1000
 _MASK = (1 << 53) - 1
 
 
@@ -69,22 +76,6 @@ def poisson(mean: Column, u: Column) -> Column:
     return F.when(m > 0, F.coalesce(drawn, mode)).otherwise(0).cast("long")
 
 
-def _identified_samples(records: DataFrame) -> DataFrame:
-    """Cohort samples with an occurrence number, checkpointed.
-
-    The checkpoint (in the shared checkpoint folder) cuts the lineage before
-    the samples are replicated R times: the replicas then read the saved
-    samples instead of re-running the design pipeline, and a lost executor
-    does not send the recovery back to the raw table.
-    """
-    from fracstat.session import shared_dir
-
-    shared_dir(records.sparkSession)
-    samples = cohort_samples(design_table(records))
-    w = Window.partitionBy("stratum", "cohort", "api", "value").orderBy(F.lit(1))
-    return samples.withColumn("occ", F.row_number().over(w)).checkpoint()
-
-
 def _pairs_frame(spark) -> DataFrame:
     return spark.createDataFrame(list(PAIRS), "a string, b string")
 
@@ -98,15 +89,72 @@ def _value_counts_checkpointed(records: DataFrame) -> DataFrame:
     return samples.groupBy("stratum", "cohort", "value").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
 
 
+def _drawn(rng: np.random.Generator, counts: np.ndarray, size: int, again: bool) -> np.ndarray:
+    """How many of ``size`` draws fall on each of the values that occur ``counts`` times."""
+    return rng.multinomial(size, counts / counts.sum()) if again else rng.multivariate_hypergeometric(counts, size)
+
+
+def medians_of_draws(counts: DataFrame, by: Sequence[str], draws: DataFrame, again: bool, seed: int) -> DataFrame:
+    """The median of every draw, and without replacement that of the samples left.
+
+    ``counts`` has distinct (by, value) with ``cnt``; ``draws`` has one row per
+    (by, rep) with the number of samples to draw, ``size``. ``again`` draws with
+    replacement. Returns by, rep, ``drawn`` (false for the samples left) and
+    ``median``; there is no row where no sample is.
+    """
+    by = list(by)
+    ranked = with_counts_below(counts, by, "value", ["cnt"]).join(counts.groupBy(*by).agg(F.sum("cnt").alias("n")), by)
+    part = F.floor(F.col("cnt_below") * PARTS / F.col("n")).cast("int").alias("part")
+    parts = ranked.groupBy(*by, part).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("value").cast("double").alias("value"), "cnt"))).alias("v"), F.sum("cnt").alias("cnt")
+    ).checkpoint()
+    ranges = parts.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("part", "cnt"))).alias("p"))
+    draws = draws.join(ranges, by).select(*by, "rep", "size", F.xxhash64(*by, "rep", F.lit(seed)).bitwiseAND(F.lit(_MASK)).alias("source"), "p.part", "p.cnt")
+    keys = [counts.schema[c] for c in by]
+
+    def middles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The ranges that hold the middle samples, how many are drawn there and the middle's place among them."""
+        for frame in frames:
+            found = []
+            for *group, rep, size, source, part, cnt in frame.itertuples(index=False, name=None):
+                got = _drawn(np.random.default_rng([source, 0]), cnt, size, again)
+                for drawn, chosen in ((True, got), (False, cnt - got)):
+                    n, ends = int(chosen.sum()), np.cumsum(chosen)
+                    if n <= 0 or (again and not drawn):
+                        continue
+                    for place in {(n - 1) // 2, n // 2}:
+                        i = int(np.searchsorted(ends, place, "right"))
+                        found.append((*group, int(part[i]), rep, source, int(got[i]), drawn, place - int(ends[i] - chosen[i])))
+            yield pd.DataFrame(found, columns=[*by, "part", "rep", "source", "size", "drawn", "place"])
+
+    asked = T.StructType([*keys]).add("part", "integer").add("rep", "integer").add("source", "long").add("size", "long").add("drawn", "boolean").add("place", "long")
+    wanted = draws.mapInPandas(middles, asked).groupBy(*by, "part")
+    wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("rep", "source", "size", "drawn", "place"))).alias("w"))
+    wanted = wanted.join(parts, [*by, "part"]).select(*by, "part", *[f"w.{c}" for c in ("rep", "source", "size", "drawn", "place")], "v.value", "v.cnt")
+
+    def values(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = []
+            for *group, part, reps, sources, sizes, sides, places, value, cnt in frame.itertuples(index=False, name=None):
+                last = None
+                for rep, source, size, drawn, place in zip(reps, sources, sizes, sides, places, strict=True):
+                    if rep != last:
+                        got, last = _drawn(np.random.default_rng([source, part + 1]), cnt, size, again), rep
+                    at = np.searchsorted(np.cumsum(got if drawn else cnt - got), place, "right")
+                    found.append((*group, int(rep), bool(drawn), float(value[at])))
+            yield pd.DataFrame(found, columns=[*by, "rep", "drawn", "value"])
+
+    middle = wanted.mapInPandas(values, T.StructType([*keys]).add("rep", "integer").add("drawn", "boolean").add("value", "double"))
+    return middle.groupBy(*by, "rep", "drawn").agg(F.avg("value").alias("median"))
+
+
 def bootstrap_median_difference(records: DataFrame, replicates: int = 200, seed: int = 17, level: float = 0.95) -> DataFrame:
     """Percentile confidence interval for median(a) - median(b) per stratum and
     pair, by the Poisson bootstrap.
 
     Each sample is drawn Poisson(1) times per replicate, independently per
     cohort. The c identical samples of a value together draw Poisson(c), so
-    replicates are generated per distinct value, not per sample: the
-    replicated table grows with the number of distinct values (bounded for
-    whole barrels), not with the row count. ``replicates`` counts the
+    replicates are generated per distinct value. ``replicates`` counts the
     replicates in which both resampled cohorts are non-empty (a cohort of a
     few samples can draw all-zero weights).
     """
@@ -141,29 +189,23 @@ def permutation_test(records: DataFrame, permutations: int = 200, seed: int = 23
     """Two-sided permutation p-value for median(a) - median(b) per stratum and pair.
 
     Each permutation shuffles the pooled labels keeping both sample sizes:
-    every pooled sample gets a hash-uniform key and the n_a smallest keys form
-    group a. The ranks come from the bucketed running counts, so no
-    permutation's pool is sorted in a single task.
+    n_a of the pooled samples, drawn without replacement, form group a.
     p = (1 + #{|diff_r| >= |observed|}) / (R + 1).
     """
-    s = _identified_samples(records)
-    pairs = F.broadcast(_pairs_frame(records.sparkSession))
-    pa = s.join(pairs, s["cohort"] == pairs["a"]).select("stratum", "a", "b", "cohort", "api", "value", "occ")
-    pb = s.join(pairs, s["cohort"] == pairs["b"]).select("stratum", "a", "b", "cohort", "api", "value", "occ")
-    pool = pa.unionByName(pb)
-    sizes = pa.groupBy("stratum", "a", "b").agg(F.count(F.lit(1)).alias("n_a"))
-    obs = quantiles_wide(pool.withColumn("grp", F.col("cohort") == F.col("a")), "value", {"m": 0.5}, ["stratum", "a", "b", "grp"])
-    obs_diff = obs.groupBy("stratum", "a", "b").agg(
+    vc = _value_counts_checkpointed(records)
+    pair = ["stratum", "a", "b"]
+    both = vc.join(F.broadcast(_pairs_frame(records.sparkSession)), F.col("cohort").isin(F.col("a"), F.col("b")))
+    both = both.withColumn("grp", F.col("cohort") == F.col("a"))
+    obs = quantiles_wide(both, "value", {"m": 0.5}, [*pair, "grp"], weight="cnt")
+    obs_diff = obs.groupBy(*pair).agg(
         (F.max(F.when(F.col("grp"), F.col("m"))) - F.max(F.when(~F.col("grp"), F.col("m")))).alias("observed_diff")
     )
-    reps = pool.select("*", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("rep"))
-    u = uniform(F.col("stratum"), F.col("cohort"), F.col("api"), F.col("value"), F.col("occ"), F.col("rep"), F.lit(seed))
-    keyed = reps.select("stratum", "a", "b", "rep", "value", u.alias("u"), F.lit(1).cast("long").alias("one"))
-    ranked = with_counts_below(keyed, ["stratum", "a", "b", "rep"], "u", ["one"])
-    ranked = ranked.join(sizes, ["stratum", "a", "b"]).withColumn("grp", F.col("one_below") < F.col("n_a"))
-    med = quantiles_wide(ranked, "value", {"m": 0.5}, ["stratum", "a", "b", "rep", "grp"])
-    perm = med.groupBy("stratum", "a", "b", "rep").agg(
-        (F.max(F.when(F.col("grp"), F.col("m"))) - F.max(F.when(~F.col("grp"), F.col("m")))).alias("d")
+    sizes = both.where("grp").groupBy(*pair).agg(F.sum("cnt").alias("size"))
+    draws = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(permutations - 1))).alias("rep"))
+    pool = both.groupBy(*pair, "value").agg(F.sum("cnt").alias("cnt"))
+    med = medians_of_draws(pool, pair, draws, again=False, seed=seed)
+    perm = med.groupBy(*pair, "rep").agg(
+        (F.max(F.when(F.col("drawn"), F.col("median"))) - F.max(F.when(~F.col("drawn"), F.col("median")))).alias("d")
     )
     j = perm.join(obs_diff, ["stratum", "a", "b"])
     res = j.groupBy("stratum", "a", "b", "observed_diff").agg(
