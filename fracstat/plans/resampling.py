@@ -153,16 +153,16 @@ def bootstrap_median_difference(records: DataFrame, replicates: int = 200, seed:
     pair, by the Poisson bootstrap.
 
     Each sample is drawn Poisson(1) times per replicate, independently per
-    cohort. The c identical samples of a value together draw Poisson(c), so
-    replicates are generated per distinct value. ``replicates`` counts the
+    cohort. So a cohort of n samples draws Poisson(n) in all, each of them any
+    sample with the same chance. ``replicates`` counts the
     replicates in which both resampled cohorts are non-empty (a cohort of a
     few samples can draw all-zero weights).
     """
     vc = _value_counts_checkpointed(records)
-    reps = vc.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    key = [F.col("stratum"), F.col("cohort"), F.col("value"), F.col("rep"), F.lit(seed)]
-    reps = reps.withColumn("w", poisson(F.col("cnt"), uniform(*key)))
-    rep_med = quantiles_wide(reps, "value", {"median": 0.5}, ["stratum", "cohort", "rep"], weight="w")
+    cohort = ["stratum", "cohort"]
+    reps = vc.groupBy(*cohort).agg(F.sum("cnt").alias("n")).select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
+    draws = reps.select(*cohort, "rep", poisson(F.col("n"), uniform(*cohort, F.col("rep"), F.lit(seed))).alias("size"))
+    rep_med = medians_of_draws(vc, cohort, draws, again=True, seed=seed)
     obs = quantiles_wide(vc, "value", {"median": 0.5}, ["stratum", "cohort"], weight="cnt")
     pairs = F.broadcast(_pairs_frame(records.sparkSession))
     ra = rep_med.select("stratum", "rep", F.col("cohort").alias("a"), F.col("median").alias("ma"))
