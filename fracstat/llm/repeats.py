@@ -4,21 +4,23 @@ Every byte inside a 50-byte string that also starts in a document with a smaller
 id is removed. Sorting all suffixes of a corpus in one place is out of the
 question, so the work is cut into pieces that can't miss a repeat:
 
-1. Each 50-byte window has a key, the smallest hash among its 16-byte strings.
+1. Each 50-byte window has a key, the smallest hash among its 32-byte strings.
    Equal windows have equal keys. Consecutive windows with one key form a piece.
    Documents are stored in chunks. Each chunk sends its distinct keys to the
    buckets they hash to and learns which of them other documents have too.
+   Shorter strings would give fewer keys, but the larger a corpus, the more of
+   them stand in it by chance, and their pieces would all have to be merged.
    A phrase shorter than 50 bytes that stands in many documents gives one key to
-   many different pieces. Windows with such a crowded key get a new one, from
-   their 32-byte strings, and if that is crowded too, from all their 50 bytes.
+   many different pieces. Windows with such a crowded key get a new one, from all
+   their 50 bytes.
 2. Pieces with such keys go to their key's bucket, equal ones of a chunk once,
    with the smallest id that holds them.
 3. In a bucket, equal pieces are folded again. Where one key has different
-   pieces, shards of them get a Burrows-Wheeler transform each, and the shards'
-   transforms are merged: their interleaving is refined one character at a time
-   until it is sorted by 50 characters. Rows whose common prefix is that long
-   form an interval, and the smallest id in it is the first document to hold
-   the string.
+   pieces, the suffixes of shards of them are sorted, as for a Burrows-Wheeler
+   transform each, and the sorted shards are merged. Their interleaving is refined
+   some characters at a time, only where it is still undecided, until it is
+   sorted by 50 characters. Rows whose common prefix is that long form an
+   interval, and the smallest id in it is the first document to hold the string.
 4. Every chunk gets back a few bits for each of its pieces and removes what they
    cover.
 
@@ -38,14 +40,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fracstat.llm.fmindex import suffix_order
 from fracstat.llm.store import written
 from fracstat.llm.wordbytes import BACK, EXACT_VALUES, STEP, mixed, pieces, power, run_hashes, text_bytes
 from fracstat.session import job_dir
 from fracstat.sources.tables import read_table
 
-LENGTH, GRAMS = 50, (16, 32, 50)
+LENGTH, GRAMS = 50, (32, 50)
 CHUNK_BYTES = 1 << 22
+# Text is hashed in blocks whose numbers fit into a processor's cache.
+BLOCK_BYTES = 1 << 16
 BUCKET_BYTES = 1 << 24
 MERGE_BYTES, SHARDS = 1 << 19, 2
 PIECE_WINDOWS = 32
@@ -68,6 +71,28 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
 
 
+def _window_keys(data: np.ndarray, gram: int) -> np.ndarray:
+    """For each 50-byte window, the smallest hash among its strings of ``gram`` bytes."""
+    keys = np.empty(max(0, len(data) - LENGTH + 1), np.uint64)
+    for first in range(0, len(keys), BLOCK_BYTES):
+        block = data[first : first + BLOCK_BYTES + LENGTH - 1]
+        total = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(EXACT_VALUES[block] * power(STEP, len(block)), out=total[1:])
+        least = mixed((total[gram:] - total[:-gram]) * power(BACK, len(block))[: len(block) - gram + 1])
+        width, step = LENGTH - gram + 1, 1
+        while 2 * step <= width:
+            least, step = np.minimum(least[:-step], least[step:]), 2 * step
+        keys[first : first + BLOCK_BYTES] = np.minimum(least[: len(least) - (width - step)], least[width - step :])
+    return keys
+
+
+def _contents(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of ``data``; starts ascend."""
+    cuts = np.unique(np.searchsorted(start, np.arange(BLOCK_BYTES, len(data), BLOCK_BYTES)))
+    parts = [(a, z) for a, z in zip(np.split(start, cuts), np.split(end, cuts), strict=True) if len(a)]
+    return np.concatenate([np.zeros(0, np.uint64)] + [run_hashes(data[a[0] : z.max()], a - a[0], z - a[0]) for a, z in parts])
+
+
 class Chunk:
     """A chunk's texts and their pieces."""
 
@@ -75,31 +100,33 @@ class Chunk:
         self.number = row["chunk"]
         self.doc_ids, self.bounds = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["bounds"], "<i8")
         self.data = np.frombuffer(pa.decompress(row["text"], row["size"], "zstd", asbytes=True), np.uint8) if row["size"] else np.zeros(0, np.uint8)
-        self.text = np.repeat(np.arange(len(self.doc_ids)), np.diff(self.bounds))
         self.settled = []
-        self._cut(GRAMS[0], self.text[: max(0, len(self.data) - LENGTH + 1)] == self.text[LENGTH - 1 :])
-
-    def _cut(self, gram: int, wanted: np.ndarray) -> None:
-        """Pieces are runs of at most 32 wanted windows with one key in one document."""
-        self.start = self.end = self.doc = np.zeros(0, np.int64)
-        self.key = np.zeros(0, np.uint64)
-        if wanted.any():
-            n, text = len(self.data), self.text
-            total = np.zeros(n + 1, np.uint64)
-            np.cumsum(EXACT_VALUES[self.data] * power(STEP, n), out=total[1:])
-            least = mixed((total[gram:] - total[:-gram]) * power(BACK, n)[: n - gram + 1])
-            width, step = LENGTH - gram + 1, 1
-            while 2 * step <= width:
-                least, step = np.minimum(least[:-step], least[step:]), 2 * step
-            least = np.minimum(least[: len(least) - (width - step)], least[width - step :])
-            new = np.concatenate(([True], (least[1:] != least[:-1]) | (text[1 : len(least)] != text[: len(least) - 1]) | (wanted[1:] != wanted[:-1])))
-            first = np.flatnonzero(new)
-            new |= (np.arange(len(least)) - first[np.cumsum(new) - 1]) % PIECE_WINDOWS == 0
-            at = np.append(np.flatnonzero(new), len(least))
-            kept = wanted[at[:-1]]
-            self.start, self.end = at[:-1][kept], at[1:][kept]
-            # Smallest hashes are small; mixed again, they spread evenly over the buckets.
-            self.key, self.doc = mixed(least[self.start]), text[self.start]
+        size = np.diff(self.bounds)
+        self._cut(GRAMS[0], self.bounds[:-1][size >= LENGTH], self.bounds[1:][size >= LENGTH] - LENGTH + 1)
+
+    def _cut(self, gram: int, first: np.ndarray, last: np.ndarray) -> None:
+        """Pieces are runs of at most 32 windows with one key; windows come in stretches within a document."""
+        size = last - first
+        whole = 2 * (size + LENGTH).sum() > len(self.data)
+        # Few stretches are laid end to end, so that only they are hashed.
+        shift = np.zeros(len(first), np.int64) if whole else first - np.cumsum(size + LENGTH - 1) + size + LENGTH - 1
+        keys = _window_keys(self.data if whole else _texts(self.data, first, size + LENGTH - 1), gram)
+        new = np.ones(len(keys), bool)
+        np.not_equal(keys[1:], keys[:-1], out=new[1:])
+        edge = np.zeros(len(keys) + 1, bool)
+        edge[first - shift] = edge[last - shift] = True
+        at = np.append(np.flatnonzero(new | edge[:-1]), len(keys))
+        stretch = np.searchsorted(first - shift, at[:-1], "right") - 1
+        kept = (stretch >= 0) & (at[:-1] < (last - shift)[stretch]) if len(first) else np.zeros(len(at) - 1, bool)
+        start, end, stretch = at[:-1][kept], at[1:][kept], stretch[kept]
+        parts = -(-(end - start) // PIECE_WINDOWS)
+        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        start, end, stretch = np.repeat(start, parts) + PIECE_WINDOWS * within, np.repeat(end, parts), np.repeat(stretch, parts)
+        # Smallest hashes are small; mixed again, they spread evenly over the buckets.
+        self.key = mixed(keys[start])
+        self.start = start + shift[stretch]
+        self.end = np.minimum(start + PIECE_WINDOWS, end) + shift[stretch]
+        self.doc = np.searchsorted(self.bounds, self.start, "right") - 1
         self.keys, self.key_of = np.unique(self.key, return_inverse=True)
 
     def settle(self, answers: list[dict], buckets: int, longer: int) -> None:
@@ -112,15 +139,14 @@ class Chunk:
         again = crowded[self.key_of]
         kept = shared[self.key_of] & ~again
         self.settled.append([a[kept] for a in (self.start, self.end, self.key, self.doc)])
-        edge = np.zeros(len(self.data) + 1, np.int8)
-        edge[self.start[again]] += 1
-        edge[self.end[again]] -= 1
-        self._cut(longer, np.cumsum(edge, dtype=np.int8)[: max(0, len(self.data) - LENGTH + 1)] > 0)
+        first, last = self.start[again], self.end[again]
+        apart = first[1:] != last[:-1]
+        self._cut(longer, first[np.append(True, apart)[: len(first)]], last[np.append(apart, True)[: len(last)]])
 
     def fold(self) -> None:
         """Go on with the settled pieces; number the distinct ones by key."""
+        content = np.concatenate([_contents(self.data, start, end + LENGTH - 1) for start, end, _, _ in self.settled])
         self.start, self.end, self.key, self.doc = map(np.concatenate, zip(*self.settled, strict=True))
-        content = run_hashes(self.data, self.start, self.end + LENGTH - 1) if len(self.data) else np.zeros(0, np.uint64)
         ids = self.doc_ids[self.doc]
         order = np.lexsort((ids, content, self.key))
         new = np.ones(len(order), bool)
@@ -244,48 +270,49 @@ def _send_pieces(buckets: int) -> Callable:
     return run
 
 
+def _refined(rows: np.ndarray, code: np.ndarray, bits: int, chars: int, depth: int, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sort suffixes by their first ``depth`` numbers, of which ``code`` holds ``chars`` from each position on.
+
+    Returns them with the interval of equal ones that each is in. Only rows that
+    still share their interval are looked at again.
+    """
+    rows, block = rows.copy(), np.zeros(len(rows), np.int64)
+    undecided, done = np.arange(len(rows)), 0
+    while done < depth and len(undecided):
+        taken = min(chars, depth - done)
+        number = block[undecided] << bits * chars | code[rows[undecided] + done] >> bits * (chars - taken)
+        order = np.argsort(number, kind=kind)
+        number, rows[undecided] = number[order], rows[undecided[order]]
+        new = np.concatenate(([True], number[1:] != number[:-1]))
+        block[undecided] = undecided[new][np.cumsum(new) - 1]
+        undecided, done = undecided[~(new & np.append(new[1:], True))], done + taken
+    return rows, block
+
+
 def merged_order(shards: list[np.ndarray], depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the Burrows-Wheeler transforms of several texts.
+    """Sort the suffixes of several texts, each for itself, and merge them.
 
     Each text holds strings of numbers from 1 to 255, closed by 0. Returns the
     positions of all suffixes (texts end to end) sorted by their first ``depth``
-    numbers (an even count), and the number of the interval of equal ones each
-    is in. Suffixes that a 0 cuts shorter come in no particular order.
+    numbers, and the number of the interval of equal ones each is in. Suffixes
+    that a 0 cuts shorter come in no particular order.
     """
-    before, earlier, positions, offset = [], [], [], 0
-    for text in shards:
-        order = suffix_order(text)
-        rank = np.empty(len(text), np.int32)
-        rank[order] = np.arange(len(text), dtype=np.int32)
-        before.append(text[order - 1].astype(np.uint16))
-        earlier.append(rank[order - 1] + np.int32(offset))
-        positions.append(order + offset)
-        offset += len(text)
-    before, earlier = np.concatenate(before), np.concatenate(earlier)
-    # A turn refines the interleaving by two characters, read from the transform's two last
-    # steps, or by four where the texts hold few enough different strings of four.
-    pair, earlier = before[earlier] * np.uint16(256) + before, earlier[earlier]
-    turns = [(pair, earlier)] * (depth // 2)
-    four = pair[earlier].astype(np.uint32) << np.uint32(16) | pair
-    known = np.unique(four)
-    if len(known) < 1 << 16:
-        turns = [(np.searchsorted(known, four).astype(np.uint16), earlier[earlier])] * (depth // 4) + turns[: depth % 4 // 2]
-    rows, block = np.arange(offset, dtype=np.int32), np.zeros(offset, np.int32)
-    new = np.ones(offset, bool)
-    for code, earlier in turns:
-        number = code[rows]
-        order = np.argsort(number, kind="stable")
-        number, block, rows = number[order], block[order], earlier[rows[order]]
-        np.not_equal(number[1:], number[:-1], out=new[1:])
-        new[1:] |= block[1:] != block[:-1]
-        block = np.cumsum(new, dtype=np.int32)
-    return np.concatenate(positions)[rows], block
+    text = np.concatenate([*shards, np.zeros(depth + 64, np.uint8)]).astype(np.int64)
+    bits = max(1, int(text.max()).bit_length())
+    chars = (63 - len(text).bit_length()) // bits
+    code = np.zeros(len(text) - chars, np.int64)
+    for i in range(chars):
+        code = code << bits | text[i : i + len(code)]
+    ends = np.cumsum([len(t) for t in shards])
+    ordered = [_refined(np.arange(end - len(t), end), code, bits, chars, depth, "quicksort")[0] for t, end in zip(shards, ends, strict=True)]
+    # A stable sort takes what is in order already as runs and merges them.
+    return _refined(np.concatenate(ordered), code, bits, chars, depth, "stable")
 
 
 def first_holders(text: np.ndarray, size: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each 50-byte window of some pieces, the smallest of ``docs`` whose piece holds it."""
     shards = []
-    # UTF-8 uses fewer than 255 different bytes, so that two numbers fit into 16 bits.
+    # The fewer different numbers, the more of them are compared at once.
     used = np.bincount(text, minlength=256) > 0
     number = np.cumsum(used)
     cuts = np.searchsorted(np.cumsum(size), np.linspace(0, size.sum(), SHARDS + 1)[1:-1])
@@ -316,7 +343,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = np.concatenate(widths)
         size = width + LENGTH - 1
         start = np.cumsum(size) - size
-        content = np.concatenate([run_hashes(text[a[0] : a[-1] + z[-1]], a - a[0], a - a[0] + z) for a, z in _slices(start, size)])
+        content = _contents(text, start, start + size)
         order = np.lexsort((docs, content, keys))
         key, body = keys[order], content[order]
         new_key = np.concatenate(([True], key[1:] != key[:-1]))
@@ -340,12 +367,6 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([(r["bucket"], r["chunk"], masks[e - n : e].tobytes()) for r, n, e in zip(rows, counts, ends, strict=True)], _ANSWER)
 
 
-def _slices(start: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for part in np.array_split(np.arange(len(start)), max(1, int(size.sum()) >> 22)):
-        if len(part):
-            yield start[part], size[part]
-
-
 def _key_groups(pieces_: np.ndarray, key_of: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
     """Pieces in groups of about ``MERGE_BYTES``, never parting those of one key, which have ``KEY_BYTES`` at most."""
     if len(pieces_):

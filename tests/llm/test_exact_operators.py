@@ -89,6 +89,12 @@ def test_phrases_in_many_documents_are_merged_in_small_parts(spark):
     assert found(repeats.without_repeats(docs, most)) == without_seen_windows(rows)
 
 
+def test_short_phrases_in_common_move_no_text(spark):
+    rng = random.Random(9)
+    rows = [(i, "".join(chr(rng.randrange(0x21, 0x7F)) for _ in range(60)) + "a phrase of 24 letters.." + "".join(chr(rng.randrange(0x21, 0x7F)) for _ in range(60))) for i in range(40)]
+    assert repeats.shared_pieces(spark.createDataFrame(rows, "doc_id long, text string"))[1].count() == 0
+
+
 def test_contamination_matches_a_plain_search(spark, docs, rows, no_docs):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words = lambda t: pattern.findall((t or "").translate(LOWER))
