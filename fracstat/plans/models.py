@@ -3,8 +3,10 @@ per-well decline-curve fits and location clusters."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,9 +102,9 @@ def arps_decline_fit(lines: DataFrame, min_points: int = 6, turns: int = 24) ->
     """Per-well hyperbolic decline fit on monthly oil from the peak month on.
 
     Each well's series is at most one row per month (lease lines are summed
-    first), so a group is small and bounded; the fit runs per well in
-    ``applyInPandas``. The fit function is defined here, so it travels to
-    the Python workers by value and needs no library install there.
+    first), so it is small and bounded, and is gathered into one row. The fit
+    function is defined here, so it travels to the Python workers by value and
+    needs no library install there.
     """
 
     def _next_range(values: np.ndarray, best: int, least: float) -> tuple[float, float]:
@@ -112,41 +114,42 @@ def arps_decline_fit(lines: DataFrame, min_points: int = 6, turns: int = 24) ->
         high = values[-1] + span if best == len(values) - 1 else values[best + 1]
         return low, high
 
-    def _fit_arps(pdf: pd.DataFrame) -> pd.DataFrame:
+    def _fit_arps(t: np.ndarray, q: np.ndarray) -> tuple:
         """Hyperbolic decline q(t) = qi / (1 + b di t)^(1/b) for one well.
 
         For each (b, di) on a grid the best qi has a closed form (linear least
-        squares in qi). The grid moves and closes in on the best pair.
+        squares in qi). The grid moves and closes in on the best pair, until its
+        values differ by less than the errors' rounding can tell apart.
         """
-        t = pdf["t"].to_numpy(dtype=float)
-        q = pdf["q"].to_numpy(dtype=float)
-        n = len(t)
         b_range, d_range = (0.01, 2.0), (np.log(0.002), np.log(2.0))
+        sqq, (f, g) = (q * q).sum(), np.empty((2, 13, 17, len(t)))
         for _ in range(turns):
             b, d = np.linspace(*b_range, 13), np.linspace(*d_range, 17)
-            f = (1.0 + b[:, None, None] * np.exp(d)[:, None] * t) ** (-1.0 / b[:, None, None])
-            sff, sqf = (f * f).sum(axis=-1), (f * q).sum(axis=-1)
-            sse = (q * q).sum() - sqf * sqf / sff
+            np.multiply(np.outer(b, np.exp(d))[:, :, None], t, out=f)
+            f += 1.0
+            np.power(f, (-1.0 / b)[:, None, None], out=f)
+            sff, sqf = np.multiply(f, f, out=g).sum(axis=-1), np.multiply(f, q, out=g).sum(axis=-1)
+            sse = sqq - sqf * sqf / sff
             i, j = np.unravel_index(np.argmin(sse), sse.shape)
+            if b[-1] - b[0] < 1e-10 * b[0] and d[-1] - d[0] < 1e-10:
+                break
             b_range, d_range = _next_range(b, i, 1e-3), _next_range(d, j, -30.0)
         sst = ((q - q.mean()) ** 2).sum()
         best = max(float(sse[i, j]), 0.0)
-        return pd.DataFrame(
-            {
-                "api": [int(pdf["api"].iloc[0])],
-                "n_points": [n],
-                "qi": [float(sqf[i, j] / sff[i, j])],
-                "di": [float(np.exp(d[j]))],
-                "b": [float(b[i])],
-                "rmse": [float(np.sqrt(best / n))],
-                "r2": [float(1.0 - best / sst) if sst > 0 else None],
-            }
-        )
-
-    pts = PR.months_after_peak(lines).select("api", "t", F.col("oil_bbl").cast("double").alias("q"))
-    counts = pts.groupBy("api").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_points)
-    pts = pts.join(counts.select("api"), "api", "left_semi")
-    return pts.groupBy("api").applyInPandas(_fit_arps, ARPS_SCHEMA)
+        r2 = float(1.0 - best / sst) if sst > 0 else None
+        return len(t), float(sqf[i, j] / sff[i, j]), float(np.exp(d[j])), float(b[i]), float(np.sqrt(best / len(t))), r2
+
+    def _fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            t, q = ([series.values.to_numpy() for series in batch.column(c)] for c in ("t", "q"))
+            fits = list(zip(*map(_fit_arps, t, q), strict=True)) or [[]] * 6
+            kinds = [pa.int64()] + [pa.float64()] * 5
+            found = [pa.array(values, kind) for values, kind in zip(fits, kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("api"), *found], ["api", "n_points", "qi", "di", "b", "rmse", "r2"])
+
+    pts = PR.months_after_peak(lines).where("api IS NOT NULL").select(F.col("api").cast("long"), F.struct("t", F.col("oil_bbl").cast("double").alias("q")).alias("point"))
+    wells = pts.groupBy("api").agg(F.array_sort(F.collect_list("point")).alias("points")).where(F.size("points") >= min_points)
+    return wells.select("api", "points.t", "points.q").mapInArrow(_fit_all, ARPS_SCHEMA)
 
 
 def well_clusters(records: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from fracstat.plans import design as D
 from fracstat.plans import fluid as FL
 from fracstat.plans import formation as FM
+from fracstat.plans import models as MD
 from fracstat.plans import production as PR
 from fracstat.sources.tables import production_monthly, well_records
 
@@ -52,3 +53,8 @@ def test_design_join_shares_the_api_partitioning(spark, sf0001, no_broadcast):
     plan = _plan(D.design_table(well_records(spark, sf0001)))
     # one exchange per side of the join; the de-duplication reuses the fluid side's
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_decline_fit_reads_the_report_lines_once(spark, sf0001, no_broadcast):
+    plan = _plan(MD.arps_decline_fit(production_monthly(spark, sf0001)))
+    assert plan.count("FileScan parquet") == 1
