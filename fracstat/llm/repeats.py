@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by merging Burrows-Wheeler transforms.
+"""Passages that repeat across documents, found by merging sorted suffixes.
 
 Every byte inside a 50-byte string that also starts in a document with a smaller
 id is removed. Sorting all suffixes of a corpus in one place is out of the
@@ -16,8 +16,8 @@ question, so the work is cut into pieces that can't miss a repeat:
 2. Pieces with such keys go to their key's bucket, equal ones of a chunk once,
    with the smallest id that holds them.
 3. In a bucket, equal pieces are folded again. Where one key has different
-   pieces, the suffixes of shards of them are sorted, as for a Burrows-Wheeler
-   transform each, and the sorted shards are merged. Their interleaving is refined
+   pieces, the suffixes of shards of them are sorted, and the sorted shards are
+   merged. Their interleaving is refined
    some characters at a time, only where it is still undecided, until it is
    sorted by 50 characters. Rows whose common prefix is that long form an
    interval, and the smallest id in it is the first document to hold the string.
