@@ -5,12 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from fracstat.llm import chat, contamination, mixing, near_copies, repeats, tokens, url_rules
+from fracstat.llm import chat, contamination, mixing, near_copies, repeats, tokens, url_rules, wordbytes
 from fracstat.llm.components import components
 
 from .conftest import prose
@@ -202,3 +203,14 @@ def test_chat_packs_round_trip(spark, monkeypatch):
     assert not want
     assert sum(len(p["text"]) for p in packed.collect()) > 0
     assert chat.packs(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_hashing_words_takes_no_more_memory_than_their_text():
+    data = np.frombuffer(b"seventy" * 600_000, np.uint8)
+    starts = np.arange(0, len(data), 7)
+    ends = starts + 7
+    tracemalloc.start()
+    hashes = wordbytes.run_hashes(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(np.unique(hashes)) == 1 and peak < 3 * len(data)
