@@ -18,6 +18,8 @@ from fracstat.functions.labels import normalized_formation
 from fracstat.operators.latest import latest
 
 LINE_KEY = ["API", "ReportMonth", "LeaseLine"]
+# Report lines that one task merges, some 200 MB in memory.
+LINES_PER_TASK = 250_000
 # Producing ages, in months, of the rebuilt cumulative-oil columns.
 CUM_MONTHS = (1, 2, 3, 6, 12, 18, 24, 36, 48, 60)
 
@@ -32,9 +34,18 @@ def month_index(d: Column) -> Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
+def dealt(rows: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by key over as many tasks as the report ``lines`` need, so that a task's memory doesn't grow with them."""
+    n_tasks = -(-lines.count() // LINES_PER_TASK)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def monthly_report_upsert(lines: DataFrame) -> DataFrame:
-    """Corrected production: the latest line(s) per (API, month, lease line)."""
-    return latest(lines, LINE_KEY, "ReportedAt").select(
+    """Corrected production: the latest line(s) per (API, month, lease line).
+
+    Lines are dealt by API and month, which also serves sums per well and month.
+    """
+    return latest(dealt(lines, lines, "API", "ReportMonth"), LINE_KEY, "ReportedAt").select(
         "API", "ReportMonth", "LeaseLine", "OilBbl", "GasMcf", "WaterBbl", "DaysProduced", "ReportedAt"
     )
 
@@ -85,23 +96,24 @@ def latest_formation(records: DataFrame) -> DataFrame:
     return cur.groupBy(F.col("API").alias("api")).agg(F.max(normalized_formation(F.col("Formation"))).alias("formation"))
 
 
+def volumes_by_formation(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Monthly volumes of each well with its latest formation, 'UNKNOWN' for wells without a record or formation."""
+    formations = dealt(latest_formation(records), lines, "api")
+    placed = well_month_volumes(lines).join(formations, "api", "left")
+    return placed.withColumn("formation", F.coalesce("formation", F.lit("UNKNOWN")))
+
+
 def monthly_production_by_formation(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Basin production per formation and month.
 
-    The per-well monthly table is joined to one formation per API -- a table
-    of one row per well, much smaller than the production lines -- and then
-    aggregated; wells without a record or formation count as 'UNKNOWN'.
+    A well has one row a month, so counting rows counts wells.
     """
-    wmv = well_month_volumes(lines)
-    forms = latest_formation(records)
-    j = wmv.join(forms, "api", "left")
-    j = j.withColumn("formation", F.coalesce(F.col("formation"), F.lit("UNKNOWN")))
-    return j.groupBy("formation", "report_month").agg(
-        F.count_distinct("api").alias("n_wells"),
+    return volumes_by_formation(lines, records).groupBy("formation", "report_month").agg(
+        F.count("api").alias("n_wells"),
         F.coalesce(F.sum("oil_bbl"), F.lit(0)).cast("long").alias("oil_bbl"),
         F.coalesce(F.sum("gas_mcf"), F.lit(0)).cast("long").alias("gas_mcf"),
         F.coalesce(F.sum("water_bbl"), F.lit(0)).cast("long").alias("water_bbl"),
-    ).select("formation", "report_month", F.col("n_wells").cast("long"), "oil_bbl", "gas_mcf", "water_bbl")
+    )
 
 
 def peak_oil_month(lines: DataFrame) -> DataFrame:

@@ -58,3 +58,9 @@ def test_design_join_shares_the_api_partitioning(spark, sf0001, no_broadcast):
 def test_decline_fit_reads_the_report_lines_once(spark, sf0001, no_broadcast):
     plan = _plan(MD.arps_decline_fit(production_monthly(spark, sf0001)))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_more_report_lines_are_merged_by_more_tasks(spark, sf0001, monkeypatch):
+    lines = production_monthly(spark, sf0001)
+    monkeypatch.setattr(PR, "LINES_PER_TASK", lines.count() // 40)
+    assert PR.well_month_volumes(lines).rdd.getNumPartitions() >= 40
