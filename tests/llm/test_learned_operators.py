@@ -55,6 +55,33 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.score(docs.limit(0), labels).count() == 0
 
 
+def test_every_label_teaches_toxicity(spark, monkeypatch):
+    """More labels go to more tasks; none is left out of the network or its thresholds."""
+    monkeypatch.setattr(toxicity, "TASK_ROWS", 400)
+    calibrate, learned, judged = toxicity.TextNetwork.calibrate, toxicity._learned, []
+    taught = []
+
+    def counted(network, z, toxic, languages, n):
+        judged.append(n.sum())
+        calibrate(network, z, toxic, languages, n)
+
+    def counted_rows(rows, network, turns):
+        taught.append(rows.count())
+        return learned(rows, network, turns)
+
+    monkeypatch.setattr(toxicity.TextNetwork, "calibrate", counted)
+    monkeypatch.setattr(toxicity, "_learned", counted_rows)
+    docs, labels = _corpus(spark, 3000)
+    got = toxicity.score(docs, labels).where(language_id.is_held_out(F.col("doc_id")) & (F.col("doc_id") < 3000)).collect()
+    toxic = np.array([r["doc_id"] % 5 == 0 for r in got])
+    predicted = np.array([r["predicted"] == 1 for r in got])
+    assert predicted[toxic].mean() > 0.9
+    assert predicted[~toxic].mean() < 0.03
+    known = labels.where("toxic IS NOT NULL").where(~language_id.is_held_out(F.col("doc_id"))).count()
+    assert judged == [known]
+    assert taught.count(known) == toxicity.ROUNDS
+
+
 def test_neighbours_match_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 500)
     rng = np.random.default_rng(3)
