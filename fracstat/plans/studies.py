decline_by_fluid: write the wells' decline rates once before the rank tests

Symptom: The rank tests and medians use the samples five times, and each time Spark fitted every well's decline again from its months.
Evidence: Over 5.6 million report lines, five stages each read the same 119 MB of shuffled well-months. Over 0.57 million lines the plan had 142 exchanges, 78 MB of shuffle was read, and the driver came to 1421 MB.
Fix: The samples (stratum, cohort, rate) are written to a table of this run, and the tests and medians read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 1027 s, shuffle 3.27 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 617 -> 530 MB; at 6 GB of input CPU 5313 -> 3763 s, shuffle 19.90 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.44 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1270 -> 997 s, shuffle 3.03 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 620 -> 496 MB.

@@ -33,6 +33,8 @@ from fracstat.plans.design import (
 )
 from fracstat.plans.fluid import fluid_tests, strata_frame
 from fracstat.plans.quality import well_record_upsert
+from fracstat.session import job_dir
+from fracstat.sources.sinks import write_and_read
 
 
 def normalized_fluid_comparison(records: DataFrame) -> DataFrame:
@@ -121,9 +123,14 @@ def well_cohorts(records: DataFrame) -> DataFrame:
 
 
 def decline_by_fluid(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Rank tests on wells' monthly decline rates between the fluid cohorts; a win is a faster decline."""
+    """Rank tests on wells' monthly decline rates between the fluid cohorts; a win is a faster decline.
+
+    The tests and medians go over the samples several times, so these are written
+    once: some rows per well, where the report lines have one per well and month.
+    """
     rates = PR.exponential_decline_fit(lines).select("api", F.round("decline_per_month", 9).alias("value")).where("value IS NOT NULL")
-    samples = rates.join(well_cohorts(records), "api")
+    samples = rates.join(well_cohorts(records), "api").select("stratum", "cohort", "value")
+    samples = write_and_read(samples, job_dir(records.sparkSession, "decline_samples", fresh=True))
     tests = mann_whitney_pairs(samples, ["stratum"], "cohort", "value", PAIRS, strata_frame(records.sparkSession))
     tests = bonferroni(tests, ["stratum"], ALPHA, family_size=len(PAIRS))
     medians = quantiles_wide(samples, "value", {"median": 0.5}, ["stratum", "cohort"])

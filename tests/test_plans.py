@@ -9,6 +9,7 @@ from fracstat.plans import fluid as FL
 from fracstat.plans import formation as FM
 from fracstat.plans import models as MD
 from fracstat.plans import production as PR
+from fracstat.plans import studies as ST
 from fracstat.sources.tables import production_monthly, well_records
 
 
@@ -60,6 +61,12 @@ def test_decline_fit_reads_the_report_lines_once(spark, sf0001, no_broadcast):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_decline_tests_start_from_written_samples(spark, sf0001):
+    tests = ST.decline_by_fluid(production_monthly(spark, sf0001), well_records(spark, sf0001))
+    files = tests.inputFiles()
+    assert files and not any("production_monthly" in f or "well_records" in f for f in files)
+
+
 def test_more_report_lines_are_merged_by_more_tasks(spark, sf0001, monkeypatch):
     lines = production_monthly(spark, sf0001)
     monkeypatch.setattr(PR, "LINES_PER_TASK", lines.count() // 40)
