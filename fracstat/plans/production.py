decline_by_fluid: find peak months without shuffling a struct per well-month

Symptom: The step that finds each well's peak month shuffled twice the bytes that it needs.
Evidence: The window took the greatest of a struct of oil and month. Spark builds such a struct before the shuffle, so each well-month carried its oil and month twice: 119 MB read over 5.6 million report lines.
Fix: The window orders by oil and month and takes the first month. Only the three plain columns are shuffled. exponential_decline_fit and arps_decline_fit share the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 1027 s, shuffle 3.27 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 617 -> 530 MB; at 6 GB of input CPU 5313 -> 3763 s, shuffle 19.90 -> 15.87 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 6.44 GB, longest task 66 -> 68 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 1270 -> 997 s, shuffle 3.03 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 620 -> 496 MB.

@@ -224,11 +224,12 @@ def months_after_peak(lines: DataFrame) -> DataFrame:
     """Months with oil from each well's (earliest) peak month on: api, t (months since the peak), oil_bbl.
 
     The peak comes from a window over the well-month table, which has at most
-    one row per well and month, so the report lines are read once.
+    one row per well and month, so the report lines are read once. It orders by
+    plain columns, so only these are shuffled.
     """
     months = well_month_volumes(lines).where("oil_bbl > 0").select("api", "report_month", "oil_bbl")
-    most = F.max(F.struct("oil_bbl", (-F.unix_date("report_month")).alias("neg"))).over(Window.partitionBy("api"))
-    t = month_index(F.col("report_month")) - month_index(F.date_from_unix_date(-most["neg"]))
+    most_first = Window.partitionBy("api").orderBy(F.desc("oil_bbl"), F.asc_nulls_last("report_month"))
+    t = month_index(F.col("report_month")) - month_index(F.first("report_month").over(most_first))
     return months.select("api", t.cast("double").alias("t"), "oil_bbl").where("t >= 0")
 
 

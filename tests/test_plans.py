@@ -67,6 +67,10 @@ def test_decline_tests_start_from_written_samples(spark, sf0001):
     assert files and not any("production_monthly" in f or "well_records" in f for f in files)
 
 
+def test_peak_months_are_found_without_shuffling_structs(spark, sf0001):
+    assert "struct(" not in _plan(PR.months_after_peak(production_monthly(spark, sf0001)))
+
+
 def test_more_report_lines_are_merged_by_more_tasks(spark, sf0001, monkeypatch):
     lines = production_monthly(spark, sf0001)
     monkeypatch.setattr(PR, "LINES_PER_TASK", lines.count() // 40)

@@ -80,6 +80,21 @@ def test_decline_by_fluid(tables, samples):
         assert r["median_a"] == pytest.approx(np.median(x), abs=1e-8)
 
 
+def test_months_count_from_the_earliest_peak(spark):
+    months = {
+        1: [("2020-01-01", 5), ("2020-02-01", 9), ("2020-03-01", None), ("2020-04-01", 9), ("2020-05-01", 0)],
+        2: [(None, 7), ("2020-03-01", 7), ("2020-04-01", 1)],
+        3: [(None, 8), ("2020-03-01", 7)],
+        None: [("2020-03-01", 2), ("2020-04-01", 1)],
+    }
+    rows = [(api, month, 1, oil, 0, 0, 30, "2021-01-01") for api, each in months.items() for month, oil in each] * 2
+    lines = spark.createDataFrame(rows, "API long, ReportMonth string, LeaseLine long, OilBbl long, GasMcf long, WaterBbl long, DaysProduced int, ReportedAt string")
+    lines = lines.withColumns({"ReportMonth": lines["ReportMonth"].cast("date"), "ReportedAt": lines["ReportedAt"].cast("timestamp")})
+    found = {tuple(r) for r in PR.months_after_peak(lines).collect()}
+    assert found == {(1, 0.0, 9), (1, 2.0, 9), (2, 0.0, 7), (2, 1.0, 1), (None, 0.0, 2), (None, 1.0, 1)}
+    assert PR.months_after_peak(lines.limit(0)).isEmpty()
+
+
 def test_water_cut_type_curves_and_reconciliation(tables):
     months = PR.well_month_volumes(tables[0]).collect()
     known = [r for r in months if r["oil_bbl"] is not None and r["water_bbl"] is not None]
