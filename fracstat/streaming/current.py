monthly_report_upsert: merge a delivery once before it is stored

Symptom: The first delivery to a production table took three passes of merging before its rows were stored.
Evidence: The merged rows were handed on as a new delivery, so they were merged once more, and for that they were first computed just to count them. Over 5.6 million lines that read 22.3 million rows and shuffled 493 MB.
Fix: Rows that were merged already are stored as they are. well_record_upsert shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 521 s, shuffle 5.05 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3972 -> 2251 s, shuffle 31.03 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 18.68 -> 13.08 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 770 -> 530 s, shuffle 4.76 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.00 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -77,7 +77,11 @@ class CurrentTable:
 
     def add(self, rows: DataFrame) -> None:
         """Merge a delivery into the table. Its current rows are stored, those of all others are not touched."""
-        folder = self._write(self.merge(rows))
+        self._append(self.merge(rows))
+
+    def _append(self, merged: DataFrame) -> None:
+        """Store a delivery's current rows in a folder of the next version."""
+        folder = self._write(merged)
         while True:
             number, folders = self.version()
             if self._publish(number + 1, [*folders, folder]):
@@ -92,7 +96,7 @@ class CurrentTable:
             new = new.select(*self.schema.names).subtract(self.read()).checkpoint()
             if new.isEmpty():
                 return
-        self.add(new)
+        self._append(new)
 
     def compact(self) -> None:
         """Put all folders of the newest version in one, and keep those that are added meanwhile."""

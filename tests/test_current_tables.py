@@ -116,6 +116,19 @@ def test_repeated_deliveries_store_nothing_and_many_are_compacted(spark, table,
     assert table.version() == version
 
 
+def test_a_delivery_is_merged_once(spark, table):
+    merge, merged = table.merge, []
+    table.merge = lambda rows: merged.append(rows) or merge(rows)
+    rows = lines(spark, (1, 1, 1), (1, 1, 1), (1, 2, 2), (1, 3, 2), (None, 4, 1), (None, 5, None), (2, None, None))
+    table.add_new(rows)
+    assert len(merged) == 1
+    want = _rows(lines(spark, (1, 2, 2), (1, 3, 2), (None, 4, 1), (2, None, None)))
+    assert _rows(table.read()) == want
+    table.add_new(lines(spark, (1, 3, 2), (2, 6, 1)))
+    assert len(merged) == 2
+    assert _rows(table.read()) == _rows(lines(spark, (1, 2, 2), (1, 3, 2), (None, 4, 1), (2, 6, 1)))
+
+
 def test_exports_from_several_folders_share_a_named_table(spark, sf0001, scratch):
     parts = _deliveries(pq.read_table(f"{sf0001}/well_records.parquet"), "ExportedAt")
     for part, rows in parts.items():
