@@ -70,6 +70,16 @@ def cut_lines(lines: DataFrame, headers: DataFrame, keys: list[str]) -> DataFram
     return cut.select("line", bad.alias("bad"), F.get(ordered, F.lit(0)).alias("fields"))
 
 
+def fitting_types(cut: DataFrame) -> DataFrame:
+    """For each place, the ``possible_types`` that its fields in all good lines have in common.
+
+    Bad lines are left out without a filter, and the outer explode adds none:
+    Spark would move it below the cutting and cut every line again for it.
+    """
+    fields = cut.select(F.posexplode_outer(F.when(~F.col("bad"), F.col("fields"))).alias("place", "field"))
+    return fields.groupBy("place").agg(F.bit_and(possible_types("field")))
+
+
 def load_wide_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Load a folder of headed CSV files: its typed rows, and the lines that are no rows (``line``).
 
@@ -86,8 +96,7 @@ def load_wide_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     columns = columns.agg(F.min("place").alias("place"), F.min("name").alias("name")).orderBy("place", "key").collect()
     cut = cut_lines(lines, headers, [c["key"] for c in columns])
 
-    fields = cut.where("NOT bad").select(F.posexplode("fields").alias("place", "field"))
-    fits = dict(fields.groupBy("place").agg(F.bit_and(possible_types("field"))).collect())
+    fits = dict(fitting_types(cut).collect())
     types = [next((t for b, t in enumerate(TYPES) if (fits.get(i) or 0) >> b & 1), "string") for i in range(len(columns))]
     row = F.expr("struct(" + ", ".join(f"CAST(fields[{i}] AS {t}) AS c{i}" for i, t in enumerate(types)) + ")")
     table = write_and_read(cut.select(F.when(~F.col("bad"), row).alias("row"), F.when(F.col("bad"), F.col("line")).alias("line")), f"{base}/table")

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from fracstat.sources.wide_csv import control_totals, load_wide_folder
+from fracstat.sources.export_folder import folder_lines
+from fracstat.sources.wide_csv import control_totals, cut_lines, fitting_types, load_wide_folder
 
 FIRST = '''API,Well Name,Oil,Depth,Done,Seen,Mixed,api,Nothing
 1,"Smith, ""A""",10,1.5,2020-01-31,2020-01-31,7,x,NA
@@ -69,3 +70,19 @@ def test_splitting_files_and_turning_columns_changes_nothing(spark, tmp_path):
 def test_headers_alone_and_repeated_names(spark, scratch, text, columns):
     rows, _ = load_wide_folder(spark, write(scratch, f=text))
     assert rows.columns == columns and rows.count() == text.count("\n") - 1
+
+
+def test_lines_are_cut_once_to_infer_types(spark, scratch):
+    types = fitting_types(cut_lines(*folder_lines(spark, write(scratch, f="a,b\n1,x\n")), ["a", "b"]))
+    plan = types._jdf.queryExecution().executedPlan().toString()
+    # Once for the data lines and once for the header.
+    assert plan.count("regexp_extract_all") == 2
+    assert dict(types.collect()) == {0: 3, 1: 0}
+
+
+def test_bad_lines_have_no_say_in_the_types(spark, scratch):
+    rows, bad = load_wide_folder(spark, write(scratch, mixed="a,b\n1,2020-01-01\nx\n", broken="b,a\nx,y,z\n"))
+    assert dict(rows.dtypes) == {"a": "bigint", "b": "date"} and rows.count() == 1 and bad.count() == 2
+    os.mkdir(f"{scratch}/bad")
+    rows, bad = load_wide_folder(spark, write(f"{scratch}/bad", broken="a,b\n1\n2\n"))
+    assert dict(rows.dtypes) == {"a": "string", "b": "string"} and rows.isEmpty() and bad.count() == 2
